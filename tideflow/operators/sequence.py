@@ -36,6 +36,7 @@ def sequence_ranks(
     flags: Mapping[str, Column] | None = None,
     chunk_span: int = DEFAULT_CHUNK_SPAN,
     rank_col: str = "rank",
+    chunk_col: str | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` and, per flag, ``is_<name>`` and ``<name>_count``.
 
@@ -52,7 +53,10 @@ def sequence_ranks(
     base = df
     for name, cond in flags.items():
         base = base.withColumn(f"is_{name}", F.coalesce(cond, F.lit(False)))
-    base = base.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)).cast("long"))
+    if chunk_col is None:
+        base = base.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)).cast("long"))
+    else:
+        base = base.withColumn("_chunk", F.col(chunk_col))
 
     w_local = Window.partitionBy(*keys, "_chunk").orderBy(order)
     running = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
