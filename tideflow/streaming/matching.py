@@ -1,0 +1,63 @@
+"""Continuous matching of "each A with the first B after it" over a keyed stream.
+
+``groupBy(key).applyInPandasWithState`` keeps, per key, the A events still
+waiting for a B and the last position processed. Each micro-batch's rows of a
+key are taken in position order; a B closes every waiting A at once, so each
+match is emitted exactly once, in the batch where its B arrives. Rows at or
+before the last processed position were already counted and are skipped, which
+also makes a replayed batch harmless. The state lives in the checkpoint, so
+waiting A events survive a restart.
+
+Events of one key must arrive in position order across batches, as they do
+from a topic partitioned by key. A micro-batch's rows of one key are sorted in
+one task; the source's per-trigger limit (``maxFilesPerTrigger``,
+``maxOffsetsPerTrigger``) bounds that work.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+OUTPUT = "key STRING, positions ARRAY<BIGINT>, event_ids ARRAY<BIGINT>, rendered STRING"
+STATE = "waiting_pos ARRAY<BIGINT>, waiting_ids ARRAY<BIGINT>, waiting_values ARRAY<STRING>, last_pos BIGINT"
+
+
+def _first_followed(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        wpos, wids, wvals, last = state.get
+        waiting = list(zip(list(wpos), list(wids), list(wvals)))
+    else:
+        waiting, last = [], None
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values("pos", kind="stable")
+    if last is not None:
+        rows = rows[rows["pos"] > last]
+    out = []
+    for pos, eid, val, is_a, is_b in zip(rows["pos"], rows["event_id"], rows["value"], rows["is_a"], rows["is_b"]):
+        if is_b:
+            for apos, aid, aval in waiting:
+                out.append((key[0], [int(apos), int(pos)], [int(aid), int(eid)], f"{aval} {val}"))
+            waiting = []
+        elif is_a:
+            waiting.append((int(pos), int(eid), val))
+        last = int(pos)
+    state.update(([p for p, _, _ in waiting], [i for _, i, _ in waiting], [v for _, _, v in waiting], last))
+    yield pd.DataFrame(out, columns=["key", "positions", "event_ids", "rendered"])
+
+
+def first_followed_stream(events: DataFrame, key: str, order: str, first, then) -> DataFrame:
+    """Matches ``[A, first B after it]`` per ``key`` over a stream of ``event_id, order, value`` rows.
+
+    ``first`` and ``then`` are the step predicates, evaluated in the JVM; only
+    keys, positions, flags and captured columns reach Python.
+    """
+    slim = events.select(
+        F.col(key).alias("key"), F.col(order).alias("pos"), "event_id", "value",
+        F.coalesce(first, F.lit(False)).alias("is_a"), F.coalesce(then, F.lit(False)).alias("is_b"))
+    relevant = slim.where(F.col("is_a") | F.col("is_b"))
+    return relevant.groupBy("key").applyInPandasWithState(
+        _first_followed, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
