@@ -313,3 +313,87 @@ JOIN f y2 ON y2.stream = x1.stream AND y2.pos = x2.next_b
 JOIN f y2b ON y2b.stream = x1.stream AND y2b.pos = y2.next_b
 WHERE x1.is_a
 """
+
+
+# ---------------------------------------------------------------------------
+# Patterns of any shape through the general matcher.
+
+
+def pattern_catalogue() -> dict:
+    """Named patterns over the letter steps, covering every contiguity, quantifier and skip rule."""
+    from tideflow.operators.pattern_spec import Pattern
+
+    a, b, c = starts_with("a"), starts_with("b"), starts_with("c")
+    return {
+        "next_pair": Pattern.begin("a", a).next("b", b),
+        "first_followed_pair": Pattern.begin("a", a).followed_by("b", b),
+        "followed_chain_aba": Pattern.begin("a", a).followed_by("b", b).followed_by("a2", a),
+        "not_next_singles": Pattern.begin("a", a).not_next("b", b),
+        "not_next_optional_tail": Pattern.begin("a", a).not_next("b", b).next("a2", a).optional(),
+        "not_followed_between": Pattern.begin("a", a).not_followed_by("b", b).followed_by("c", c),
+        "consecutive_next_runs": Pattern.begin("a", a).next("b", b).one_or_more().consecutive(),
+        "consecutive_followed_runs": Pattern.begin("a", a).followed_by("b", b).one_or_more().consecutive(),
+        "b_twice_after_a": Pattern.begin("a", a).followed_by("b", b).times(2),
+        "times_range_runs": Pattern.begin("a", a).followed_by("b", b).times(2, 4),
+        "greedy_times_before_b": Pattern.begin("a", a).times(1, 3).greedy().followed_by("b", b),
+        "until_closed_runs": Pattern.begin("a", a).followed_by("b", b).one_or_more().until(c),
+        "skip_past_last_runs": Pattern.begin("a", a).followed_by("b", b).one_or_more().until(c)
+        .skip_past_last(),
+        "group_twice": Pattern.repeat(Pattern.begin("a", a).followed_by("b", b).times(2), 2),
+    }
+
+
+def pattern_match_any(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogue pattern matched per stream by the general matcher, in one pass.
+
+    One row per match: ``pattern, stream, positions, event_ids, rendered``.
+    Each pattern's rows equal the job of the same name, which uses join plans.
+    """
+    from tideflow.operators.matcher import match_many
+
+    events = read_table(spark, folder, "seq_events")
+    found = match_many(events, pattern_catalogue(), ["stream"], ["pos"], CAPTURE)
+    return found.select("pattern", "stream", F.col("pos").alias("positions"),
+                        F.col("event_id").alias("event_ids"), F.array_join("value", " ").alias("rendered"))
+
+
+def pattern_descriptions() -> dict:
+    """Candidate pattern descriptions, valid and invalid, built lazily so errors can be reported."""
+    from tideflow.operators.pattern_spec import Pattern
+
+    a, b, c = starts_with("a"), starts_with("b"), starts_with("c")
+    return {
+        "ends_not_followed_by": lambda: Pattern.begin("a", a).not_followed_by("b", b),
+        "until_without_loop": lambda: Pattern.begin("a", a).not_followed_by("b", b).until(c),
+        "begins_negative": lambda: Pattern().not_next("b", b),
+        "empty_repeat": lambda: Pattern.begin("a", a).times(0),
+        "consecutive_without_loop": lambda: Pattern.begin("a", a).followed_by("b", b).consecutive(),
+        "followed_by": lambda: Pattern.begin("a", a).followed_by("b", b),
+        "until_loop": lambda: Pattern.begin("a", a).followed_by("b", b).one_or_more().until(c),
+        "not_followed_then": lambda: Pattern.begin("a", a).not_followed_by("b", b).followed_by("c", c),
+    }
+
+
+def pattern_spec_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each candidate description checked; valid ones are matched over ``seq_events``.
+
+    One row per description: ``pattern, valid, error, matches`` (matches is null
+    for rejected descriptions).
+    """
+    from tideflow.operators.matcher import match_many
+    from tideflow.operators.pattern_spec import PatternError
+
+    checked, valid = [], {}
+    for name, build in pattern_descriptions().items():
+        try:
+            valid[name] = build().validated()
+            checked.append((name, True, None))
+        except PatternError as exc:
+            checked.append((name, False, str(exc)))
+    verdicts = spark.createDataFrame(checked, "pattern STRING, valid BOOLEAN, error STRING")
+    events = read_table(spark, folder, "seq_events")
+    counts = match_many(events, valid, ["stream"], ["pos"], ["pos"]).groupBy("pattern").agg(
+        F.count(F.lit(1)).alias("matches"))
+    return verdicts.join(counts, "pattern", "left").select(
+        "pattern", "valid", "error",
+        F.when(F.col("valid"), F.coalesce(F.col("matches"), F.lit(0))).alias("matches"))
