@@ -46,6 +46,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideflow.session import ship_package
 from tideflow.operators.pattern_spec import (
     ANY, NOT_FOLLOWED_BY, NOT_NEXT, RELAXED, START, STRICT, Pattern, PatternError, validate)
 
@@ -225,6 +226,7 @@ def match_many(df: DataFrame, patterns: dict[str, Pattern], partition_by: Sequen
 
     Output: ``pattern``, the key columns, ``steps`` and one array per captured column.
     """
+    ship_package(df.sparkSession)
     compiled = {name: compile_pattern(p) for name, p in patterns.items()}
     keys, order, capture = list(partition_by), list(order_by), list(capture)
     preds, offsets = [], {}

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideflow.session import ship_package
+
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 COPIED_SCHEMA = "name STRING, length BIGINT, copied BOOLEAN"
 
@@ -69,6 +71,7 @@ def copy_files(files: DataFrame, outbox: str) -> DataFrame:
 
     ``copied`` is false where the file was already in the outbox.
     """
+    ship_package(files.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, root = _filesystem(outbox)
@@ -98,6 +101,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     The listing is metadata work on the driver, as for any file source; the
     contents are read by executors.
     """
+    ship_package(spark)
     filesystem, root = _filesystem(folder)
     from pyarrow import fs
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tideflow.session import ship_package
+
 OUTPUT = "seq BIGINT, action STRING, key STRING, cnt BIGINT"
 STATE = "cnt BIGINT, last_seq BIGINT"
 
@@ -44,6 +46,7 @@ def _changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
 
 def count_changelog_stream(events: DataFrame, key: str, seq: str) -> DataFrame:
     """Changes ``seq, action, key, cnt`` of a running count per ``key`` over a stream."""
+    ship_package(events.sparkSession)
     keyed = events.select(F.col(seq).alias("seq"), F.col(key).isNull().alias("_null"),
                           F.coalesce(F.col(key), F.lit("")).alias("_key"))
     return keyed.groupBy("_null", "_key").applyInPandasWithState(

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tideflow.session import ship_package
+
 OUTPUT = "key STRING, positions ARRAY<BIGINT>, event_ids ARRAY<BIGINT>, rendered STRING"
 STATE = "waiting_pos ARRAY<BIGINT>, waiting_ids ARRAY<BIGINT>, waiting_values ARRAY<STRING>, last_pos BIGINT"
 
@@ -55,6 +57,7 @@ def first_followed_stream(events: DataFrame, key: str, order: str, first, then)
     ``first`` and ``then`` are the step predicates, evaluated in the JVM; only
     keys, positions, flags and captured columns reach Python.
     """
+    ship_package(events.sparkSession)
     slim = events.select(
         F.col(key).alias("key"), F.col(order).alias("pos"), "event_id", "value",
         F.coalesce(first, F.lit(False)).alias("is_a"), F.coalesce(then, F.lit(False)).alias("is_b"))
