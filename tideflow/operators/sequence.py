@@ -45,28 +45,40 @@ def sequence_ranks(
     give a nullable key a non-null stand-in first.
 
     ``<name>_count`` counts the rows of the key up to and including this row
-    whose flag holds; a null predicate counts as false.
+    whose flag holds; a null predicate counts as false. At most 31 flags.
+
+    ``chunk_col`` replaces the default chunks (``order // chunk_span``) with a
+    column of the caller, ordered consistently with ``order``: every row of an
+    earlier chunk comes first.
     """
     keys = list(keys)
     flags = dict(flags or {})
+    names = list(flags)
     cols = [c for c in df.columns]
-    base = df
-    for name, cond in flags.items():
-        base = base.withColumn(f"is_{name}", F.coalesce(cond, F.lit(False)))
+    # All step flags travel through the shuffle as one bitmask, so that plans
+    # asking for different steps of the same ranking shuffle identical rows and
+    # Spark can reuse one exchange for all of them.
+    mask = F.lit(0)
+    for i, name in enumerate(names):
+        mask = mask + _flag(flags[name]) * F.lit(1 << i)
+    base = df.withColumn("_mask", mask.cast("int"))
     if chunk_col is None:
         base = base.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)).cast("long"))
     else:
         base = base.withColumn("_chunk", F.col(chunk_col))
 
+    def bit(i: int):
+        return F.col("_mask").bitwiseAND(F.lit(1 << i))
+
     w_local = Window.partitionBy(*keys, "_chunk").orderBy(order)
     running = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.withColumn("_local_rank", F.row_number().over(w_local))
-    for name in flags:
-        local = local.withColumn(f"_local_{name}", F.sum(_flag(F.col(f"is_{name}"))).over(running))
+    for i, name in enumerate(names):
+        local = local.withColumn(f"_local_{name}", F.sum(F.sign(bit(i))).over(running))
 
     summary = base.groupBy(*keys, "_chunk").agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.sum(_flag(F.col(f"is_{name}"))).alias(f"_n_{name}") for name in flags],
+        *[F.sum(F.sign(bit(i))).alias(f"_n_{name}") for i, name in enumerate(names)],
     )
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
@@ -74,14 +86,14 @@ def sequence_ranks(
         "_chunk",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry"),
         *[F.coalesce(F.sum(f"_n_{name}").over(earlier), F.lit(0)).alias(f"_carry_{name}")
-          for name in flags],
+          for name in names],
     )
     joined = local.join(carry, keys + ["_chunk"], "inner")
     out = [F.col(c) for c in cols]
-    out += [F.col(f"is_{name}") for name in flags]
+    out += [(bit(i) != 0).alias(f"is_{name}") for i, name in enumerate(names)]
     out.append((F.col("_local_rank") + F.col("_carry")).cast("long").alias(rank_col))
     out += [(F.col(f"_local_{name}") + F.col(f"_carry_{name}")).cast("long").alias(f"{name}_count")
-            for name in flags]
+            for name in names]
     return joined.select(*out)
 
 
