@@ -56,7 +56,11 @@ def read_numbered_lines(spark: SparkSession, path: str, partition_col: str | Non
     are carried in, so a very large file is still numbered by many tasks.
     """
     schema = "value STRING" + (f", {partition_col} STRING" if partition_col else "")
-    raw = (spark.read.schema(schema).option("lineSep", "\n").text(path)
+    if partition_col and not _has_partitions(spark, path, partition_col):
+        cols = f"file STRING, {partition_col} STRING, line_no INT, line STRING"
+        return spark.createDataFrame([], cols)
+    reader = spark.read.schema(schema).option("lineSep", "\n").text(path)
+    raw = (reader
            .withColumn("file", F.input_file_name())
            .withColumn("_block", F.input_file_block_start())
            .withColumn("_row", F.monotonically_increasing_id()))
@@ -64,3 +68,14 @@ def read_numbered_lines(spark: SparkSession, path: str, partition_col: str | Non
     ranked = sequence_ranks(raw, ["file"], "_row", chunk_col="_block", rank_col="line_no")
     cols = ["file"] + ([partition_col] if partition_col else [])
     return ranked.select(*cols, F.col("line_no").cast("int").alias("line_no"), stripped.alias("line"))
+
+
+def _has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether ``path`` holds any ``column=value`` partition folder (a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{column}=")
+               for st in fs.listStatus(hpath))
