@@ -83,3 +83,58 @@ def test_ingestion_stamp_is_shared_per_batch(spark):
     out = streams.ingestion_stamp(spark, tables("sf0.001"))
     assert out.count() == text.socket_lines(spark, tables("sf0.001")).count()
     assert out.select("ingested_at").distinct().count() == 1
+
+
+def test_merged_counts_survive_restart_and_equal_key_count(spark, scratch):
+    from tideflow.streaming.changelog import count_changelog_stream
+    from tideflow.streaming.sinks import latest_counts, merge_changelog
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    _split_table(spark, tables("sf0.001"), "loose_events", staged, "seq", 4)
+    later = os.path.join(scratch, "later")
+    os.makedirs(later)
+    for name in sorted(os.listdir(staged))[2:]:
+        shutil.move(os.path.join(staged, name), os.path.join(later, name))
+    work = os.path.join(scratch, "work")
+
+    def run():
+        src = (spark.readStream.format("parquet")
+               .schema("seq BIGINT, shape STRING, arrived TIMESTAMP, fields MAP<STRING, STRING>")
+               .option("pathGlobFilter", "*-loose_events.parquet").option("maxFilesPerTrigger", "1")
+               .load(staged).where(F.col("shape") == "keyed"))
+        changes = count_changelog_stream(loose.keyed_events(src), "key", "seq")
+        merge_changelog(changes, work + "/counts", work + "/checkpoint").awaitTermination()
+
+    run()
+    for name in sorted(os.listdir(later)):
+        shutil.move(os.path.join(later, name), os.path.join(staged, name))
+    run()
+    got = {r["key"]: r["cnt"] for r in latest_counts(spark, work + "/counts").collect()}
+    want = {r["key"]: r["cnt"] for r in loose.key_count(spark, tables("sf0.001")).collect()}
+    assert got == want
+
+
+def test_merge_new_rows_keeps_each_key_once_across_restarts(spark, scratch):
+    from tideflow.streaming.sinks import merge_new_rows, read_merged
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    schema = "k BIGINT, v STRING"
+    work = os.path.join(scratch, "work")
+
+    def add(name, rows):
+        tmp = os.path.join(scratch, "tmp-" + name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
+        (part,) = [p for p in os.listdir(tmp) if p.endswith(".parquet")]
+        shutil.copy(os.path.join(tmp, part), os.path.join(src, name + ".parquet"))
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+        merge_new_rows(stream, ["k"], work + "/t", work + "/cp").awaitTermination()
+
+    add("a", [(1, "x"), (2, "y"), (2, "y")])
+    run()
+    add("b", [(2, "y"), (3, "z")])
+    run()
+    run()
+    got = sorted(tuple(r) for r in read_merged(spark, work + "/t", schema).collect())
+    assert got == [(1, "x"), (2, "y"), (3, "z")]

@@ -7,14 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tideflow.operators.fsevents import listing_changes as derive_changes
 from tideflow.operators.fsevents import project_events
 from tideflow.session import fresh_dir
-from tideflow.sources.folders import copy_files, direct_children, first_versions, read_folder
-from tideflow.sources.tables import read_table
+from tideflow.sources.folders import FILE_SCHEMA, copy_files, direct_children, first_versions, read_folder
+from tideflow.sources.tables import read_table, read_table_stream
+from tideflow.streaming.sinks import merge_new_rows, read_merged
+
+EVENT_LOG_SCHEMA = ("txid BIGINT, seq_in_tx INT, kind STRING, path STRING, owner STRING, "
+                    "src_path STRING, dst_path STRING")
 
 LANDING = "file:/landing/inbox/"
 
 
-def fs_event_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The file-system event log, one row per event, reduced to the fields its kind carries."""
+def fs_event_log(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The file-system event log consumed as a stream, one row per event, reduced to the
+    fields its kind carries.
+
+    The stream's checkpoint records how far the log was consumed, so a restart
+    resumes after the last processed events; repeated events are kept once.
+    """
+    base = work or fresh_dir(spark, "fs-events")
+    events = read_table_stream(spark, folder, "fs_events")
+    merge_new_rows(project_events(events), ["txid", "seq_in_tx"], f"{base}/log",
+                   f"{base}/checkpoint").awaitTermination()
+    return read_merged(spark, f"{base}/log", EVENT_LOG_SCHEMA)
+
+
+def fs_event_log_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The same log computed in one batch."""
     events = read_table(spark, folder, "fs_events").dropDuplicates(["txid", "seq_in_tx"])
     return project_events(events)
 
@@ -29,16 +47,39 @@ def taken_inbox_files(files: DataFrame) -> DataFrame:
     return first_versions(direct_children(files, LANDING))
 
 
-def inbox_file_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each landing-folder file taken once, at its first version, left in place."""
-    return taken_inbox_files(read_table(spark, folder, "inbox_files"))
+def inbox_file_scan(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Each landing-folder file taken once, at its first version, by a watching stream.
+
+    Taken paths are kept in a table next to the stream's checkpoint, so a later
+    version of a taken path, in the same or a later batch, is not taken again.
+    Source rows are only read.
+    """
+    base = work or fresh_dir(spark, "inbox-scan")
+    files = direct_children(read_table_stream(spark, folder, "inbox_files"), LANDING)
+    merge_new_rows(files, ["path"], f"{base}/taken", f"{base}/checkpoint",
+                   earliest="modificationTime").awaitTermination()
+    return read_merged(spark, f"{base}/taken", FILE_SCHEMA).select(
+        "path", "modificationTime", "length", "content")
+
+
+def inbox_file_copy(spark: SparkSession, folder: str, outbox: str | None = None,
+                    work: str | None = None) -> DataFrame:
+    """Landing-folder files copied once each to an outbox under their own names, then read back.
+
+    A watching stream takes each path's first version; every micro-batch copies
+    its files (temporary name, then rename). A file already in the outbox is
+    not written again, so neither a replayed batch nor a later version copies a
+    path twice.
+    """
+    base = work or fresh_dir(spark, "inbox-copy")
+    target = outbox or f"{base}/outbox"
 
+    def copy_batch(batch: DataFrame, batch_id: int) -> None:
+        copy_files(first_versions(batch), target).collect()
 
-def inbox_file_copy(spark: SparkSession, folder: str, outbox: str | None = None) -> DataFrame:
-    """Taken landing-folder files copied to an outbox under their own names, then read back."""
-    target = outbox or fresh_dir(spark, "outbox")
-    taken = taken_inbox_files(read_table(spark, folder, "inbox_files"))
-    copy_files(taken, target).collect()
+    files = direct_children(read_table_stream(spark, folder, "inbox_files"), LANDING)
+    (files.writeStream.foreachBatch(copy_batch).option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True).start().awaitTermination())
     return read_folder(spark, target)
 
 

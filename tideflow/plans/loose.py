@@ -60,8 +60,30 @@ def key_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return count_changelog(keyed, "key", "seq")
 
 
-def changelog_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The counts table left by applying the key-count changelog by upsert."""
+def changelog_merge(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The counts table kept current by merging each micro-batch of the key-count changelog.
+
+    The changelog comes from a stateful stream over the keyed events; each
+    batch of changes is upserted into a new version of the counts table, and a
+    replayed batch rewrites the same version. Returns the newest version.
+    """
+    from tideflow.session import fresh_dir
+    from tideflow.sources.tables import read_table_stream
+    from tideflow.streaming.changelog import count_changelog_stream
+    from tideflow.streaming.sinks import latest_counts, merge_changelog
+
+    base = work or fresh_dir(spark, "changelog-merge")
+    loose = read_table_stream(spark, folder, "loose_events").where(F.col("shape") == "keyed")
+    changes = count_changelog_stream(keyed_events(loose), "key", "seq")
+    merge_changelog(changes, f"{base}/counts", f"{base}/checkpoint").awaitTermination()
+    table = latest_counts(spark, f"{base}/counts")
+    if table is None:
+        return spark.createDataFrame([], "key STRING, cnt BIGINT")
+    return table.select("key", "cnt")
+
+
+def changelog_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The same counts table computed by applying the whole changelog in one batch."""
     keyed = keyed_events(read_table(spark, folder, "loose_events"))
     return apply_changelog(count_changelog(keyed, "key", "seq")).select("key", "cnt")
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideflow.sources.topics import RECORD_KEYS, TopicTarget, publish
+from tideflow.streaming.sinks import merge_new_rows
 
 log = logging.getLogger("tideflow.routes")
 
@@ -42,23 +42,5 @@ def forward(records: DataFrame, target: TopicTarget, checkpoint: str, keep_sourc
 
 
 def archive(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge records into an archive keyed by ``(topic, partition, offset)``.
-
-    Each batch keeps the records the archive does not hold yet (ignoring the
-    batch's own earlier attempt) and writes them to the batch's folder, so a
-    replayed batch adds nothing.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(RECORD_KEYS)
-        try:
-            held = spark.read.parquet(path).where(F.col("batch") != batch_id).select(*RECORD_KEYS)
-            fresh = fresh.join(held, RECORD_KEYS, "left_anti")
-        except AnalysisException:
-            pass
-        fresh.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
-
-    writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Merge records into an archive keyed by ``(topic, partition, offset)``; replays add nothing."""
+    return merge_new_rows(records, RECORD_KEYS, path, checkpoint, available_now=available_now)
