@@ -16,6 +16,8 @@ from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table_stream
 from tideflow.streaming.changelog import count_changelog_stream
 from tideflow.streaming.matching import first_followed_stream
+from tideflow.functions.tokens import split_tokens
+from tideflow.operators.wordcount import window_counts
 
 
 def run_to_sink(stream: DataFrame, work: str, mode: str = "append") -> str:
@@ -48,6 +50,23 @@ def stream_key_count_changelog(spark: SparkSession, folder: str, work: str | Non
     return spark.read.schema("seq BIGINT, action STRING, key STRING, cnt BIGINT").parquet(sink)
 
 
+def window_word_count_stream(spark: SparkSession, lines: DataFrame, work: str | None = None,
+                             length: str = "5 seconds") -> DataFrame:
+    """Split-token counts in tumbling windows of ``arrived``, run as a stream.
+
+    ``lines`` is a streaming frame with ``arrived`` and ``line``. The watermark
+    follows the latest arrival, so each window is emitted once, in append
+    mode, when a later line closes it; the checkpoint keeps the open windows,
+    so a restart counts nothing twice. Windows still open when the available
+    input ends stay in the checkpoint until later lines close them.
+    """
+    base = work or fresh_dir(spark, "window-count")
+    counts = window_counts(lines, "arrived", split_tokens("line"), length, watermark="0 seconds")
+    sink = run_to_sink(counts, base)
+    return spark.read.schema(
+        "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT").parquet(sink)
+
+
 def line_stream_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Socket lines landed in a table by an exactly-once stream, byte for byte."""
     base = work or fresh_dir(spark, "line-ingest")

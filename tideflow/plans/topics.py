@@ -144,13 +144,44 @@ def signal_pair_alerts(spark: SparkSession, folder: str, target: TopicTarget | N
                        "group_key", utf8_text("value").alias("value"), F.col("event_ts").alias("timestamp"))
 
 
-def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Final running count per split token over the ``lines`` topic, with ``word: n`` messages."""
+def running_word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Final running count per split token over the ``lines`` topic, in one batch."""
     recs = topic_records(_records(spark, folder), LINES)
     counts = count_tokens(recs, split_tokens(utf8_text("value"))).withColumnRenamed("count", "cnt")
     return count_messages(counts)
 
 
+def running_word_count(spark: SparkSession, folder: str, work: str | None = None,
+                       target: TopicTarget | None = None) -> DataFrame:
+    """A running count per split token over the ``lines`` topic, consumed from the earliest
+    record; every micro-batch publishes its updated counts as ``word: n`` keyed by word to
+    ``counts-out``. Returns the latest published count per word.
+
+    Re-delivered copies count once (the stream remembers record coordinates);
+    the counts live in the checkpoint, so a restart neither loses nor repeats
+    counts, and each batch's publish replaces its own earlier attempt.
+    """
+    base = work or fresh_dir(spark, "running-count")
+    dest = target or TopicTarget("counts-out", path=f"{base}/topics")
+    recs = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == LINES) \
+        .dropDuplicates(["topic", "partition", "offset"])
+    counts = count_tokens(recs, split_tokens(utf8_text("value"))).withColumnRenamed("count", "cnt")
+    updates = count_messages(counts)
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.select(utf8_bytes("word").alias("key"), utf8_bytes("message").alias("value")),
+                dest, batch_id)
+
+    (updates.writeStream.outputMode("update").foreachBatch(send)
+        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True)
+        .start().awaitTermination())
+    published = read_published(spark, dest).select(
+        utf8_text("key").alias("word"), utf8_text("value").alias("message"))
+    cnt = F.substring_index("message", ": ", -1).cast("long")
+    latest = published.groupBy("word").agg(F.max_by("message", cnt).alias("message"), F.max(cnt).alias("cnt"))
+    return latest.select("word", "cnt", "message")
+
+
 def lines_publish(spark: SparkSession, folder: str, target: TopicTarget | None = None) -> DataFrame:
     """Socket lines published as keyless records, then read back from the earliest record."""
     lines = read_table(spark, folder, "text_lines").where(F.col("source").startswith("socket:"))
