@@ -70,14 +70,35 @@ def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
     return parse_lines(read_table(spark, folder, "ledger_csv")).where("valid").drop("valid", "reason")
 
 
+ROWS_SCHEMA = "file STRING, line_no BIGINT, id BIGINT, type STRING, amount INT, ts TIMESTAMP"
+QUARANTINE_SCHEMA = "file STRING, line_no BIGINT, line STRING, reason STRING"
+
+
+def write_parsed(parsed: DataFrame, lines: DataFrame, output: str) -> None:
+    """Valid rows to the typed table ``rows``; invalid lines, with their text, to ``quarantine``."""
+    parsed.where("valid").select(*[c.split(" ")[0] for c in ROWS_SCHEMA.split(", ")]) \
+        .write.mode("overwrite").parquet(f"{output}/rows")
+    bad = parsed.where(~F.col("valid")).select("file", "line_no", "reason")
+    text = lines.dropDuplicates(["file", "line_no"]).select("file", "line_no", "line")
+    bad.join(text, ["file", "line_no"]).select("file", "line_no", "line", "reason") \
+        .write.mode("overwrite").parquet(f"{output}/quarantine")
+
+
 def ledger_csv_parse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Lines bound to typed fields by position; valid rows and quarantined lines are written apart."""
-    parsed = parse_lines(read_table(spark, folder, "ledger_csv"))
-    if output:
-        parsed.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(f"{output}/rows")
-        parsed.where(~F.col("valid")).select("file", "line_no", "reason").write.mode("overwrite").parquet(
-            f"{output}/quarantine")
-    return parsed
+    """Lines bound to typed fields by position; valid rows go to a typed table and the
+    others to a quarantine with file, line number and reason. Returns every line's verdict."""
+    lines = read_table(spark, folder, "ledger_csv")
+    parsed = parse_lines(lines)
+    out = output or fresh_dir(spark, "ledger")
+    write_parsed(parsed, lines, out)
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{out}/rows")
+    bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
+    good = rows.select("file", "line_no", F.lit(True).alias("valid"), "id", "type", "amount", "ts",
+                       F.lit(None).cast("string").alias("reason"))
+    return good.unionByName(bad.select(
+        "file", "line_no", F.lit(False).alias("valid"), F.lit(None).cast("bigint").alias("id"),
+        F.lit(None).cast("string").alias("type"), F.lit(None).cast("int").alias("amount"),
+        F.lit(None).cast("timestamp").alias("ts"), "reason"))
 
 
 def ledger_cells(rows: DataFrame) -> DataFrame:
@@ -92,11 +113,27 @@ def ledger_cells(rows: DataFrame) -> DataFrame:
     return typ.unionByName(amt).withColumn("family", F.lit("cf_default"))
 
 
-def ledger_cells_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid ledger rows as typed cells; newest version wins, ties to the later line."""
-    cells = ledger_cells(valid_rows(spark, folder))
-    return current_cells(cells, tiebreak=F.col("_order")).select(
-        "row_key", "family", "qualifier", "value", "version")
+def ledger_cells_load(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Valid ledger rows loaded into a cell table as typed cells; newest version wins,
+    ties going to the later line. Lines that do not parse are quarantined.
+
+    Cell writes are numbered in (file, line number) order, a distributed global
+    sort, so the write number both breaks version ties and makes the load
+    idempotent: loading the same lines again stores nothing new.
+    """
+    from tideflow.operators.ordering import sorted_with_index
+
+    base = work or fresh_dir(spark, "ledger-cells")
+    lines = read_table(spark, folder, "ledger_csv")
+    parsed = parse_lines(lines)
+    write_parsed(parsed, lines, base)
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{base}/rows")
+    cells = ledger_cells(rows).withColumn("_q", F.col("qualifier"))
+    numbered = sorted_with_index(cells, ["_order", "_q"], "put_id").drop("_order", "_q")
+    table = CellTable(spark, f"{base}/cells")
+    table.create_if_absent()
+    table.put(numbered)
+    return table.current()
 
 
 def ledger_delayed_emit(spark: SparkSession, folder: str) -> DataFrame:

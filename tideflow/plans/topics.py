@@ -85,10 +85,11 @@ def catalog_checked(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def record_catalog_check(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Records validated against the topic catalog; failures optionally written to ``quarantine``."""
+    """Records validated against the topic catalog; failing records are also written to a
+    quarantine table, and all records are returned with their flags."""
     checked = catalog_checked(distinct_records(_records(spark, folder)), read_table(spark, folder, "topic_catalog"))
-    if quarantine:
-        checked.where(~F.col("partition_ok")).write.mode("overwrite").parquet(quarantine)
+    target = quarantine or fresh_dir(spark, "quarantine")
+    checked.where(~F.col("partition_ok")).write.mode("overwrite").parquet(target)
     return checked
 
 
