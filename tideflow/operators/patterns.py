@@ -42,13 +42,21 @@ def rank_steps(
 
 
 def render_matches(matches: DataFrame, key: str = "stream") -> DataFrame:
-    """Matches as ``key, positions, event_ids, rendered`` (values joined by spaces)."""
+    """Matches as ``key, positions, event_ids, rendered`` (values joined by spaces).
+
+    Plans deliver captures either as ``cap`` (an array of capture structs) or,
+    for long runs, as one array per captured field (``cap_pos``, ...).
+    """
+    if "cap" in matches.columns:
+        return matches.select(
+            F.col("key").alias(key),
+            F.transform("cap", lambda c: c["pos"]).alias("positions"),
+            F.transform("cap", lambda c: c["event_id"]).alias("event_ids"),
+            F.array_join(F.transform("cap", lambda c: c["value"]), " ").alias("rendered"),
+        )
     return matches.select(
-        F.col("key").alias(key),
-        F.transform("cap", lambda c: c["pos"]).alias("positions"),
-        F.transform("cap", lambda c: c["event_id"]).alias("event_ids"),
-        F.array_join(F.transform("cap", lambda c: c["value"]), " ").alias("rendered"),
-    )
+        F.col("key").alias(key), F.col("cap_pos").alias("positions"), F.col("cap_event_id").alias("event_ids"),
+        F.array_join("cap_value", " ").alias("rendered"))
 
 
 def _step(ranked: DataFrame, s: str) -> DataFrame:
@@ -118,13 +126,23 @@ def not_followed_between(ranked: DataFrame, a: str, b: str, c: str) -> DataFrame
     return xz.where(F.col("_cb_z") == F.col("_cb_x")).select("key", F.array("x", "z").alias("cap"))
 
 
+def _fields(ranked: DataFrame) -> list[str]:
+    return list(ranked.schema["ev"].dataType.names)
+
+
+def _field_of_ev(name: str):
+    return lambda r: r["ev"][name]
+
+
 def _expand(anchors: DataFrame, lo: str, hi: str, ranked: DataFrame, s: str) -> DataFrame:
     """For each distinct ``(key, lo, hi)``, the ``s`` events with ordinals lo..hi, in order.
 
     The ordinals are exploded and joined back on ``(key, ordinal)``, so the work
     is spread by ordinal rather than by key; only one run's events meet in a
-    group, and that run is itself one output row.
+    group, and that run is itself one output row. The run comes back as one
+    array per captured field (``run_<field>``).
     """
+    fields = _fields(ranked)
     runs = anchors.select("key", F.col(lo).alias("_lo"), F.col(hi).alias("_hi")).distinct()
     elems = runs.select("key", "_lo", "_hi", F.explode(F.sequence("_lo", "_hi")).alias("_o"))
     target = _step(ranked, s).select("key", F.col(f"{s}_count").alias("_o"), "ev")
@@ -133,16 +151,18 @@ def _expand(anchors: DataFrame, lo: str, hi: str, ranked: DataFrame, s: str) ->
         F.array_sort(F.collect_list(F.struct("_o", "ev"))).alias("_run"))
     return grouped.select(
         "key", F.col("_lo").alias(lo), F.col("_hi").alias(hi),
-        F.transform("_run", lambda r: r["ev"]).alias("run"))
+        *[F.transform("_run", _field_of_ev(f)).alias(f"run_{f}") for f in fields])
 
 
-def _prefixes(rows: DataFrame, min_k: int = 1, max_k: int | None = None) -> DataFrame:
-    """One match per prefix length k of ``run``: ``[x] + run[1..k]``."""
-    top = F.size("run") if max_k is None else F.least(F.size("run"), F.lit(max_k))
+def _prefixes(rows: DataFrame, fields: list[str], min_k: int = 1, max_k: int | None = None) -> DataFrame:
+    """One match per prefix length k of the run: ``[x] + run[1..k]``, one array per field."""
+    size = F.size(f"run_{fields[0]}")
+    top = size if max_k is None else F.least(size, F.lit(max_k))
     emitted = rows.where(top >= min_k).select(
-        "key", "x", "run", F.explode(F.sequence(F.lit(min_k), top)).alias("_k"))
+        "key", "x", *[f"run_{f}" for f in fields], F.explode(F.sequence(F.lit(min_k), top)).alias("_k"))
     return emitted.select(
-        "key", F.concat(F.array("x"), F.slice("run", F.lit(1), F.col("_k"))).alias("cap"))
+        "key", *[F.concat(F.array(F.col("x")[f]), F.slice(f"run_{f}", F.lit(1), F.col("_k"))).alias(f"cap_{f}")
+                 for f in fields])
 
 
 def _with_runs(xs: DataFrame, ranked: DataFrame, s: str, min_k: int = 1,
@@ -150,7 +170,7 @@ def _with_runs(xs: DataFrame, ranked: DataFrame, s: str, min_k: int = 1,
     """``xs`` has ``key, x, _lo, _hi``; attach the ``s`` run and emit every prefix."""
     valid = xs.where(F.col("_lo") <= F.col("_hi"))
     runs = _expand(valid, "_lo", "_hi", ranked, s)
-    return _prefixes(valid.join(runs, ["key", "_lo", "_hi"]), min_k, max_k)
+    return _prefixes(valid.join(runs, ["key", "_lo", "_hi"]), _fields(ranked), min_k, max_k)
 
 
 def any_followed(ranked: DataFrame, a: str, b: str) -> DataFrame:
@@ -222,11 +242,14 @@ def greedy_times_then(ranked: DataFrame, a: str, b: str, low: int, high: int) ->
     ends = xy.where(F.col("_ca_y") == F.col("_ca")).select(
         "key", "y", F.greatest(F.col("_ca") - (high - 1), F.lit(1)).alias("_lo"), F.col("_ca").alias("_hi"))
     loops = _expand(ends, "_lo", "_hi", ranked, a)
-    rows = ends.join(loops, ["key", "_lo", "_hi"]).where(F.size("run") >= low)
-    emitted = rows.select("key", "y", "run", F.explode(F.sequence(F.lit(low), F.size("run"))).alias("_k"))
-    return emitted.select(
-        "key",
-        F.concat(F.slice("run", F.size("run") - F.col("_k") + 1, F.col("_k")), F.array("y")).alias("cap"))
+    fields = _fields(ranked)
+    size = F.size(f"run_{fields[0]}")
+    rows = ends.join(loops, ["key", "_lo", "_hi"]).where(size >= low)
+    emitted = rows.select("key", "y", *[f"run_{f}" for f in fields],
+                          F.explode(F.sequence(F.lit(low), size)).alias("_k"))
+    return emitted.select("key", *[
+        F.concat(F.slice(f"run_{f}", size - F.col("_k") + 1, F.col("_k")), F.array(F.col("y")[f])).alias(f"cap_{f}")
+        for f in fields])
 
 
 def followed_loop_until(ranked: DataFrame, a: str, b: str, c: str) -> DataFrame:
