@@ -7,6 +7,7 @@ from oracle import assert_same
 
 CASES = [
     ("loose_map_to_rows", L.LOOSE_MAP_TO_ROWS_SQL),
+    ("keyed_row_maps", L.KEYED_ROW_MAPS_SQL),
     ("keyed_row_filter", L.KEYED_ROW_FILTER_SQL),
     ("key_count", L.KEY_COUNT_SQL),
     ("key_count_changelog", L.KEY_COUNT_CHANGELOG_SQL),

@@ -138,3 +138,38 @@ def test_merge_new_rows_keeps_each_key_once_across_restarts(spark, scratch):
     run()
     got = sorted(tuple(r) for r in read_merged(spark, work + "/t", schema).collect())
     assert got == [(1, "x"), (2, "y"), (3, "z")]
+
+
+def _timer_stream(spark, scratch, batches):
+    """Stream the given row batches (one file each) through the timer stream; return rows."""
+    import datetime as dt
+    from tideflow.streaming.timers import delayed_emit_stream
+    schema = "id BIGINT, type STRING, amount INT, ts TIMESTAMP"
+    src = os.path.join(scratch, "timer-src")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, f"b={i}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src).drop("b")
+    out = delayed_emit_stream(stream, "type", F.col("amount") == 200, 3, tiebreak=["id"])
+    sink = streams.run_to_sink(out, os.path.join(scratch, "timer-work"))
+    marker = dt.datetime(2000, 1, 2)
+    return [r for r in spark.read.parquet(sink).collect() if r["ts"] < marker]
+
+
+def test_timer_stream_matches_the_nine_row_example(spark, scratch):
+    import datetime as dt
+    # Rows 1..9 cycle through types a, b, c with amount 100 * i at second i; the
+    # later marker rows of every type move the watermark past all deadlines.
+    rows = [(i, "abc"[(i - 1) % 3], 100 * i, dt.datetime(2000, 1, 1, 0, 0, i)) for i in range(1, 10)]
+    markers = [(100 + j, t, 1, dt.datetime(2000, 1, 2, 0, 0, j)) for j, t in enumerate("abc")]
+    got = _timer_stream(spark, scratch, [rows[:4], rows[4:], markers, [(200, "a", 1, dt.datetime(2000, 1, 3))]])
+    ordered = sorted(got, key=lambda r: (r["emit_ts"], r["held"]))
+    assert [r["id"] for r in ordered] == [1, 3, 4, 5, 2, 6, 7, 8, 9]
+    assert [r["emit_ts"] for r in ordered if r["held"]] == [dt.datetime(2000, 1, 1, 0, 0, 5)]
+
+
+def test_timer_stream_slot_keeps_latest_held_row(spark, scratch):
+    import datetime as dt
+    rows = [(1, "k", 200, dt.datetime(2000, 1, 1, 0, 0, 1)), (2, "k", 200, dt.datetime(2000, 1, 1, 0, 0, 2))]
+    later = [(3, "k", 1, dt.datetime(2000, 1, 2)), (4, "k", 1, dt.datetime(2000, 1, 3))]
+    got = _timer_stream(spark, scratch, [rows, later[:1], later[1:]])
+    assert sorted((r["emit_ts"].second, r["id"]) for r in got if r["held"]) == [(4, 2), (5, 2)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideflow.functions.records import entry, millis_timestamp, render_fields, typed_integer
+from tideflow.functions.records import entry, fields_map, millis_timestamp, render_fields, typed_integer
 from tideflow.operators.changelog import apply_changelog, count_changelog
 from tideflow.operators.recognize import adjacent_pairs
 from tideflow.operators.sequence import running_max
@@ -48,6 +48,16 @@ def keyed_row_filter(spark: SparkSession, folder: str, view: str = "keyed_events
                        render_fields(("id", F.col("id")), ("key", F.col("key"))).alias("rendered"))
 
 
+def keyed_row_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed keyed events turned back into name-to-text maps in column order (``id``, ``key``).
+
+    The inverse of typing: a typed row becomes the loose map a consumer of
+    name-to-value events expects; a null field keeps its name with a null value.
+    """
+    keyed = keyed_events(read_table(spark, folder, "loose_events"))
+    return keyed.select("seq", fields_map(("id", F.col("id")), ("key", F.col("key"))).alias("fields"))
+
+
 def key_count(spark: SparkSession, folder: str) -> DataFrame:
     """Events per key; the null key forms a group whose count is 0."""
     keyed = keyed_events(read_table(spark, folder, "loose_events"))
@@ -124,6 +134,10 @@ WITH k AS (
   FROM loose_events WHERE shape = 'keyed'
 )"""
 
+KEYED_ROW_MAPS_SQL = _KEYED + """
+SELECT seq, map(['id', 'key'], [CAST(id AS VARCHAR), key]) AS fields FROM k
+"""
+
 KEY_COUNT_SQL = _KEYED + """
 SELECT key, count(key) AS cnt FROM k GROUP BY key
 """
