@@ -173,3 +173,26 @@ def test_timer_stream_slot_keeps_latest_held_row(spark, scratch):
     later = [(3, "k", 1, dt.datetime(2000, 1, 2)), (4, "k", 1, dt.datetime(2000, 1, 3))]
     got = _timer_stream(spark, scratch, [rows, later[:1], later[1:]])
     assert sorted((r["emit_ts"].second, r["id"]) for r in got if r["held"]) == [(4, 2), (5, 2)]
+
+
+def test_pattern_stream_pairs_per_first_character(spark, scratch):
+    import datetime as dt
+    from tideflow.operators.pattern_spec import Pattern
+    from tideflow.streaming.patterns import match_stream
+    # Signal-like values keyed by their first character, arriving out of order across files.
+    values = "xa1 ya1 xb2 xa3 x ya2 xa4".split()
+    rows = [(i, v, dt.datetime(2000, 1, 1, 0, 0, i)) for i, v in enumerate(values)]
+    schema = "offset BIGINT, value STRING, ts TIMESTAMP"
+    src = os.path.join(scratch, "sig")
+    order = [[rows[1], rows[0], rows[3]], [rows[2], rows[5], rows[4], rows[6]],
+             [(99, "xz", dt.datetime(2000, 1, 2)), (98, "yz", dt.datetime(2000, 1, 2))],
+             [(97, "q", dt.datetime(2000, 1, 3))]]
+    for i, part in enumerate(order):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(src, f"b={i}"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+              .drop("b").withColumn("unit", F.substring("value", 1, 1)))
+    pattern = Pattern.begin("pair", F.substring("value", 2, 1) == "a").times(2)
+    out = match_stream(stream, pattern, "unit", "ts", ["offset"], ["value"], watermark="5 seconds")
+    sink = streams.run_to_sink(out, os.path.join(scratch, "work"))
+    firsts = sorted(r["value"][0] for r in spark.read.parquet(sink).collect())
+    assert firsts == ["xa1", "xa3", "ya1"]
