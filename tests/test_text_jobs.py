@@ -58,3 +58,27 @@ def test_written_word_counts_are_sorted_per_file(spark, scratch):
         with open(p, encoding="utf-8", newline="") as fh:
             words = [line.rsplit("\t", 1)[0] for line in fh.read().split("\n") if line]
         assert words == sorted(words, key=lambda w: w.encode("utf-8"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_inbox_word_count_equals_plain_python(spark, scale):
+    import re
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    folder = tables(scale)
+    rows = pq.read_table(f"{folder}/inbox_files.parquet").to_pylist()
+    prefix = "file:/landing/inbox/"
+    latest = {}
+    for r in rows:
+        rest = r["path"][len(prefix):] if r["path"].startswith(prefix) else None
+        if rest is None or "/" in rest or rest.startswith((".", "_")):
+            continue
+        if r["path"] not in latest or r["modificationTime"] > latest[r["path"]]["modificationTime"]:
+            latest[r["path"]] = r
+    want = Counter()
+    for r in latest.values():
+        want.update(re.findall(r"[^ \t\n\r\f]+", r["content"].decode("utf-8", "replace")))
+    got = {r["word"]: r["count"] for r in T.inbox_word_count(spark, folder).collect()}
+    assert got == dict(want)
