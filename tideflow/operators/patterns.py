@@ -178,6 +178,9 @@ def any_followed(ranked: DataFrame, a: str, b: str) -> DataFrame:
     totals = _totals(ranked, b)
     xs = _step(ranked, a).select("key", (F.col(f"{b}_count") + 1).alias("_lo"), F.col("ev").alias("x"))
     xs = xs.join(totals, "key").where(F.col("_lo") <= F.col(f"_total_{b}"))
+    # Each a row fans out to every later b; spread the a rows by ordinal first so
+    # that the a rows of one hot chunk do not all fan out in the same task.
+    xs = xs.repartition("key", "_lo")
     pairs = xs.select("key", "x", F.explode(F.sequence("_lo", f"_total_{b}")).alias("_o"))
     ys = _step(ranked, b).select("key", F.col(f"{b}_count").alias("_o"), F.col("ev").alias("y"))
     return pairs.join(ys, ["key", "_o"]).select("key", F.array("x", "y").alias("cap"))
