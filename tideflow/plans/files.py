@@ -84,7 +84,7 @@ def inbox_file_copy(spark: SparkSession, folder: str, outbox: str | None = None,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 FS_EVENT_LOG_SQL = """
 SELECT txid, seq_in_tx, kind,

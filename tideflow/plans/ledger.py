@@ -160,7 +160,7 @@ def cell_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 CELL_TABLE_LOAD_SQL = """
 SELECT row_key, family, qualifier, arg_max(value, [version, put_id]) AS value, max(version) AS version

@@ -124,7 +124,7 @@ def adjacent_row_recognize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over ``loose_events``.
+# Equivalent SQL (DuckDB dialect) over ``loose_events``.
 
 _KEYED = """
 WITH k AS (

@@ -117,7 +117,7 @@ def group_twice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the table ``seq_events``.
+# Equivalent SQL (DuckDB dialect) over the table ``seq_events``.
 
 _BASE = """
 WITH e AS (

@@ -90,7 +90,7 @@ def ingestion_stamp(spark: SparkSession, folder: str, work: str | None = None) -
         "source STRING, line_no INT, line STRING, ingested_at TIMESTAMP").parquet(sink)
 
 
-# Reference SQL (DuckDB dialect): the ingested lines are exactly the socket lines.
+# Equivalent SQL (DuckDB dialect): the ingested lines are exactly the socket lines.
 LINE_STREAM_INGEST_SQL = """
 SELECT source, line_no, arrived, line FROM text_lines WHERE starts_with(source, 'socket:')
 """

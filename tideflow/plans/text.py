@@ -130,7 +130,7 @@ def dataset_exclusive_create(spark: SparkSession, folder: str, target: str | Non
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over ``text_lines`` and ``inbox_files``.
+# Equivalent SQL (DuckDB dialect) over ``text_lines`` and ``inbox_files``.
 
 _WS = "regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')"
 _WORD = "regexp_extract_all(line, '[A-Za-z0-9_]+')"

@@ -229,7 +229,7 @@ def topic_archive(spark: SparkSession, folder: str, work: str | None = None) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over ``topic_records`` and ``topic_catalog``.
+# Equivalent SQL (DuckDB dialect) over ``topic_records`` and ``topic_catalog``.
 
 _DISTINCT = """
 WITH r AS (
