@@ -85,9 +85,15 @@ def copy_files(files: DataFrame, outbox: str) -> DataFrame:
                     out.append((name, info.size, False))
                     continue
                 tmp = f"{root.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(tmp) as fh:
-                    fh.write(bytes(content))
-                filesystem.move(tmp, final)
+                try:
+                    with filesystem.open_output_stream(tmp) as fh:
+                        fh.write(bytes(content))
+                    filesystem.move(tmp, final)
+                except BaseException:
+                    # Only the temporary file this task just created is removed.
+                    if filesystem.get_file_info(tmp).type.name != "NotFound":
+                        filesystem.delete_file(tmp)
+                    raise
                 out.append((name, len(content), True))
             yield pd.DataFrame(out, columns=["name", "length", "copied"])
 
