@@ -88,3 +88,27 @@ def test_rejects_invalid_patterns(spark):
         Pattern.begin("a", A).not_followed_by("b", B).validated()
     with pytest.raises(PatternError, match="until"):
         Pattern.begin("a", A).not_followed_by("b", B).until(C).validated()
+
+
+def test_open_choices(spark):
+    A, B, C = s("a"), s("b"), s("c")
+    # A trailing not-next needs a following event: the last event cannot match.
+    assert _run(spark, ["-", "a1"], Pattern.begin("a", A).not_next("b", B)) == ""
+    # An event matching both the negation and the next step: the negation wins.
+    both = F.col("value").isin("x", "c1")
+    p = Pattern.begin("a", A).not_followed_by("x", both).followed_by("c", C)
+    assert _run(spark, ["a1", "c1", "c2"], p) == ""
+    # An event matching both the loop and its until closes the loop without it.
+    loop = Pattern.begin("a", A).followed_by("b", B | (F.col("value") == "bc")).one_or_more().until(
+        F.col("value") == "bc")
+    assert _run(spark, ["a1", "b1", "bc", "b2"], loop) == "a1 b1"
+    # Matches may share events, and each permitted loop length is a match.
+    assert _run(spark, ["a1", "a2", "b1"], Pattern.begin("a", A).followed_by("b", B)) == "a1 b1; a2 b1"
+
+
+def test_skip_past_last_over_whole_input(spark):
+    A, B = s("a"), s("b")
+    df = spark.createDataFrame([(i, v) for i, v in enumerate("a1 a2 b1 a3 b2 b3".split())], "pos BIGINT, value STRING")
+    p = Pattern.begin("a", A).followed_by("b", B).skip_past_last()
+    out = sorted(" ".join(r["value"]) for r in match(df, p, [], ["pos"], ["value"]).collect())
+    assert out == ["a1 b1", "a3 b2"]

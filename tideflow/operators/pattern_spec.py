@@ -21,8 +21,8 @@ Each step has a ``Column`` predicate, evaluated in the JVM, and:
 ``group(sub_pattern, times)`` repeats a whole sub-pattern; captures are merged
 by step name. ``skip_past_last()`` makes matches of one key non-overlapping.
 
-:func:`validate` rejects descriptions that cannot be matched; building a
-pattern validates it too.
+:func:`validate` (or ``Pattern.validated()``) rejects descriptions that cannot
+be matched; the matcher validates every pattern it compiles.
 """
 
 from __future__ import annotations

@@ -63,7 +63,7 @@ def even_halves_sorted(spark: SparkSession, folder: str) -> DataFrame:
     xs = recs.select("partition", "offset", int32_from_bytes("key").alias("x")).where(
         F.col("x").isNotNull() & (F.col("x") % 2 == 0))
     indexed = sorted_with_index(xs, ["x", "partition", "offset"], "n")
-    return indexed.select("n", F.expr("x div 2").cast("int").alias("half"))
+    return indexed.select("n", F.expr("x div 2").cast("int").alias("half")).sortWithinPartitions("n")
 
 
 def record_header_list(spark: SparkSession, folder: str) -> DataFrame:
