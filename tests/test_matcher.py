@@ -112,3 +112,34 @@ def test_skip_past_last_over_whole_input(spark):
     p = Pattern.begin("a", A).followed_by("b", B).skip_past_last()
     out = sorted(" ".join(r["value"]) for r in match(df, p, [], ["pos"], ["value"]).collect())
     assert out == ["a1 b1", "a3 b2"]
+
+
+@pytest.mark.parametrize("segment_seconds", [None, 5.0, 2.0])
+def test_within_segments_equal_one_sequence(spark, segment_seconds):
+    import datetime as dt
+    import random
+
+    from tideflow.operators.matcher import match_many
+    A, B, C = s("a"), s("b"), s("c")
+    rnd = random.Random(3)
+    rows, t = [], dt.datetime(2000, 1, 1)
+    for i in range(400):
+        t = t + dt.timedelta(milliseconds=rnd.randint(1, 900))
+        rows.append((i, "hot" if rnd.random() < 0.8 else "cold", t, rnd.choice(["a", "b", "c", "-"]) + str(i)))
+    df = spark.createDataFrame(rows, "pos BIGINT, k STRING, ts TIMESTAMP, value STRING")
+    bounds = {"ab": 1.5, "abc": 2.0, "loop": 1.0, "any": 0.8}
+    plain = {
+        "ab": Pattern.begin("a", A).followed_by("b", B),
+        "abc": Pattern.begin("a", A).next("b", B).followed_by("c", C),
+        "loop": Pattern.begin("a", A).followed_by("b", B).one_or_more().until(C),
+        "any": Pattern.begin("a", A).followed_by_any("b", B),
+    }
+    bounded = {name: p.within(bounds[name]) for name, p in plain.items()}
+    parts = match_many(df, bounded, ["k"], ["ts"], ["pos", "ts"], time_col="ts", segment_seconds=segment_seconds)
+    got = sorted((r["pattern"], r["k"], tuple(r["pos"])) for r in parts.collect())
+    # For these patterns a time bound only removes matches that span too long.
+    whole = match_many(df, plain, ["k"], ["ts"], ["pos", "ts"]).collect()
+    want = sorted((r["pattern"], r["k"], tuple(r["pos"])) for r in whole
+                  if (max(r["ts"]) - min(r["ts"])).total_seconds() <= bounds[r["pattern"]])
+    assert got == want
+    assert len(got) > 0

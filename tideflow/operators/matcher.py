@@ -73,6 +73,7 @@ class Compiled:
     predicates: tuple[Column, ...]
     names: tuple[str, ...]
     skip_past_last: bool
+    within_us: int | None = None
 
 
 def compile_pattern(pattern: Pattern) -> Compiled:
@@ -102,12 +103,13 @@ def compile_pattern(pattern: Pattern) -> Compiled:
             s.name, index(s.predicate), s.contiguity, s.low, s.high, s.optional, s.consecutive, s.greedy,
             index(s.until) if s.until is not None else None, guard_next, guard_followed))
         guard_next = guard_followed = None
+    within = None if pattern.within_seconds is None else int(round(pattern.within_seconds * 1_000_000))
     return Compiled(tuple(steps), guard_next, tuple(preds), tuple(names),
-                    pattern.skip == "skip_past_last")
+                    pattern.skip == "skip_past_last", within)
 
 
-# A partial match: (step, taken in step, captures, fresh, last positive step taken, first event).
-# Captures are (step index, event index, payload) triples in event order.
+# A partial match: (step, taken in step, captures, fresh, last positive step taken, first event,
+# first event time). Captures are (step index, event index, payload) triples in event order.
 
 
 class Matcher:
@@ -116,6 +118,7 @@ class Matcher:
     def __init__(self, c: Compiled):
         self.c = c
         self.states: list[tuple] = []
+        self.first_times: dict[int, int | None] = {}
 
     def _advance(self, i, k, caps, first, new_states, done):
         steps, n_steps = self.c.steps, len(self.c.steps)
@@ -137,12 +140,21 @@ class Matcher:
                 return
             j += 1
 
-    def feed(self, t: int, f: Sequence[bool], payload=None) -> list[tuple]:
-        """Process event ``t`` with predicate flags ``f``; return the matches it completes."""
+    def feed(self, t: int, f: Sequence[bool], payload=None, time_us: int | None = None) -> list[tuple]:
+        """Process event ``t`` with predicate flags ``f``; return the matches it completes.
+
+        With a ``within`` bound, ``time_us`` is the event time: candidates that
+        began more than ``within`` earlier are dropped before the event is seen.
+        """
         c, steps, n_steps = self.c, self.c.steps, len(self.c.steps)
         new_states: list[tuple] = []
         done: list[tuple] = []
-        for (i, k, caps, fresh, last_step, first) in self.states:
+        states = self.states
+        if c.within_us is not None and time_us is not None:
+            limit = time_us - c.within_us
+            states = [st_ for st_ in states if self.first_times.get(st_[5], time_us) >= limit]
+            self.first_times[t] = time_us
+        for (i, k, caps, fresh, last_step, first) in states:
             if i == n_steps:
                 if not f[c.end_not_next]:
                     done.append(caps)
@@ -179,6 +191,9 @@ class Matcher:
                     new_states.append((i, k, caps, False, last_step, first))
         if f[steps[0].pred]:
             self._advance(0, 1, ((0, t, payload),), t, new_states, done)
+        if c.within_us is not None and time_us is not None:
+            live = {st_[5] for st_ in new_states}
+            self.first_times = {e: ft for e, ft in self.first_times.items() if e in live}
         if c.skip_past_last and done:
             pending = sorted(done, key=lambda m: (m[-1][1], m[0][1], [x[1] for x in m]))
             kept = []
@@ -221,23 +236,45 @@ def match(df: DataFrame, pattern: Pattern, partition_by: Sequence[str], order_by
 
 
 def match_many(df: DataFrame, patterns: dict[str, Pattern], partition_by: Sequence[str],
-               order_by: Sequence[str], capture: Sequence[str]) -> DataFrame:
+               order_by: Sequence[str], capture: Sequence[str], time_col: str | None = None,
+               segment_seconds: float | None = None) -> DataFrame:
     """Matches of several named patterns in one pass: one shuffle and one sort for all of them.
 
     Output: ``pattern``, the key columns, ``steps`` and one array per captured column.
+
+    With ``time_col`` (a timestamp that is also the first ``order_by`` column)
+    and a ``within`` bound on every pattern (and no skip-past-last), each key's
+    timeline is cut into segments of ``segment_seconds`` (default 32 times the
+    largest bound). A segment also receives the first ``within`` of the next
+    one and keeps only matches that start inside it, so a hot key is matched
+    by many tasks and every match is still found exactly once.
     """
     ship_package(df.sparkSession)
     compiled = {name: compile_pattern(p) for name, p in patterns.items()}
     keys, order, capture = list(partition_by), list(order_by), list(capture)
+    segmented = (time_col is not None and all(c.within_us is not None and not c.skip_past_last
+                                               for c in compiled.values()))
+    if segmented and (not order or order[0] != time_col):
+        raise PatternError("segmented matching needs the time column as the first order column")
     preds, offsets = [], {}
     for name, c in compiled.items():
         offsets[name] = (len(preds), len(preds) + len(c.predicates))
         preds.extend(c.predicates)
     flags = F.array(*[F.coalesce(p, F.lit(False)) for p in preds]).alias("_flags")
     slim = df.select(*keys, *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                     *[F.col(x).alias(f"_c_{x}") for x in capture], flags)
-    sort = keys + [f"_o{i}" for i in range(len(order))]
-    staged = (slim.repartition(*keys) if keys else slim.repartition(1)).sortWithinPartitions(*sort)
+                     *[F.col(x).alias(f"_c_{x}") for x in capture], flags,
+                     (F.unix_micros(time_col) if time_col else F.lit(None).cast("long")).alias("_t"))
+    groups = list(keys)
+    segment_us = 0
+    if segmented:
+        widest = max(c.within_us for c in compiled.values())
+        segment_us = int(segment_seconds * 1_000_000) if segment_seconds else 32 * widest
+        seg = F.floor(F.col("_t") / F.lit(segment_us)).cast("long")
+        head = F.col("_t") - seg * F.lit(segment_us) < F.lit(widest)
+        slim = slim.withColumn("_seg", F.explode(F.when(head, F.array(seg, seg - 1)).otherwise(F.array(seg))))
+        groups.append("_seg")
+    sort = groups + [f"_o{i}" for i in range(len(order))]
+    staged = (slim.repartition(*groups) if groups else slim.repartition(1)).sortWithinPartitions(*sort)
     out_schema = T.StructType(
         [T.StructField("pattern", T.StringType(), True)]
         + [T.StructField(k, df.schema[k].dataType, True) for k in keys]
@@ -245,30 +282,36 @@ def match_many(df: DataFrame, patterns: dict[str, Pattern], partition_by: Sequen
         + [T.StructField(x, T.ArrayType(df.schema[x].dataType), True) for x in capture])
     cap_cols = [f"_c_{x}" for x in capture]
     shipped = {name: replace(c, predicates=()) for name, c in compiled.items()}
+    n_keys, n_cap = len(keys), len(capture)
 
     def rows_of(name: str, key: tuple, matches: list[tuple]) -> list[list]:
         rows = []
         for caps in matches:
+            if segmented:
+                first_t = caps[0][2][-1]
+                if not key[-1] * segment_us <= first_t < (key[-1] + 1) * segment_us:
+                    continue
             ordered = merged_order(shipped[name], caps)
-            row = [name] + list(key) + [[n for n, _, _ in ordered]]
-            row += [[p[j] for _, _, p in ordered] for j in range(len(capture))]
+            row = [name] + list(key[:n_keys]) + [[n for n, _, _ in ordered]]
+            row += [[p[j] for _, _, p in ordered] for j in range(n_cap)]
             rows.append(row)
         return rows
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, matchers, t = None, None, 0
         for batch in batches:
-            key_vals = list(zip(*[batch[k] for k in keys])) if keys else [()] * len(batch)
-            cap_vals = list(zip(*[batch[x] for x in cap_cols])) if cap_cols else [()] * len(batch)
+            key_vals = list(zip(*[batch[k] for k in groups])) if groups else [()] * len(batch)
+            cap_vals = list(zip(*[batch[x] for x in cap_cols], batch["_t"]))
             rows: list[list] = []
             for kv, fl, cv in zip(key_vals, batch["_flags"], cap_vals):
                 if matchers is None or kv != current:
                     current, t = kv, 0
                     matchers = {name: Matcher(c) for name, c in shipped.items()}
                 bits = [bool(x) for x in fl]
+                time_us = None if cv[-1] is None or pd.isna(cv[-1]) else int(cv[-1])
                 for name, m in matchers.items():
                     lo, hi = offsets[name]
-                    rows.extend(rows_of(name, kv, m.feed(t, bits[lo:hi], cv)))
+                    rows.extend(rows_of(name, kv, m.feed(t, bits[lo:hi], cv, time_us)))
                 t += 1
             yield pd.DataFrame(rows, columns=out_schema.fieldNames())
 

@@ -20,6 +20,8 @@ Each step has a ``Column`` predicate, evaluated in the JVM, and:
 
 ``group(sub_pattern, times)`` repeats a whole sub-pattern; captures are merged
 by step name. ``skip_past_last()`` makes matches of one key non-overlapping.
+``within(seconds)`` bounds a match's span in event time, which also bounds the
+matcher's state and lets one key's sequence be matched in parallel segments.
 
 :func:`validate` (or ``Pattern.validated()``) rejects descriptions that cannot
 be matched; the matcher validates every pattern it compiles.
@@ -68,6 +70,7 @@ class Step:
 class Pattern:
     steps: tuple[Step, ...] = ()
     skip: str = "no_skip"
+    within_seconds: float | None = None
 
     # -- building ---------------------------------------------------------
     @staticmethod
@@ -122,6 +125,12 @@ class Pattern:
     def skip_past_last(self) -> Pattern:
         return replace(self, skip="skip_past_last")
 
+    def within(self, seconds: float) -> Pattern:
+        """A match must end at most ``seconds`` after its first event (in event time)."""
+        if seconds <= 0:
+            raise PatternError("'within' needs a positive duration")
+        return replace(self, within_seconds=seconds)
+
     def group(self, sub: Pattern, times: int, contiguity: str = RELAXED) -> Pattern:
         """Append ``sub`` repeated ``times`` times; each round's first step joins with ``contiguity``."""
         if times < 1:

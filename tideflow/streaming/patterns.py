@@ -68,8 +68,8 @@ def match_stream(events: DataFrame, pattern: Pattern, key: str, time_col: str, t
         ready = [r for r in buffer if r[0][0] <= released_until]
         buffer = [r for r in buffer if r[0][0] > released_until]
         rows = []
-        for _, bits, payload in ready:
-            for caps_ in matcher.feed(position, bits, payload):
+        for order_key, bits, payload in ready:
+            for caps_ in matcher.feed(position, bits, payload, order_key[0]):
                 ordered = merged_order(shipped, caps_)
                 row = [k[0], [n for n, _, _ in ordered]]
                 row += [[p[j] for _, _, p in ordered] for j in range(len(capture))]
