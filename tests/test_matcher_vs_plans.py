@@ -27,3 +27,20 @@ def test_validation_reports_each_description(spark):
     assert not rows["until_without_loop"]["valid"] and "until" in rows["until_without_loop"]["error"]
     assert rows["followed_by"]["valid"] and rows["followed_by"]["matches"] > 0
     assert rows["until_loop"]["matches"] == S.until_closed_runs(spark, tables("sf0.001")).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_timed_segments_equal_bounded_single_sequence(spark, scale):
+    from tideflow.operators.matcher import match_many
+    from tideflow.sources.tables import read_table
+
+    folder = tables(scale)
+    got = rows_of_spark(S.timed_pattern_matches(spark, folder, segment_seconds=3600.0))
+    # Whole streams as one segment each, same bounds.
+    events = read_table(spark, folder, "seq_events")
+    one = match_many(events, S.timed_pattern_catalogue(), ["stream"], ["ts", "pos"], S.CAPTURE,
+                     time_col="ts", segment_seconds=10.0 ** 9)
+    want = rows_of_spark(one.select("pattern", "stream", F.col("pos").alias("positions"),
+                                    F.col("event_id").alias("event_ids"),
+                                    F.array_join("value", " ").alias("rendered")))
+    assert got == want and sum(got.values()) > 0

@@ -397,3 +397,40 @@ def pattern_spec_validation(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.join(counts, "pattern", "left").select(
         "pattern", "valid", "error",
         F.when(F.col("valid"), F.coalesce(F.col("matches"), F.lit(0))).alias("matches"))
+
+
+# ---------------------------------------------------------------------------
+# Time-bounded patterns in event-time order, matched in parallel segments.
+
+TIMED_BOUND_SECONDS = {"a_then_b": 600.0, "a_next_b_then_c": 1800.0, "a_loop_b_until_c": 900.0}
+
+
+def timed_pattern_catalogue() -> dict:
+    """Patterns with an event-time bound, over the letter steps."""
+    from tideflow.operators.pattern_spec import Pattern
+
+    a, b, c = starts_with("a"), starts_with("b"), starts_with("c")
+    return {
+        "a_then_b": Pattern.begin("a", a).followed_by("b", b).within(TIMED_BOUND_SECONDS["a_then_b"]),
+        "a_next_b_then_c": Pattern.begin("a", a).next("b", b).followed_by("c", c)
+        .within(TIMED_BOUND_SECONDS["a_next_b_then_c"]),
+        "a_loop_b_until_c": Pattern.begin("a", a).followed_by("b", b).one_or_more().until(c)
+        .within(TIMED_BOUND_SECONDS["a_loop_b_until_c"]),
+    }
+
+
+def timed_pattern_matches(spark: SparkSession, folder: str, segment_seconds: float | None = None) -> DataFrame:
+    """Time-bounded patterns per stream in event-time order ``(ts, pos)``.
+
+    Each stream's timeline is cut into segments that are matched by separate
+    tasks (each also sees the first bound's worth of the next segment), so a
+    stream holding a large share of the events is not matched by one task.
+    One row per match: ``pattern, stream, positions, event_ids, rendered``.
+    """
+    from tideflow.operators.matcher import match_many
+
+    events = read_table(spark, folder, "seq_events")
+    found = match_many(events, timed_pattern_catalogue(), ["stream"], ["ts", "pos"], CAPTURE,
+                       time_col="ts", segment_seconds=segment_seconds)
+    return found.select("pattern", "stream", F.col("pos").alias("positions"),
+                        F.col("event_id").alias("event_ids"), F.array_join("value", " ").alias("rendered"))
