@@ -196,3 +196,31 @@ def test_pattern_stream_pairs_per_first_character(spark, scratch):
     sink = streams.run_to_sink(out, os.path.join(scratch, "work"))
     firsts = sorted(r["value"][0] for r in spark.read.parquet(sink).collect())
     assert firsts == ["xa1", "xa3", "ya1"]
+
+
+def test_signal_alerts_stream_equals_batch_across_batches_and_restart(spark, scratch):
+    from tideflow.plans import topics
+    from tideflow.sources.tables import SCHEMAS
+    from tideflow.streaming.signals import read_alerts, signal_alert_stream
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    _split_table(spark, tables("sf0.01"), "topic_records", staged, "offset", 4)
+    later = os.path.join(scratch, "later")
+    os.makedirs(later)
+    for name in sorted(os.listdir(staged))[2:]:
+        shutil.move(os.path.join(staged, name), os.path.join(later, name))
+    work = os.path.join(scratch, "work")
+
+    def run():
+        src = (spark.readStream.format("parquet").schema(SCHEMAS["topic_records"])
+               .option("pathGlobFilter", "*-topic_records.parquet").option("maxFilesPerTrigger", "1")
+               .load(staged).where(F.col("topic") == "signals"))
+        signal_alert_stream(src, work).awaitTermination()
+
+    run()
+    for name in sorted(os.listdir(later)):
+        shutil.move(os.path.join(later, name), os.path.join(staged, name))
+    run()
+    got = rows_of_spark(read_alerts(spark, work))
+    want = rows_of_spark(topics.signal_pair_alerts_batch(spark, tables("sf0.01")))
+    assert got == want

@@ -19,6 +19,7 @@ from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table, read_table_stream
 from tideflow.sources.topics import TopicTarget, distinct_records, publish, read_published, topic_records
 from tideflow.streaming import topics as routes
+from tideflow.streaming.signals import read_alerts, signal_alert_stream
 
 GREETINGS = "greetings"
 SIGNALS = "signals"
@@ -125,24 +126,30 @@ def signal_pairs(signals: DataFrame) -> DataFrame:
         "partition", "offset", "group_key", "value", "timestamp")
 
 
-def signal_pair_alerts(spark: SparkSession, folder: str, target: TopicTarget | None = None) -> DataFrame:
-    """The first record of each pair of successive 'a'-state signals per unit, late records dropped.
-
-    Alerts are published to ``signals-out`` (a folder topic under the shared
-    folder unless ``target`` is given) and returned.
-    """
+def signal_pair_alerts_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The pair alerts computed over the whole topic in one batch."""
     recs = topic_records(_records(spark, folder), SIGNALS)
     marked = with_signal_watermark(recs).where(~F.col("late"))
     signals = marked.select("partition", "offset", "timestamp", utf8_text("value").alias("value")).where(
         F.col("value").isNotNull())
-    alerts = signal_pairs(signals)
-    dest = target or TopicTarget("signals-out", path=fresh_dir(spark, "topics"))
-    publish(alerts.select(utf8_bytes("value").alias("value"), F.col("partition").alias("src_partition"),
-                          F.col("offset").alias("src_offset"), "group_key", F.col("timestamp").alias("event_ts")),
-            dest)
-    back = read_published(spark, dest)
-    return back.select(F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"),
-                       "group_key", utf8_text("value").alias("value"), F.col("event_ts").alias("timestamp"))
+    return signal_pairs(signals)
+
+
+def signal_pair_alerts(spark: SparkSession, folder: str, work: str | None = None,
+                       target: TopicTarget | None = None) -> DataFrame:
+    """The first record of each pair of successive 'a'-state signals per unit, late records
+    dropped, computed continuously from the ``signals`` topic from its earliest record.
+
+    Each micro-batch publishes its alerts to ``signals-out`` (a folder topic
+    under the shared folder unless ``target`` is given); state and alerts are
+    versioned per batch, so a restart neither loses nor repeats alerts.
+    Returns every alert written.
+    """
+    base = work or fresh_dir(spark, "signal-alerts")
+    dest = target or TopicTarget("signals-out", path=f"{base}/topics")
+    stream = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == SIGNALS)
+    signal_alert_stream(stream, base, dest).awaitTermination()
+    return read_alerts(spark, base)
 
 
 def running_word_count_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,12 +72,17 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def latest_counts(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a counts table (``key, cnt, seq``), or None."""
+def latest_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version ``v=<n>`` (with ``n < before``) of a versioned table, or None."""
     versions = [v for v in _versions(spark, path) if before is None or v < before]
     if not versions:
         return None
-    return spark.read.schema("key STRING, cnt BIGINT, seq BIGINT").parquet(f"{path.rstrip('/')}/v={versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={versions[-1]}")
+
+
+def latest_counts(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a counts table (``key, cnt, seq``), or None."""
+    return latest_version(spark, path, "key STRING, cnt BIGINT, seq BIGINT", before)
 
 
 def merge_changelog(changes: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
