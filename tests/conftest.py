@@ -6,15 +6,6 @@ import pytest
 from tideflow.session import build_session
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tideflow-tests-")

@@ -2,7 +2,7 @@ import pytest
 
 from tideflow.plans import files as Fi
 
-from conftest import tables
+from tablepaths import tables
 from oracle import assert_same
 
 CASES = [

@@ -4,7 +4,7 @@ import pytest
 
 from tideflow.plans import ledger as G
 
-from conftest import tables
+from tablepaths import tables
 from oracle import assert_same
 
 CASES = [

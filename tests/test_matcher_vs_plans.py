@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tideflow.plans import sequences as S
 
-from conftest import tables
+from tablepaths import tables
 from oracle import rows_of_spark
 
 

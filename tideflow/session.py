@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,9 +73,6 @@ def ship_package(spark: SparkSession) -> None:
     package is zipped on the driver and handed to ``addPyFile``, which serves it
     to every executor, as ``--py-files`` would at submission.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:

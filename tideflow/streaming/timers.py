@@ -21,6 +21,7 @@ deadlines left at its end only when a later row moves the watermark past them.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -43,8 +44,6 @@ def _plain(v):
 
 
 def _delayed(columns: Sequence[str], time_cols: Sequence[str], order_cols: Sequence[str], delay_ms: int):
-    import json
-
     def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held: list[dict] = []
         deadlines: list[int] = []
