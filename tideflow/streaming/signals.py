@@ -75,15 +75,21 @@ def signal_alert_stream(records: DataFrame, work: str, target: TopicTarget | Non
         spark = batch.sparkSession
         parts = latest_version(spark, f"{base}/state/partitions", PARTITION_STATE, before=batch_id)
         groups = latest_version(spark, f"{base}/state/groups", GROUP_STATE, before=batch_id)
-        alerts, kept, new_parts = _alerts_of_batch(batch, parts, groups, disorder_ms)
-        alerts.write.mode("overwrite").parquet(f"{base}/alerts/batch={batch_id}")
-        written = spark.read.schema(ALERTS).parquet(f"{base}/alerts/batch={batch_id}")
-        if target is not None:
-            publish(written.select(utf8_bytes("value").alias("value"), F.col("partition").alias("src_partition"),
-                                   F.col("offset").alias("src_offset"), "group_key",
-                                   F.col("timestamp").alias("event_ts")), target, batch_id)
-        kept.write.mode("overwrite").parquet(f"{base}/state/groups/v={batch_id}")
-        new_parts.write.mode("overwrite").parquet(f"{base}/state/partitions/v={batch_id}")
+        # The batch feeds four writes; keep it for the duration of this batch only.
+        batch.persist()
+        try:
+            alerts, kept, new_parts = _alerts_of_batch(batch, parts, groups, disorder_ms)
+            alerts.write.mode("overwrite").parquet(f"{base}/alerts/batch={batch_id}")
+            written = spark.read.schema(ALERTS).parquet(f"{base}/alerts/batch={batch_id}")
+            if target is not None:
+                publish(written.select(utf8_bytes("value").alias("value"),
+                                       F.col("partition").alias("src_partition"),
+                                       F.col("offset").alias("src_offset"), "group_key",
+                                       F.col("timestamp").alias("event_ts")), target, batch_id)
+            kept.write.mode("overwrite").parquet(f"{base}/state/groups/v={batch_id}")
+            new_parts.write.mode("overwrite").parquet(f"{base}/state/partitions/v={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = records.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
