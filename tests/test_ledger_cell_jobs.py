@@ -13,6 +13,7 @@ CASES = [
     ("ledger_cells_load", G.LEDGER_CELLS_LOAD_SQL),
     ("cell_table_load", G.CELL_TABLE_LOAD_SQL),
     ("cell_lookup", G.CELL_LOOKUP_SQL),
+    ("cell_history", G.CELL_HISTORY_SQL),
 ]
 
 

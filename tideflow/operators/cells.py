@@ -33,6 +33,19 @@ def current_cells(puts: DataFrame, tiebreak: Column | None = None) -> DataFrame:
     return win.select(*CELL, F.col("_w.value").alias("value"), F.col("_w.version").alias("version"))
 
 
+def cell_versions(puts: DataFrame) -> DataFrame:
+    """Every stored write of every cell, with ``current`` marking the one the current view shows.
+
+    The winner per cell is a partial aggregate joined back on the cell, so a
+    cell written very often is not gathered in one task.
+    """
+    writes = puts.dropDuplicates(["put_id"])
+    order = F.struct(F.col("version"), F.col("put_id"))
+    winners = writes.groupBy(*CELL).agg(F.max(order).alias("_win"))
+    return writes.join(winners, CELL).select(
+        *CELL, "version", "put_id", "value", (order == F.col("_win")).alias("current"))
+
+
 class CellTable:
     """A cell table stored under ``path``."""
 

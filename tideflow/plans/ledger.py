@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideflow.functions.codec import int32_to_bytes, utf8_bytes
 from tideflow.functions.records import DIGITS_TEXT, INTEGER_TEXT, typed_integer
-from tideflow.operators.cells import CellTable, current_cells, lookup
+from tideflow.operators.cells import CellTable, cell_versions, current_cells, lookup
 from tideflow.operators.ordering import sorted_with_index
 from tideflow.operators.timers import delayed_emit
 from tideflow.session import fresh_dir
@@ -153,6 +153,13 @@ def cell_table_load(spark: SparkSession, folder: str, path: str | None = None) -
     return table.current()
 
 
+def cell_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every version kept in the cell table after loading the cell puts, with the current one marked."""
+    table = CellTable(spark, path or fresh_dir(spark, "cells"))
+    table.put(read_table(spark, folder, "cell_puts"))
+    return cell_versions(table.writes())
+
+
 def cell_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """``c1`` (int) and ``c2`` (text) of family ``cf_default`` for every row key that has either."""
     cells = current_cells(read_table(spark, folder, "cell_puts"))
@@ -168,6 +175,14 @@ FROM (SELECT DISTINCT * FROM cell_puts)
 GROUP BY row_key, family, qualifier
 """
 
+CELL_HISTORY_SQL = """
+WITH w AS (SELECT DISTINCT * FROM cell_puts),
+win AS (SELECT row_key, family, qualifier, max({'v': version, 'p': put_id}) AS m FROM w GROUP BY ALL)
+SELECT w.row_key, w.family, w.qualifier, w.version, w.put_id, w.value,
+       {'v': w.version, 'p': w.put_id} = win.m AS current
+FROM w JOIN win USING (row_key, family, qualifier)
+"""
+
 CELL_LOOKUP_SQL = """
 WITH cur AS (
   SELECT row_key, qualifier, arg_max(value, [version, put_id]) AS value
