@@ -7,6 +7,7 @@ from oracle import assert_same
 
 CASES = [
     ("record_decode", T.RECORD_DECODE_SQL),
+    ("topic_partition_summary", T.TOPIC_PARTITION_SUMMARY_SQL),
     ("greeting_check", T.GREETING_CHECK_SQL),
     ("even_halves_sorted", T.EVEN_HALVES_SORTED_SQL),
     ("record_header_list", T.RECORD_HEADER_LIST_SQL),

@@ -67,6 +67,21 @@ def even_halves_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return indexed.select("n", F.expr("x div 2").cast("int").alias("half")).sortWithinPartitions("n")
 
 
+def topic_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: distinct records, re-delivered copies, offset range and missing offsets.
+
+    Counted in two levels, first per record then per partition, each a
+    partial aggregate, so no partition's records are gathered in one place.
+    """
+    per_record = _records(spark, folder).groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("_n"))
+    summary = per_record.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("_n") - 1).alias("copies"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+    return summary.withColumn(
+        "missing_offsets", F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
+
+
 def record_header_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every header of every record, with its position in the record's list."""
     recs = distinct_records(_records(spark, folder))
@@ -270,6 +285,13 @@ SELECT row_number() OVER (ORDER BY x) - 1 AS n, CAST(x // 2 AS INTEGER) AS half
 FROM g WHERE x IS NOT NULL AND x % 2 = 0
 """
 
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic, "partition", count(DISTINCT "offset") AS records, count(*) - count(DISTINCT "offset") AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets
+FROM topic_records GROUP BY topic, "partition"
+"""
+
 RECORD_HEADER_LIST_SQL = _DISTINCT + """
 SELECT topic, "partition", "offset", CAST(i - 1 AS INTEGER) AS idx,
        headers[i].key AS header_key, headers[i].value AS header_value
