@@ -211,7 +211,7 @@ t AS (
          CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS id,
          CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS amount,
          CASE WHEN regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(f[4], '%Y-%m-%d %H:%M:%S') END AS ts
+              THEN timezone('UTC', try_strptime(f[4], '%Y-%m-%d %H:%M:%S')) END AS ts
   FROM s
 ),
 r AS (

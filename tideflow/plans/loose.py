@@ -166,7 +166,7 @@ SELECT seq, shape,
        CASE WHEN regexp_full_match(fields['type'], '-?[0-9]+') THEN TRY_CAST(fields['type'] AS INTEGER) END AS type,
        fields['name'] AS name,
        CASE WHEN regexp_full_match(fields['ts'], '-?[0-9]+')
-            THEN make_timestamp(TRY_CAST(fields['ts'] AS BIGINT) * 1000) END AS ts
+            THEN timezone('UTC', make_timestamp(TRY_CAST(fields['ts'] AS BIGINT) * 1000)) END AS ts
 FROM loose_events
 """
 
@@ -189,6 +189,7 @@ n AS (
   FROM kept WINDOW p AS (PARTITION BY type ORDER BY ms, seq)
 )
 SELECT type AS aType, ntype AS bType, name AS a, nname AS b,
-       make_timestamp(ms * 1000) AS aTs, make_timestamp(nms * 1000) AS bTs, seq AS a_seq, nseq AS b_seq
+       timezone('UTC', make_timestamp(ms * 1000)) AS aTs, timezone('UTC', make_timestamp(nms * 1000)) AS bTs,
+       seq AS a_seq, nseq AS b_seq
 FROM n WHERE name = 'a' AND nname = 'b'
 """
