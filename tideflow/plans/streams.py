@@ -76,18 +76,21 @@ def line_stream_ingest(spark: SparkSession, folder: str, work: str | None = None
 
 
 def ingestion_stamp(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Socket lines stamped with their ingestion time, used as event time for 5-second counts.
+    """Socket lines stamped with their arrival time, which then serves as their event time.
 
-    Returns each line with ``ingested_at``; the timestamp is the micro-batch's
-    processing time, so lines of one batch share it, and ``line_no`` keeps their
-    arrival order.
+    The stamp is the micro-batch's processing time, declared as the stream's
+    event-time column (watermark), and each line gets the 5-second window of
+    that time it falls in. Lines of one micro-batch share the stamp, so
+    ``line_no`` keeps their arrival order.
     """
     base = work or fresh_dir(spark, "ingest-stamp")
     lines = read_table_stream(spark, folder, "text_lines").where(F.col("source").startswith("socket:"))
-    stamped = lines.select("source", "line_no", "line", F.current_timestamp().alias("ingested_at"))
+    stamped = (lines.select("source", "line_no", "line", F.current_timestamp().alias("ingested_at"))
+               .withWatermark("ingested_at", "0 seconds")
+               .withColumn("window_start", F.window("ingested_at", "5 seconds").start))
     sink = run_to_sink(stamped, base)
     return spark.read.schema(
-        "source STRING, line_no INT, line STRING, ingested_at TIMESTAMP").parquet(sink)
+        "source STRING, line_no INT, line STRING, ingested_at TIMESTAMP, window_start TIMESTAMP").parquet(sink)
 
 
 # Equivalent SQL (DuckDB dialect): the ingested lines are exactly the socket lines.
