@@ -105,16 +105,23 @@ def running_max(
     out_col: str,
     inclusive: bool = False,
     chunk_span: int = DEFAULT_CHUNK_SPAN,
+    distinct_order: bool = False,
 ) -> DataFrame:
     """Add the largest ``value`` of earlier rows (or up to this row) in order.
 
     With no ``keys`` the scan runs over the whole input; the chunking still
     spreads the rows over many tasks, and only the per-chunk maxima meet in
     one small window. Nulls are ignored; rows with no earlier value get null.
+
+    With ``distinct_order``, rows repeating a ``(keys, order)`` pair are copies
+    and are kept once. Copies fall in the same chunk, so they are removed
+    inside the shuffle that the scan needs anyway.
     """
     keys = list(keys)
     cols = list(df.columns)
     base = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)).cast("long"))
+    if distinct_order:
+        base = base.repartition(*keys, "_chunk").dropDuplicates([*keys, "_chunk", order])
     w_local = Window.partitionBy(*keys, "_chunk").orderBy(order)
     frame = w_local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = base.withColumn("_local_max", F.max(value).over(frame))

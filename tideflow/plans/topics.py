@@ -111,9 +111,16 @@ def record_catalog_check(spark: SparkSession, folder: str, quarantine: str | Non
 
 def with_signal_watermark(recs: DataFrame, disorder_ms: int = SIGNAL_DISORDER_MS) -> DataFrame:
     """Add ``watermark`` (largest timestamp at a lower offset of the partition, less the
-    disorder) and ``late`` (timestamp before the watermark)."""
-    micros = recs.withColumn("_ts_us", F.unix_micros("timestamp"))
-    marked = running_max(micros, ["partition"], "offset", "_ts_us", "_max_us")
+    disorder) and ``late`` (timestamp before the watermark).
+
+    ``recs`` are the records of one topic; re-delivered copies (same partition
+    and offset) are kept once, inside the same shuffle as the scan.
+    """
+    # The timestamp travels as microseconds only, so the running scan and its
+    # per-chunk summary shuffle identical rows and share one exchange.
+    micros = recs.withColumn("_ts_us", F.unix_micros("timestamp")).drop("timestamp")
+    marked = running_max(micros, ["partition"], "offset", "_ts_us", "_max_us", distinct_order=True) \
+        .withColumn("timestamp", F.timestamp_micros("_ts_us"))
     wm = F.timestamp_micros(F.col("_max_us") - F.lit(disorder_ms * 1000))
     return marked.withColumn("watermark", wm).withColumn(
         "late", F.coalesce(F.col("timestamp") < F.col("watermark"), F.lit(False))).drop("_ts_us", "_max_us")
@@ -121,7 +128,7 @@ def with_signal_watermark(recs: DataFrame, disorder_ms: int = SIGNAL_DISORDER_MS
 
 def signal_late_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Signal records marked late against a watermark with 10 ms tolerated disorder."""
-    recs = topic_records(_records(spark, folder), SIGNALS)
+    recs = _records(spark, folder).where(F.col("topic") == SIGNALS).select("partition", "offset", "timestamp")
     return with_signal_watermark(recs).select("partition", "offset", "timestamp", "watermark", "late")
 
 
@@ -143,7 +150,7 @@ def signal_pairs(signals: DataFrame) -> DataFrame:
 
 def signal_pair_alerts_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The pair alerts computed over the whole topic in one batch."""
-    recs = topic_records(_records(spark, folder), SIGNALS)
+    recs = _records(spark, folder).where(F.col("topic") == SIGNALS)
     marked = with_signal_watermark(recs).where(~F.col("late"))
     signals = marked.select("partition", "offset", "timestamp", utf8_text("value").alias("value")).where(
         F.col("value").isNotNull())

@@ -39,13 +39,13 @@ def _alerts_of_batch(batch: DataFrame, parts: DataFrame | None, groups: DataFram
                      disorder_ms: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     spark = batch.sparkSession
     value = utf8_text("value")
-    recs = batch.dropDuplicates(["partition", "offset"]).select(
+    recs = batch.select(
         "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), value.alias("value"))
     if parts is None:
         parts = spark.createDataFrame([], PARTITION_STATE)
     recs = recs.join(parts, "partition", "left").where(
         F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
-    marked = running_max(recs, ["partition"], "offset", "ts_us", "_batch_max")
+    marked = running_max(recs, ["partition"], "offset", "ts_us", "_batch_max", distinct_order=True)
     prior = F.greatest(F.col("_batch_max"), F.col("max_ts_us"))
     late = F.coalesce(F.col("ts_us") < prior - F.lit(disorder_ms * 1000), F.lit(False))
     qualifies = F.coalesce((F.length("value") >= 2) & (F.substring("value", 2, 1) == "a"), F.lit(False))
