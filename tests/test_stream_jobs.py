@@ -224,3 +224,29 @@ def test_signal_alerts_stream_equals_batch_across_batches_and_restart(spark, scr
     got = rows_of_spark(read_alerts(spark, work))
     want = rows_of_spark(topics.signal_pair_alerts_batch(spark, tables("sf0.01")))
     assert got == want
+
+
+def test_batched_pairs_equal_batch_across_batches_and_restart(spark, scratch):
+    from tideflow.streaming.pairs import first_followed_batches, read_matches
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    _split_table(spark, tables("sf0.01"), "seq_events", staged, "pos", 5)
+    later = os.path.join(scratch, "later")
+    os.makedirs(later)
+    for name in sorted(os.listdir(staged))[3:]:
+        shutil.move(os.path.join(staged, name), os.path.join(later, name))
+    work = os.path.join(scratch, "work")
+
+    def run():
+        src = (spark.readStream.format("parquet")
+               .schema("event_id BIGINT, stream STRING, pos BIGINT, ts TIMESTAMP, value STRING")
+               .option("pathGlobFilter", "*-seq_events.parquet").option("maxFilesPerTrigger", "1").load(staged))
+        first_followed_batches(src, work, sequences.starts_with("a"), sequences.starts_with("b")).awaitTermination()
+
+    run()
+    for name in sorted(os.listdir(later)):
+        shutil.move(os.path.join(later, name), os.path.join(staged, name))
+    run()
+    run()
+    assert rows_of_spark(read_matches(spark, work)) == \
+        rows_of_spark(sequences.first_followed_pair(spark, tables("sf0.01")))

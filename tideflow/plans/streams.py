@@ -15,7 +15,8 @@ from tideflow.plans.loose import keyed_events
 from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table_stream
 from tideflow.streaming.changelog import count_changelog_stream
-from tideflow.streaming.matching import first_followed_stream
+from tideflow.streaming.pairs import first_followed_batches
+from tideflow.streaming.pairs import read_matches as read_pairs
 from tideflow.functions.tokens import split_tokens
 from tideflow.operators.wordcount import window_counts
 
@@ -31,14 +32,18 @@ def run_to_sink(stream: DataFrame, work: str, mode: str = "append") -> str:
 
 def stream_first_followed_pair(spark: SparkSession, folder: str, work: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each A event with the first later B of its stream, matched continuously over micro-batches."""
+    """Each A event with the first later B of its stream, matched continuously over micro-batches.
+
+    Every micro-batch runs the chunked join plan over its new events plus the
+    A events still waiting (see :mod:`tideflow.streaming.pairs`), so a hot
+    stream is spread over many tasks; waiting A events and the last processed
+    position per stream are kept as versioned state, so a restart neither
+    loses nor repeats matches.
+    """
     base = work or fresh_dir(spark, "stream-pairs")
     events = read_table_stream(spark, folder, "seq_events", max_files_per_trigger)
-    matches = first_followed_stream(events, "stream", "pos", starts_with("a"), starts_with("b"))
-    sink = run_to_sink(matches, base)
-    return spark.read.schema(
-        "key STRING, positions ARRAY<BIGINT>, event_ids ARRAY<BIGINT>, rendered STRING").parquet(sink) \
-        .withColumnRenamed("key", "stream")
+    first_followed_batches(events, base, starts_with("a"), starts_with("b")).awaitTermination()
+    return read_pairs(spark, base)
 
 
 def stream_key_count_changelog(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
