@@ -250,3 +250,34 @@ def test_batched_pairs_equal_batch_across_batches_and_restart(spark, scratch):
     run()
     assert rows_of_spark(read_matches(spark, work)) == \
         rows_of_spark(sequences.first_followed_pair(spark, tables("sf0.01")))
+
+
+def test_batched_changelog_and_merge_across_batches_and_restart(spark, scratch):
+    from tideflow.streaming.changelog import count_changelog_batches, merge_count_changelog_batches
+    from tideflow.streaming.sinks import latest_counts
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    _split_table(spark, tables("sf0.01"), "loose_events", staged, "seq", 4)
+    later = os.path.join(scratch, "later")
+    os.makedirs(later)
+    for name in sorted(os.listdir(staged))[2:]:
+        shutil.move(os.path.join(staged, name), os.path.join(later, name))
+    work_changes, work_merge = os.path.join(scratch, "changes"), os.path.join(scratch, "merge")
+
+    def run():
+        src = (spark.readStream.format("parquet")
+               .schema("seq BIGINT, shape STRING, arrived TIMESTAMP, fields MAP<STRING, STRING>")
+               .option("pathGlobFilter", "*-loose_events.parquet").option("maxFilesPerTrigger", "1")
+               .load(staged).where(F.col("shape") == "keyed"))
+        keyed = loose.keyed_events(src)
+        count_changelog_batches(keyed, "key", "seq", work_changes).awaitTermination()
+        merge_count_changelog_batches(keyed, "key", "seq", work_merge).awaitTermination()
+
+    run()
+    for name in sorted(os.listdir(later)):
+        shutil.move(os.path.join(later, name), os.path.join(staged, name))
+    run()
+    got = rows_of_spark(spark.read.parquet(work_changes + "/changes").select("seq", "action", "key", "cnt"))
+    assert got == rows_of_spark(loose.key_count_changelog(spark, tables("sf0.01")))
+    counts = {r["key"]: r["cnt"] for r in latest_counts(spark, work_merge + "/counts").collect()}
+    assert counts == {r["key"]: r["cnt"] for r in loose.key_count(spark, tables("sf0.01")).collect()}

@@ -16,8 +16,8 @@ from tideflow.operators.changelog import apply_changelog, count_changelog
 from tideflow.operators.recognize import adjacent_pairs
 from tideflow.operators.sequence import running_max
 from tideflow.session import fresh_dir
-from tideflow.streaming.changelog import count_changelog_stream
-from tideflow.streaming.sinks import latest_counts, merge_changelog
+from tideflow.streaming.changelog import merge_count_changelog_batches
+from tideflow.streaming.sinks import latest_counts
 from tideflow.sources.tables import read_table, read_table_stream
 
 
@@ -76,15 +76,14 @@ def key_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def changelog_merge(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The counts table kept current by merging each micro-batch of the key-count changelog.
 
-    The changelog comes from a stateful stream over the keyed events; each
-    batch of changes is upserted into a new version of the counts table, and a
-    replayed batch rewrites the same version. Returns the newest version.
+    Every micro-batch turns its keyed events into count changes (continuing
+    the counts kept as state) and upserts them into a new version of the
+    counts table; a replayed batch rewrites the same version. Returns the
+    newest version.
     """
-
     base = work or fresh_dir(spark, "changelog-merge")
     loose = read_table_stream(spark, folder, "loose_events").where(F.col("shape") == "keyed")
-    changes = count_changelog_stream(keyed_events(loose), "key", "seq")
-    merge_changelog(changes, f"{base}/counts", f"{base}/checkpoint").awaitTermination()
+    merge_count_changelog_batches(keyed_events(loose), "key", "seq", base).awaitTermination()
     table = latest_counts(spark, f"{base}/counts")
     if table is None:
         return spark.createDataFrame([], "key STRING, cnt BIGINT")

@@ -14,7 +14,7 @@ from tideflow.plans.sequences import starts_with
 from tideflow.plans.loose import keyed_events
 from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table_stream
-from tideflow.streaming.changelog import count_changelog_stream
+from tideflow.streaming.changelog import count_changelog_batches
 from tideflow.streaming.pairs import first_followed_batches
 from tideflow.streaming.pairs import read_matches as read_pairs
 from tideflow.functions.tokens import split_tokens
@@ -47,12 +47,17 @@ def stream_first_followed_pair(spark: SparkSession, folder: str, work: str | Non
 
 
 def stream_key_count_changelog(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The key-count changelog produced continuously from the keyed loose events."""
+    """The key-count changelog produced continuously from the keyed loose events.
+
+    Each micro-batch runs the batch plan over its events, continuing the
+    counts kept as versioned state, so a hot key is still counted by many
+    tasks and a replayed batch writes the same changes again.
+    """
     base = work or fresh_dir(spark, "stream-changelog")
     loose = read_table_stream(spark, folder, "loose_events").where(F.col("shape") == "keyed")
-    changes = count_changelog_stream(keyed_events(loose), "key", "seq")
-    sink = run_to_sink(changes, base)
-    return spark.read.schema("seq BIGINT, action STRING, key STRING, cnt BIGINT").parquet(sink)
+    count_changelog_batches(keyed_events(loose), "key", "seq", base).awaitTermination()
+    return spark.read.schema("seq BIGINT, action STRING, key STRING, cnt BIGINT").parquet(
+        f"{base}/changes").select("seq", "action", "key", "cnt")
 
 
 def window_word_count_stream(spark: SparkSession, lines: DataFrame, work: str | None = None,

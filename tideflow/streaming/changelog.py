@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tideflow.operators.changelog import COUNT_STATE, apply_changelog, count_changelog, count_state
 from tideflow.session import ship_package
+from tideflow.streaming.sinks import latest_counts, latest_version
 
 OUTPUT = "seq BIGINT, action STRING, key STRING, cnt BIGINT"
 STATE = "cnt BIGINT, last_seq BIGINT"
@@ -51,3 +53,63 @@ def count_changelog_stream(events: DataFrame, key: str, seq: str) -> DataFrame:
                           F.coalesce(F.col(key), F.lit("")).alias("_key"))
     return keyed.groupBy("_null", "_key").applyInPandasWithState(
         _changes, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def count_changelog_batches(events: DataFrame, key: str, seq: str, work: str,
+                            available_now: bool = True):
+    """The count changelog per micro-batch with the batch plan, counts kept as versioned state.
+
+    Each batch continues the counts of the newest state version before it,
+    skips events already counted (at or before a key's last sequence number)
+    and writes its changes and the new counts under its own batch id, so a
+    replayed batch writes the same output again. The ranking inside a batch
+    is chunked, so a key holding many of a batch's events is still counted by
+    many tasks. Events of one key must arrive in sequence order across batches.
+    """
+    base = work.rstrip("/")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        prior = latest_version(batch.sparkSession, f"{base}/state", COUNT_STATE, before=batch_id)
+        fresh = _not_counted(batch, key, seq, prior)
+        count_changelog(fresh, key, seq, prior=prior).write.mode("overwrite").parquet(
+            f"{base}/changes/batch={batch_id}")
+        count_state(fresh, key, seq, prior).write.mode("overwrite").parquet(f"{base}/state/v={batch_id}")
+
+    writer = events.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def _not_counted(batch: DataFrame, key: str, seq: str, prior: DataFrame | None) -> DataFrame:
+    """The batch's events after each key's last counted sequence number."""
+    if prior is None:
+        return batch
+    marks = prior.select("_null_key", "_key", "last_seq")
+    keyed = batch.withColumn("_null_key", F.col(key).isNull()).withColumn(
+        "_key", F.coalesce(F.col(key), F.lit("")))
+    return keyed.join(marks, ["_null_key", "_key"], "left").where(
+        F.col("last_seq").isNull() | (F.col(seq) > F.col("last_seq"))).select(*batch.columns)
+
+
+def merge_count_changelog_batches(events: DataFrame, key: str, seq: str, work: str,
+                                  available_now: bool = True):
+    """Per micro-batch: the count changes of its events, merged by upsert into a counts table.
+
+    Batch ``b`` continues the counts of state version ``< b``, turns its events
+    into changes, applies them to the newest counts table version ``< b`` and
+    writes version ``b`` of both; a replayed batch rewrites the same versions.
+    """
+    base = work.rstrip("/")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = latest_version(spark, f"{base}/state", COUNT_STATE, before=batch_id)
+        current = latest_counts(spark, f"{base}/counts", before=batch_id)
+        fresh = _not_counted(batch, key, seq, prior)
+        changes = count_changelog(fresh, key, seq, prior=prior)
+        apply_changelog(changes, current).write.mode("overwrite").parquet(f"{base}/counts/v={batch_id}")
+        count_state(fresh, key, seq, prior).write.mode("overwrite").parquet(f"{base}/state/v={batch_id}")
+
+    writer = events.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
