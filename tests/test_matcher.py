@@ -143,3 +143,16 @@ def test_within_segments_equal_one_sequence(spark, segment_seconds):
                   if (max(r["ts"]) - min(r["ts"])).total_seconds() <= bounds[r["pattern"]])
     assert got == want
     assert len(got) > 0
+
+
+def test_segmented_matching_leaves_out_events_without_time(spark):
+    import datetime as dt
+
+    from tideflow.operators.matcher import match_many
+    A, B = s("a"), s("b")
+    t0 = dt.datetime(2000, 1, 1)
+    rows = [(0, "k", t0, "a0"), (1, "k", None, "b1"), (2, "k", t0 + dt.timedelta(seconds=1), "b2")]
+    df = spark.createDataFrame(rows, "pos BIGINT, k STRING, ts TIMESTAMP, value STRING")
+    out = match_many(df, {"ab": Pattern.begin("a", A).followed_by("b", B).within(5)}, ["k"], ["ts"], ["value"],
+                     time_col="ts", segment_seconds=2.0).collect()
+    assert [r["value"] for r in out] == [["a0", "b2"]]

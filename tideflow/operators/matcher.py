@@ -247,7 +247,8 @@ def match_many(df: DataFrame, patterns: dict[str, Pattern], partition_by: Sequen
     timeline is cut into segments of ``segment_seconds`` (default 32 times the
     largest bound). A segment also receives the first ``within`` of the next
     one and keeps only matches that start inside it, so a hot key is matched
-    by many tasks and every match is still found exactly once.
+    by many tasks and every match is still found exactly once. Events without
+    a time are left out in that mode.
     """
     ship_package(df.sparkSession)
     compiled = {name: compile_pattern(p) for name, p in patterns.items()}
@@ -269,6 +270,8 @@ def match_many(df: DataFrame, patterns: dict[str, Pattern], partition_by: Sequen
     if segmented:
         widest = max(c.within_us for c in compiled.values())
         segment_us = int(segment_seconds * 1_000_000) if segment_seconds else 32 * widest
+        # Events without a time cannot be placed on the timeline and are left out.
+        slim = slim.where(F.col("_t").isNotNull())
         seg = F.floor(F.col("_t") / F.lit(segment_us)).cast("long")
         head = F.col("_t") - seg * F.lit(segment_us) < F.lit(widest)
         slim = slim.withColumn("_seg", F.explode(F.when(head, F.array(seg, seg - 1)).otherwise(F.array(seg))))
