@@ -40,9 +40,9 @@ def sequence_ranks(
 ) -> DataFrame:
     """Add ``rank_col`` and, per flag, ``is_<name>`` and ``<name>_count``.
 
-    ``order`` must be an integral column that is unique within each key (the
-    rank of tied rows would otherwise be arbitrary). Keys must be non-null;
-    give a nullable key a non-null stand-in first.
+    ``order`` must be a non-null integral column that is unique within each
+    key (the rank of tied rows would otherwise be arbitrary). Keys must be
+    non-null; give a nullable key a non-null stand-in first.
 
     ``<name>_count`` counts the rows of the key up to and including this row
     whose flag holds; a null predicate counts as false. At most 31 flags.
@@ -109,7 +109,7 @@ def running_max(
 ) -> DataFrame:
     """Add the largest ``value`` of earlier rows (or up to this row) in order.
 
-    With no ``keys`` the scan runs over the whole input; the chunking still
+    ``order`` must be non-null and integral. With no ``keys`` the scan runs over the whole input; the chunking still
     spreads the rows over many tasks, and only the per-chunk maxima meet in
     one small window. Nulls are ignored; rows with no earlier value get null.
 
