@@ -44,3 +44,11 @@ def test_timed_segments_equal_bounded_single_sequence(spark, scale):
                                     F.col("event_id").alias("event_ids"),
                                     F.array_join("value", " ").alias("rendered")))
     assert got == want and sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_catalogue_equals_union_of_sql(spark, scale):
+    from oracle import assert_same
+
+    assert set(S.pattern_catalogue()) == set(S._CATALOGUE_SQL)
+    assert_same(S.pattern_match_any(spark, tables(scale)), tables(scale), S.PATTERN_MATCH_ANY_SQL)

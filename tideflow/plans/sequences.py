@@ -429,3 +429,26 @@ def timed_pattern_matches(spark: SparkSession, folder: str, segment_seconds: flo
                        time_col="ts", segment_seconds=segment_seconds)
     return found.select("pattern", "stream", F.col("pos").alias("positions"),
                         F.col("event_id").alias("event_ids"), F.array_join("value", " ").alias("rendered"))
+
+
+# The catalogue run by pattern_match_any, stated as the union of each pattern's SQL.
+_CATALOGUE_SQL = {
+    "next_pair": NEXT_PAIR_SQL,
+    "first_followed_pair": FIRST_FOLLOWED_PAIR_SQL,
+    "followed_chain_aba": FOLLOWED_CHAIN_ABA_SQL,
+    "not_next_singles": NOT_NEXT_SINGLES_SQL,
+    "not_next_optional_tail": NOT_NEXT_OPTIONAL_TAIL_SQL,
+    "not_followed_between": NOT_FOLLOWED_BETWEEN_SQL,
+    "consecutive_next_runs": CONSECUTIVE_NEXT_RUNS_SQL,
+    "consecutive_followed_runs": CONSECUTIVE_FOLLOWED_RUNS_SQL,
+    "b_twice_after_a": B_TWICE_AFTER_A_SQL,
+    "times_range_runs": TIMES_RANGE_RUNS_SQL,
+    "greedy_times_before_b": GREEDY_TIMES_BEFORE_B_SQL,
+    "until_closed_runs": UNTIL_CLOSED_RUNS_SQL,
+    "skip_past_last_runs": SKIP_PAST_LAST_RUNS_SQL,
+    "group_twice": GROUP_TWICE_SQL,
+}
+
+PATTERN_MATCH_ANY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS pattern, stream, positions, event_ids, rendered FROM ({sql})"
+    for name, sql in _CATALOGUE_SQL.items())
