@@ -13,6 +13,7 @@ CASES = [
     ("text_file_scan", T.TEXT_FILE_SCAN_SQL),
     ("dataset_overwrite", T.DATASET_OVERWRITE_SQL),
     ("dataset_append", T.DATASET_APPEND_SQL),
+    ("dataset_exclusive_create", T.DATASET_EXCLUSIVE_CREATE_SQL),
 ]
 
 

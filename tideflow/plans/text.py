@@ -173,3 +173,13 @@ DATASET_APPEND_SQL = """
 SELECT line_id, line, CASE WHEN starts_with(source, 'file:') THEN 1 ELSE 2 END AS batch
 FROM text_lines WHERE starts_with(source, 'file:') OR starts_with(source, 'socket:')
 """
+
+DATASET_EXCLUSIVE_CREATE_SQL = """
+SELECT 'create' AS step, true AS ok, CAST(NULL AS VARCHAR) AS error, count(*) AS rows FROM text_lines
+UNION ALL
+SELECT 'create_again', false, 'PATH_ALREADY_EXISTS', CAST(NULL AS BIGINT)
+UNION ALL
+SELECT 'read_after_refused_create', true, CAST(NULL AS VARCHAR), count(*) FROM text_lines
+UNION ALL
+SELECT 'read_missing', false, 'PATH_NOT_FOUND', CAST(NULL AS BIGINT)
+"""
