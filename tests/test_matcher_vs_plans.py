@@ -52,3 +52,10 @@ def test_catalogue_equals_union_of_sql(spark, scale):
 
     assert set(S.pattern_catalogue()) == set(S._CATALOGUE_SQL)
     assert_same(S.pattern_match_any(spark, tables(scale)), tables(scale), S.PATTERN_MATCH_ANY_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_timed_matches_equal_sql(spark, scale):
+    from oracle import assert_same
+
+    assert_same(S.timed_pattern_matches(spark, tables(scale)), tables(scale), S.TIMED_PATTERN_MATCHES_SQL)

@@ -452,3 +452,57 @@ _CATALOGUE_SQL = {
 PATTERN_MATCH_ANY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS pattern, stream, positions, event_ids, rendered FROM ({sql})"
     for name, sql in _CATALOGUE_SQL.items())
+
+# timed_pattern_matches as SQL: row numbers in (ts, pos) order per stream, the
+# same step tests, and each match kept while its span fits the bound.
+_TIMED_BASE = """
+WITH e AS (
+  SELECT stream, pos, event_id, value, ts,
+         row_number() OVER (PARTITION BY stream ORDER BY ts, pos) AS rn,
+         coalesce(starts_with(value, 'a'), false) AS is_a,
+         coalesce(starts_with(value, 'b'), false) AS is_b,
+         coalesce(starts_with(value, 'c'), false) AS is_c
+  FROM seq_events
+),
+f AS (
+  SELECT *,
+         min(CASE WHEN is_b THEN rn END) OVER fw AS next_b,
+         min(CASE WHEN is_c THEN rn END) OVER fw AS next_c
+  FROM e
+  WINDOW fw AS (PARTITION BY stream ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)"""
+
+TIMED_PATTERN_MATCHES_SQL = _TIMED_BASE + f""",
+ab AS (
+  SELECT 'a_then_b' AS pattern, x.stream, [x.pos, y.pos] AS positions, [x.event_id, y.event_id] AS event_ids,
+         x.value || ' ' || y.value AS rendered
+  FROM f x JOIN f y ON y.stream = x.stream AND y.rn = x.next_b
+  WHERE x.is_a AND y.ts - x.ts <= INTERVAL {int(TIMED_BOUND_SECONDS["a_then_b"])} SECOND
+),
+abc AS (
+  SELECT 'a_next_b_then_c' AS pattern, x.stream, [x.pos, y.pos, z.pos] AS positions,
+         [x.event_id, y.event_id, z.event_id] AS event_ids,
+         x.value || ' ' || y.value || ' ' || z.value AS rendered
+  FROM f x JOIN f y ON y.stream = x.stream AND y.rn = x.rn + 1
+           JOIN f z ON z.stream = x.stream AND z.rn = y.next_c
+  WHERE x.is_a AND y.is_b AND z.ts - x.ts <= INTERVAL {int(TIMED_BOUND_SECONDS["a_next_b_then_c"])} SECOND
+),
+loops AS (
+  SELECT x.stream, x.pos, x.event_id, x.value,
+         list(b.pos ORDER BY b.rn) AS bp, list(b.event_id ORDER BY b.rn) AS be, list(b.value ORDER BY b.rn) AS bv
+  FROM f x JOIN f y ON y.stream = x.stream AND y.rn = x.next_b
+           JOIN f b ON b.stream = x.stream AND b.is_b AND b.rn >= y.rn
+                   AND (y.next_c IS NULL OR b.rn < y.next_c)
+                   AND b.ts - x.ts <= INTERVAL {int(TIMED_BOUND_SECONDS["a_loop_b_until_c"])} SECOND
+  WHERE x.is_a
+  GROUP BY x.stream, x.pos, x.event_id, x.value
+),
+lk AS (SELECT *, unnest(range(1, len(bp) + 1)) AS k FROM loops)
+SELECT * FROM ab
+UNION ALL SELECT * FROM abc
+UNION ALL
+SELECT 'a_loop_b_until_c', stream, list_concat([pos], list_slice(bp, 1, k)),
+       list_concat([event_id], list_slice(be, 1, k)),
+       array_to_string(list_concat([value], list_slice(bv, 1, k)), ' ')
+FROM lk
+"""
