@@ -59,3 +59,10 @@ def test_timed_matches_equal_sql(spark, scale):
     from oracle import assert_same
 
     assert_same(S.timed_pattern_matches(spark, tables(scale)), tables(scale), S.TIMED_PATTERN_MATCHES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_validation_equals_sql(spark, scale):
+    from oracle import assert_same
+
+    assert_same(S.pattern_spec_validation(spark, tables(scale)), tables(scale), S.PATTERN_SPEC_VALIDATION_SQL)

@@ -506,3 +506,17 @@ SELECT 'a_loop_b_until_c', stream, list_concat([pos], list_slice(bp, 1, k)),
        array_to_string(list_concat([value], list_slice(bv, 1, k)), ' ')
 FROM lk
 """
+
+# pattern_spec_validation as SQL: the verdict on each description, and for the
+# valid ones the number of matches their SQL finds.
+PATTERN_SPEC_VALIDATION_SQL = f"""
+SELECT 'ends_not_followed_by' AS pattern, false AS valid,
+       'a pattern cannot end with a ''not followed by'' step' AS error, CAST(NULL AS BIGINT) AS matches
+UNION ALL SELECT 'until_without_loop', false, 'step ''b'': ''until'' needs a looping step', NULL
+UNION ALL SELECT 'begins_negative', false, 'a pattern cannot begin with a negative step', NULL
+UNION ALL SELECT 'empty_repeat', false, 'invalid repeat range 0..0', NULL
+UNION ALL SELECT 'consecutive_without_loop', false, 'step ''b'': ''consecutive'' needs a looping step', NULL
+UNION ALL SELECT 'followed_by', true, NULL, (SELECT count(*) FROM ({FIRST_FOLLOWED_PAIR_SQL}))
+UNION ALL SELECT 'until_loop', true, NULL, (SELECT count(*) FROM ({UNTIL_CLOSED_RUNS_SQL}))
+UNION ALL SELECT 'not_followed_then', true, NULL, (SELECT count(*) FROM ({NOT_FOLLOWED_BETWEEN_SQL}))
+"""
