@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.sources.tables import read_table
 
-from . import ngram_join, pivot_search, projection_forest
+from tideflow.session import fresh_dir
+
+from . import (chunked_bpe, html_text, license_scan, ngram_join, packing, pivot_search, projection_forest, suffix_dedup,
+               token_store, toxicity)
 
 QUERY_STEP = 50  # every row whose vec_id it divides is a query
+END_ID = 1  # closes each document in token files
+SEQUENCE_BYTES = 16_384  # of one training sequence
+
+
+def held_out() -> Column:
+    """Documents whose labels are never learned from: a fifth, by checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page without menus, notices, adverts and comments."""
+    pages = html_text.with_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def inner_product_top(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +48,48 @@ def cosine_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that share nine tenths of their three-word sequences."""
     return ngram_join.similar_texts(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once every passage of 200 bytes that occurs twice is taken out."""
+    docs = read_table(spark, folder, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return suffix_dedup.without_repeats(docs.select("doc_id", "text", size.alias("n_bytes"))).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from labels outside the held-out fifth."""
+    docs = toxicity.scored(read_table(spark, folder, "documents").select("doc_id", "text"),
+                           read_table(spark, folder, "labels"), ~held_out())
+    return docs.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents, with how its wording differs from the usual one."""
+    return license_scan.notices(read_table(spark, folder, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    vocabulary = tokenizer("byte_bpe_50k.json")
+    docs = chunked_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return chunked_bpe.decode(docs, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences; exact copies never share one."""
+    return packing.pack(read_table(spark, folder, "documents"), F.octet_length("text"), SEQUENCE_BYTES,
+                        cluster=F.md5("text"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, length and checksum of each document, read back from compressed token files."""
+    path = fresh_dir(spark, "token-files")
+    token_store.write(read_table(spark, folder, "documents"), path, tokenizer("word_bpe_49k.json"), END_ID)
+    return token_store.read(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -67,7 +67,11 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str =
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` for each document: its ids and how many stand before them in the whole data set."""
+    """``doc_id, start, ids`` for each document.
+
+    ``ids`` are little-endian unsigned 32-bit integers; ``start`` counts the ids of all
+    documents before it in the data set. A damaged block raises an error.
+    """
     workers_ready(spark)
     frames = spark.read.schema(FRAME).parquet(path)
     parts = (frames.groupBy("part").agg(F.sum(F.aggregate("docs", F.lit(0).cast("long"), lambda s, d: s + d["n"])).alias("n"))
@@ -80,14 +84,12 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                 ids = range_coder.decode(row["blocks"], row["vocabulary"])
                 ends = np.cumsum([d["n"] for d in row["docs"]])
                 first = row["offset"] + row["before"]
+                starts = np.concatenate([[0], ends[:-1]])
                 for at in range(0, len(ends), 500):
-                    stop = ends[at:at + 500]
-                    base = ends[at - 1] if at else 0
-                    starts = np.concatenate([[base], stop[:-1]])
+                    some = slice(at, at + 500)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([d["doc_id"] for d in row["docs"][at:at + 500]], pa.int64()), pa.array(first + starts),
-                         pa.ListArray.from_arrays(pa.array(np.append(starts, stop[-1]) - base, pa.int32()),
-                                                  pa.array(ids[base:stop[-1]].astype(np.int32)))],
+                        [pa.array([d["doc_id"] for d in row["docs"][some]], pa.int64()), pa.array(first + starts[some]),
+                         pa.array([ids[a:z].tobytes() for a, z in zip(starts[some], ends[some])], pa.binary())],
                         names=["doc_id", "start", "ids"])
 
-    return frames.join(parts, "part").mapInArrow(documents, "doc_id BIGINT, start BIGINT, ids ARRAY<INT>")
+    return frames.join(parts, "part").mapInArrow(documents, "doc_id BIGINT, start BIGINT, ids BINARY")
