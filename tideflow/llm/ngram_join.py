@@ -14,10 +14,12 @@ are the entries of X X'. The product is never formed whole:
 * For the remaining pairs the overlap is counted over all columns, after the sizes
   alone could not rule the pair out.
 
-Links only matter here for what they connect, so a block's rows are first multiplied
-with the smallest of them; afterwards only pairs between components that are still
-apart are. That keeps a group of g near copies at about g products, not g squared, and
-no link between components is lost.
+Links only matter here for what they connect, so the rows that agree on a block are first
+multiplied with the smallest of them, their hub. Two rows that link although they are not
+both linked to the hub must differ from it in much the same n-grams; only such pairs between
+components that are still apart are multiplied afterwards. That keeps a
+group of g near copies at about g products, not g squared, and no link between components
+is lost.
 
 An empty or null text has no n-grams and links with nothing. Texts shorter than ``words``
 words form one n-gram. Rows that repeat an id count as separate texts that share it, so
@@ -31,7 +33,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored, utf8, workers_ready
@@ -179,20 +181,31 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shared = stored(keys.join(hubs, "key").distinct(), "ngram-shared")
 
     first = shared.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_verified(texts, first, words, percent), "ngram-links")
+    compared = stored(_compared(texts, first, words, percent), "ngram-compared")
+    links = compared.where("linked").select("a", "b")
     joined = components(links)
-    placed = shared.join(joined, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    apart = (placed.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
-             .where("lo < hi").select("key"))
-    placed = placed.join(apart, "key")
-    second = stored(
-        placed.select("key", F.col("node").alias("a"), F.col("part").alias("p"))
-        .join(placed.select("key", F.col("node").alias("b"), F.col("part").alias("q")), "key")
-        .where("p <> q AND a < b").select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), "ngram-apart")
+    # Sets x and y that link differ in at most H n-grams, and so do their differences from the
+    # hub. Were these disjoint, both sets would be close enough to link to the hub. Otherwise
+    # they share all but H of the larger one, hence one of the first H + 1 in any common
+    # order; with the rarest first, few other rows have them too.
+    marked = (compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "most", F.explode("marks").alias("mark")))
+    often = marked.groupBy("hub", "mark").agg(F.count("*").alias("often")).where("often > 1")
+    rarest = Window.partitionBy("hub", "node").orderBy("often", "mark")
+    marked = (marked.join(often, ["hub", "mark"], "left").withColumn("often", F.coalesce("often", F.lit(1)))
+              .withColumn("place", F.row_number().over(rarest)).where("place <= most + 1 AND often > 1")
+              .select("hub", "node", "mark")
+              .join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"))
+    apart = (marked.groupBy("hub", "mark").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
+             .where("lo < hi").select("hub", "mark"))
+    marked = stored(marked.join(apart, ["hub", "mark"]), "ngram-apart")
+    second = (marked.alias("x").join(marked.alias("y"), F.expr(
+        "x.hub = y.hub AND x.mark = y.mark AND x.node < y.node AND x.part <> y.part"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
+    second = stored(second, "ngram-second")
     same_id = (rows.where("n_shingles > 0").select("doc_id", "same").distinct().join(classes, "same")
                .groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
                .select("a", "b"))
-    joined = components(links.unionAll(_verified(texts, second, words, percent)).unionAll(same_id))
+    joined = components(links.unionAll(_compared(texts, second, words, percent).where("linked").select("a", "b")).unionAll(same_id))
     return (rows.drop("keys").join(classes, "same", "left").join(joined, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")))
 
@@ -202,8 +215,9 @@ def _digest(grams: np.ndarray) -> bytes:
     return np.array([mix(grams).sum(), mix(grams ^ _STEP).sum()], np.uint64).tobytes()
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets reach the threshold."""
+def _compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``pairs(a, b)`` with ``linked``, ``marks``, the n-grams in one of both sets, and ``most``, how many may be in
+    only one of ``b`` and a set that it links to."""
     def sets(batches):
         for b in batches:
             yield pa.RecordBatch.from_arrays(
@@ -213,12 +227,15 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     def check(batches):
         for b in batches:
             x, y = ([np.frombuffer(v, np.uint64) for v in b[c].to_pylist()] for c in ("x", "y"))
-            keep = pa.array([linked(p, q, percent) for p, q in zip(x, y)], pa.bool_())
-            yield b.select(["a", "b"]).filter(keep)
+            found = [np.setxor1d(p, q, assume_unique=True).view(np.int64) for p, q in zip(x, y)]
+            yield pa.RecordBatch.from_arrays(
+                [b["a"], b["b"], pa.array([linked(p, q, percent) for p, q in zip(x, y)], pa.bool_()),
+                 pa.array([most_apart(len(q), len(q) * 100 // percent, percent) for q in y], pa.int64()),
+                 pa.array(found, pa.list_(pa.int64()))], names=["a", "b", "linked", "most", "marks"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = pairs.select(F.col("a").alias("doc_id")).distinct().unionAll(pairs.select("b").distinct()).distinct()
     grams = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(sets, "doc_id BIGINT, grams BINARY"),
                    "ngram-sets")
     return (pairs.join(grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
             .join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
-            .select("a", "b", "x", "y").mapInArrow(check, "a BIGINT, b BIGINT"))
+            .select("a", "b", "x", "y").mapInArrow(check, "a BIGINT, b BIGINT, linked BOOLEAN, most BIGINT, marks ARRAY<BIGINT>"))
