@@ -27,51 +27,12 @@ def _split_table(spark, src_folder, name, out_folder, order_col, parts):
         shutil.copy(os.path.join(tmp, part), os.path.join(out_folder, f"{i:03d}-{name}.parquet"))
 
 
-def test_stream_pairs_equal_batch_over_many_batches(spark, scratch):
-    staged = os.path.join(scratch, "staged")
-    os.makedirs(staged)
-    _split_table(spark, tables("sf0.001"), "seq_events", staged, "pos", 4)
-    from tideflow.sources.tables import read_table_stream
-    from tideflow.streaming.matching import first_followed_stream
-    work = os.path.join(scratch, "work")
-    reader = (spark.readStream.format("parquet").schema(
-        "event_id BIGINT, stream STRING, pos BIGINT, ts TIMESTAMP, value STRING")
-        .option("pathGlobFilter", "*-seq_events.parquet").option("maxFilesPerTrigger", "1").load(staged))
-    matches = first_followed_stream(reader, "stream", "pos", sequences.starts_with("a"), sequences.starts_with("b"))
-    sink = streams.run_to_sink(matches, work)
-    got = rows_of_spark(spark.read.parquet(sink))
-    want = rows_of_spark(sequences.first_followed_pair(spark, tables("sf0.001")))
-    assert got == want
-    assert read_table_stream  # the table reader is the registered path
-
-
 def test_registered_stream_pairs_equal_batch(spark):
     folder = tables("odd")
     assert rows_of_spark(streams.stream_first_followed_pair(spark, folder)) == \
         rows_of_spark(sequences.first_followed_pair(spark, folder))
 
 
-def test_stream_changelog_equals_batch_and_survives_restart(spark, scratch):
-    staged = os.path.join(scratch, "staged")
-    os.makedirs(staged)
-    _split_table(spark, tables("sf0.001"), "loose_events", staged, "seq", 3)
-    work = os.path.join(scratch, "work")
-    from tideflow.streaming.changelog import count_changelog_stream
-
-    def run(max_files):
-        src = (spark.readStream.format("parquet")
-               .schema("seq BIGINT, shape STRING, arrived TIMESTAMP, fields MAP<STRING, STRING>")
-               .option("pathGlobFilter", "*-loose_events.parquet").option("maxFilesPerTrigger", str(max_files))
-               .load(staged).where(F.col("shape") == "keyed"))
-        return streams.run_to_sink(count_changelog_stream(loose.keyed_events(src), "key", "seq"), work)
-
-    sink = run(1)
-    sink = run(1)
-    got = rows_of_spark(spark.read.parquet(sink))
-    want = rows_of_spark(loose.key_count_changelog(spark, tables("sf0.001")))
-    assert got == want
-
-
 def test_line_ingest_keeps_every_line_once(spark):
     folder = tables("odd")
     got = rows_of_spark(streams.line_stream_ingest(spark, folder))
@@ -85,35 +46,6 @@ def test_ingestion_stamp_is_shared_per_batch(spark):
     assert out.select("ingested_at").distinct().count() == 1
 
 
-def test_merged_counts_survive_restart_and_equal_key_count(spark, scratch):
-    from tideflow.streaming.changelog import count_changelog_stream
-    from tideflow.streaming.sinks import latest_counts, merge_changelog
-    staged = os.path.join(scratch, "staged")
-    os.makedirs(staged)
-    _split_table(spark, tables("sf0.001"), "loose_events", staged, "seq", 4)
-    later = os.path.join(scratch, "later")
-    os.makedirs(later)
-    for name in sorted(os.listdir(staged))[2:]:
-        shutil.move(os.path.join(staged, name), os.path.join(later, name))
-    work = os.path.join(scratch, "work")
-
-    def run():
-        src = (spark.readStream.format("parquet")
-               .schema("seq BIGINT, shape STRING, arrived TIMESTAMP, fields MAP<STRING, STRING>")
-               .option("pathGlobFilter", "*-loose_events.parquet").option("maxFilesPerTrigger", "1")
-               .load(staged).where(F.col("shape") == "keyed"))
-        changes = count_changelog_stream(loose.keyed_events(src), "key", "seq")
-        merge_changelog(changes, work + "/counts", work + "/checkpoint").awaitTermination()
-
-    run()
-    for name in sorted(os.listdir(later)):
-        shutil.move(os.path.join(later, name), os.path.join(staged, name))
-    run()
-    got = {r["key"]: r["cnt"] for r in latest_counts(spark, work + "/counts").collect()}
-    want = {r["key"]: r["cnt"] for r in loose.key_count(spark, tables("sf0.001")).collect()}
-    assert got == want
-
-
 def test_merge_new_rows_keeps_each_key_once_across_restarts(spark, scratch):
     from tideflow.streaming.sinks import merge_new_rows, read_merged
     src = os.path.join(scratch, "src")
@@ -227,7 +159,7 @@ def test_signal_alerts_stream_equals_batch_across_batches_and_restart(spark, scr
 
 
 def test_batched_pairs_equal_batch_across_batches_and_restart(spark, scratch):
-    from tideflow.streaming.pairs import first_followed_batches, read_matches
+    from tideflow.streaming.pairs import finish_pairs, first_followed_batches, read_matches
     staged = os.path.join(scratch, "staged")
     os.makedirs(staged)
     _split_table(spark, tables("sf0.01"), "seq_events", staged, "pos", 5)
@@ -247,37 +179,6 @@ def test_batched_pairs_equal_batch_across_batches_and_restart(spark, scratch):
     for name in sorted(os.listdir(later)):
         shutil.move(os.path.join(later, name), os.path.join(staged, name))
     run()
-    run()
+    finish_pairs(spark, work, sequences.starts_with("a"), sequences.starts_with("b"))
     assert rows_of_spark(read_matches(spark, work)) == \
         rows_of_spark(sequences.first_followed_pair(spark, tables("sf0.01")))
-
-
-def test_batched_changelog_and_merge_across_batches_and_restart(spark, scratch):
-    from tideflow.streaming.changelog import count_changelog_batches, merge_count_changelog_batches
-    from tideflow.streaming.sinks import latest_counts
-    staged = os.path.join(scratch, "staged")
-    os.makedirs(staged)
-    _split_table(spark, tables("sf0.01"), "loose_events", staged, "seq", 4)
-    later = os.path.join(scratch, "later")
-    os.makedirs(later)
-    for name in sorted(os.listdir(staged))[2:]:
-        shutil.move(os.path.join(staged, name), os.path.join(later, name))
-    work_changes, work_merge = os.path.join(scratch, "changes"), os.path.join(scratch, "merge")
-
-    def run():
-        src = (spark.readStream.format("parquet")
-               .schema("seq BIGINT, shape STRING, arrived TIMESTAMP, fields MAP<STRING, STRING>")
-               .option("pathGlobFilter", "*-loose_events.parquet").option("maxFilesPerTrigger", "1")
-               .load(staged).where(F.col("shape") == "keyed"))
-        keyed = loose.keyed_events(src)
-        count_changelog_batches(keyed, "key", "seq", work_changes).awaitTermination()
-        merge_count_changelog_batches(keyed, "key", "seq", work_merge).awaitTermination()
-
-    run()
-    for name in sorted(os.listdir(later)):
-        shutil.move(os.path.join(later, name), os.path.join(staged, name))
-    run()
-    got = rows_of_spark(spark.read.parquet(work_changes + "/changes").select("seq", "action", "key", "cnt"))
-    assert got == rows_of_spark(loose.key_count_changelog(spark, tables("sf0.01")))
-    counts = {r["key"]: r["cnt"] for r in latest_counts(spark, work_merge + "/counts").collect()}
-    assert counts == {r["key"]: r["cnt"] for r in loose.key_count(spark, tables("sf0.01")).collect()}

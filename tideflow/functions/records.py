@@ -10,7 +10,7 @@ INTEGER_TEXT = "^-?[0-9]+\\z"
 # A non-negative integer written with ASCII decimal digits only.
 DIGITS_TEXT = "^[0-9]+\\z"
 # Epoch milliseconds beyond this magnitude do not fit a timestamp.
-MAX_EPOCH_MILLIS = 9_000_000_000_000_000
+MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 
 def _col(c) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tideflow.functions.codec import int32_from_bytes, utf8_text
 
 CELL = ["row_key", "family", "qualifier"]
-CELL_SCHEMA = "put_id BIGINT, row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT"
+CELL_SCHEMA = "row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT"
 
 
 def current_cells(puts: DataFrame, tiebreak: Column | None = None) -> DataFrame:
@@ -47,26 +47,27 @@ def cell_versions(puts: DataFrame) -> DataFrame:
 
 
 class CellTable:
-    """A cell table stored under ``path``."""
+    """A cell table stored under ``path``; writes are known by ids of ``id_type``, later ones being larger."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "BIGINT"):
+        self.schema = f"put_id {id_type}, {CELL_SCHEMA}"
         self.spark = spark
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
         try:
-            self.spark.read.schema(CELL_SCHEMA).parquet(self.path).limit(0).collect()
+            self.spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
             return True
         except AnalysisException:
             return False
 
     def create_if_absent(self) -> None:
         if not self.exists():
-            empty = self.spark.createDataFrame([], CELL_SCHEMA)
+            empty = self.spark.createDataFrame([], self.schema)
             empty.write.mode("errorifexists").partitionBy("family").parquet(self.path)
 
     def writes(self) -> DataFrame:
-        return self.spark.read.schema(CELL_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def put(self, puts: DataFrame) -> None:
         """Store writes ``put_id, row_key, family, qualifier, value, version`` not stored yet."""
@@ -74,7 +75,7 @@ class CellTable:
         fresh = puts.select("put_id", *CELL, "value", "version").dropDuplicates(["put_id"])
         stored = self.writes().select("put_id")
         fresh = fresh.join(stored, "put_id", "left_anti")
-        (fresh.repartition("family").sortWithinPartitions("family", "row_key")
+        (fresh.repartitionByRange("family", "row_key").sortWithinPartitions("family", "row_key")
               .write.mode("append").partitionBy("family").parquet(self.path))
 
     def current(self) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tideflow.functions.codec import int32_to_bytes, utf8_bytes
 from tideflow.functions.records import DIGITS_TEXT, INTEGER_TEXT, typed_integer
 from tideflow.operators.cells import CellTable, cell_versions, current_cells, lookup
-from tideflow.operators.ordering import sorted_with_index
 from tideflow.operators.timers import delayed_emit
 from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table
@@ -25,6 +24,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
+    "escape": '"',  # a quote inside quotes is written twice; a backslash is ordinary text
 }
 TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 # Amount that is held back, and for how long, in the delayed-emit job.
@@ -106,11 +106,11 @@ def ledger_cells(rows: DataFrame) -> DataFrame:
     """Two cell writes per row: ``type`` as UTF-8 and ``amount`` as a 4-byte int, versioned by ts."""
     row_key = utf8_bytes(F.col("id").cast("string"))
     version = F.unix_millis("ts")
-    order = F.struct("file", "line_no")
+    line = F.concat("file", F.lit("\n"), F.lpad(F.col("line_no").cast("string"), 19, "0"), F.lit(" "))
     typ = rows.select(row_key.alias("row_key"), F.lit("type").alias("qualifier"),
-                      utf8_bytes("type").alias("value"), version.alias("version"), order.alias("_order"))
+                      utf8_bytes("type").alias("value"), version.alias("version"), F.concat(line, F.lit("type")).alias("put_id"))
     amt = rows.select(row_key.alias("row_key"), F.lit("amount").alias("qualifier"),
-                      int32_to_bytes("amount").alias("value"), version.alias("version"), order.alias("_order"))
+                      int32_to_bytes("amount").alias("value"), version.alias("version"), F.concat(line, F.lit("amount")).alias("put_id"))
     return typ.unionByName(amt).withColumn("family", F.lit("cf_default"))
 
 
@@ -118,9 +118,9 @@ def ledger_cells_load(spark: SparkSession, folder: str, work: str | None = None)
     """Valid ledger rows loaded into a cell table as typed cells; newest version wins,
     ties going to the later line. Lines that do not parse are quarantined.
 
-    Cell writes are numbered in (file, line number) order, a distributed global
-    sort, so the write number both breaks version ties and makes the load
-    idempotent: loading the same lines again stores nothing new.
+    A cell write is known by its file, line number and qualifier, written so that
+    text order is line order. That breaks version ties and makes loads idempotent:
+    the same lines stored again add nothing, and other files never clash with them.
     """
 
     base = work or fresh_dir(spark, "ledger-cells")
@@ -128,11 +128,9 @@ def ledger_cells_load(spark: SparkSession, folder: str, work: str | None = None)
     parsed = parse_lines(lines)
     write_parsed(parsed, lines, base)
     rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{base}/rows")
-    cells = ledger_cells(rows).withColumn("_q", F.col("qualifier"))
-    numbered = sorted_with_index(cells, ["_order", "_q"], "put_id").drop("_order", "_q")
-    table = CellTable(spark, f"{base}/cells")
+    table = CellTable(spark, f"{base}/cells", id_type="STRING")
     table.create_if_absent()
-    table.put(numbered)
+    table.put(ledger_cells(rows))
     return table.current()
 
 

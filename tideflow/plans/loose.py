@@ -16,7 +16,7 @@ from tideflow.operators.changelog import apply_changelog, count_changelog
 from tideflow.operators.recognize import adjacent_pairs
 from tideflow.operators.sequence import running_max
 from tideflow.session import fresh_dir
-from tideflow.streaming.changelog import merge_count_changelog_batches
+from tideflow.streaming.changelog import merge_count_batches
 from tideflow.streaming.sinks import latest_counts
 from tideflow.sources.tables import read_table, read_table_stream
 
@@ -73,17 +73,16 @@ def key_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return count_changelog(keyed, "key", "seq")
 
 
-def changelog_merge(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The counts table kept current by merging each micro-batch of the key-count changelog.
+def changelog_merge(spark: SparkSession, folder: str, work: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table of counts per key, kept current by every micro-batch of keyed events.
 
-    Every micro-batch turns its keyed events into count changes (continuing
-    the counts kept as state) and upserts them into a new version of the
-    counts table; a replayed batch rewrites the same version. Returns the
-    newest version.
+    A batch merges its counts into a new version of the table; a replayed batch
+    rewrites the same version. Returns the newest version.
     """
     base = work or fresh_dir(spark, "changelog-merge")
-    loose = read_table_stream(spark, folder, "loose_events").where(F.col("shape") == "keyed")
-    merge_count_changelog_batches(keyed_events(loose), "key", "seq", base).awaitTermination()
+    loose = read_table_stream(spark, folder, "loose_events", max_files_per_trigger).where(F.col("shape") == "keyed")
+    merge_count_batches(keyed_events(loose), "key", "seq", base).awaitTermination()
     table = latest_counts(spark, f"{base}/counts")
     if table is None:
         return spark.createDataFrame([], "key STRING, cnt BIGINT")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.plans.sequences import starts_with
-from tideflow.plans.loose import keyed_events
+from tideflow.plans.loose import typed_rows
 from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table_stream
-from tideflow.streaming.changelog import count_changelog_batches
-from tideflow.streaming.pairs import first_followed_batches
+from tideflow.streaming.changelog import count_changelog_batches, finish_changelog
+from tideflow.streaming.pairs import finish_pairs, first_followed_batches
 from tideflow.streaming.pairs import read_matches as read_pairs
 from tideflow.functions.tokens import split_tokens
 from tideflow.operators.wordcount import window_counts
@@ -36,17 +36,19 @@ def stream_first_followed_pair(spark: SparkSession, folder: str, work: str | Non
 
     Every micro-batch runs the chunked join plan over its new events plus the
     A events still waiting (see :mod:`tideflow.streaming.pairs`), so a hot
-    stream is spread over many tasks; waiting A events and the last processed
-    position per stream are kept as versioned state, so a restart neither
-    loses nor repeats matches.
+    stream is spread over many tasks; waiting A events and events that arrived
+    ahead of earlier ones are kept as versioned state, so neither a restart nor
+    the order of arrival changes the matches.
     """
     base = work or fresh_dir(spark, "stream-pairs")
     events = read_table_stream(spark, folder, "seq_events", max_files_per_trigger)
     first_followed_batches(events, base, starts_with("a"), starts_with("b")).awaitTermination()
+    finish_pairs(spark, base, starts_with("a"), starts_with("b"))
     return read_pairs(spark, base)
 
 
-def stream_key_count_changelog(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_key_count_changelog(spark: SparkSession, folder: str, work: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The key-count changelog produced continuously from the keyed loose events.
 
     Each micro-batch runs the batch plan over its events, continuing the
@@ -54,8 +56,9 @@ def stream_key_count_changelog(spark: SparkSession, folder: str, work: str | Non
     tasks and a replayed batch writes the same changes again.
     """
     base = work or fresh_dir(spark, "stream-changelog")
-    loose = read_table_stream(spark, folder, "loose_events").where(F.col("shape") == "keyed")
-    count_changelog_batches(keyed_events(loose), "key", "seq", base).awaitTermination()
+    rows = typed_rows(read_table_stream(spark, folder, "loose_events", max_files_per_trigger))
+    count_changelog_batches(rows, "key", "seq", base, counted=F.col("shape") == "keyed").awaitTermination()
+    finish_changelog(spark, base)
     return spark.read.schema("seq BIGINT, action STRING, key STRING, cnt BIGINT").parquet(
         f"{base}/changes").select("seq", "action", "key", "cnt")
 

@@ -45,8 +45,8 @@ def record_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def greeting_text(n) -> F.Column:
-    """``Hello `` and the number, zero-padded to two characters."""
-    return F.concat(F.lit("Hello "), F.format_string("%02d", n))
+    """``Hello `` and the number, zero-padded to two characters; null for a null number."""
+    return F.when(n.isNotNull(), F.concat(F.lit("Hello "), F.format_string("%02d", n)))
 
 
 def greeting_check(spark: SparkSession, folder: str) -> DataFrame:

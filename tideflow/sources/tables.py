@@ -54,11 +54,10 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of its files in ``folder``.
 
-    The file source lists the folder, so tables stored side by side are told
-    apart with a glob on the file name.
+    A table is one file or a folder of part files. The path is a pattern, which
+    the file source accepts for either; a plain path to a single file it does not.
     """
-    reader = (spark.readStream.format("parquet").schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder.rstrip("/"))
+    return reader.load(f"{table_path(folder, name)[:-1]}[t]")

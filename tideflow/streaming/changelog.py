@@ -1,114 +1,71 @@
-"""The count changelog on a stream: one DEL/INS pair per event, however events are batched.
+"""Count changelogs on a stream, the same however events are batched.
 
-State per key is its count and the last sequence number applied, kept in the
-checkpoint. Each micro-batch's events of a key are applied in sequence order;
-events at or before the last applied sequence were already counted, so a
-replayed batch repeats no change.
+Each micro-batch runs the batch plan over the events that are due, continuing the
+counts kept as versioned state, so a hot key is still counted by many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from tideflow.operators.changelog import COUNT_STATE, apply_changelog, count_changelog, count_state
-from tideflow.session import ship_package
+from tideflow.operators.changelog import COUNT_STATE, count_changelog, count_state
+from tideflow.streaming.order import OrderedState
 from tideflow.streaming.sinks import latest_counts, latest_version
 
-OUTPUT = "seq BIGINT, action STRING, key STRING, cnt BIGINT"
-STATE = "cnt BIGINT, last_seq BIGINT"
-
-
-def _changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    is_null, value = key
-    cnt, last = state.get if state.exists else (0, None)
-    seqs = pd.concat(list(chunks), ignore_index=True)["seq"].sort_values()
-    if last is not None:
-        seqs = seqs[seqs > last]
-    out = []
-    name = None if is_null else value
-    for seq in seqs:
-        seq = int(seq)
-        if is_null:
-            if last is None and not out:
-                out.append((seq, "INS", None, 0))
-        else:
-            if cnt > 0:
-                out.append((seq, "DEL", name, cnt))
-            cnt += 1
-            out.append((seq, "INS", name, cnt))
-        last = seq
-    state.update((cnt, last))
-    yield pd.DataFrame(out, columns=["seq", "action", "key", "cnt"])
-
-
-def count_changelog_stream(events: DataFrame, key: str, seq: str) -> DataFrame:
-    """Changes ``seq, action, key, cnt`` of a running count per ``key`` over a stream."""
-    ship_package(events.sparkSession)
-    keyed = events.select(F.col(seq).alias("seq"), F.col(key).isNull().alias("_null"),
-                          F.coalesce(F.col(key), F.lit("")).alias("_key"))
-    return keyed.groupBy("_null", "_key").applyInPandasWithState(
-        _changes, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def count_changelog_batches(events: DataFrame, key: str, seq: str, work: str,
-                            available_now: bool = True):
-    """The count changelog per micro-batch with the batch plan, counts kept as versioned state.
-
-    Each batch continues the counts of the newest state version before it,
-    skips events already counted (at or before a key's last sequence number)
-    and writes its changes and the new counts under its own batch id, so a
-    replayed batch writes the same output again. The ranking inside a batch
-    is chunked, so a key holding many of a batch's events is still counted by
-    many tasks. Events of one key must arrive in sequence order across batches.
+EVENT = "key STRING, seq BIGINT, name STRING, counted BOOLEAN"
+
+
+def count_changelog_batches(events: DataFrame, key: str, seq: str, work: str, counted: Column | None = None,
+                            start: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Write the changes of a running count per ``key`` in ``seq`` order.
+
+    ``seq`` counts up from ``start`` over all ``events``; only those where ``counted``
+    holds are counted. When a bounded input has been read, :func:`finish_changelog`
+    takes the events that still wait behind a gap.
     """
     base = work.rstrip("/")
+    wanted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        prior = latest_version(batch.sparkSession, f"{base}/state", COUNT_STATE, before=batch_id)
-        fresh = _not_counted(batch, key, seq, prior)
-        count_changelog(fresh, key, seq, prior=prior).write.mode("overwrite").parquet(
-            f"{base}/changes/batch={batch_id}")
-        count_state(fresh, key, seq, prior).write.mode("overwrite").parquet(f"{base}/state/v={batch_id}")
+        rows = batch.select(F.lit("").alias("key"), F.col(seq).alias("seq"), F.col(key).alias("name"),
+                            wanted.alias("counted"))
+        _count(batch.sparkSession, base, rows, 2 * batch_id, start)
 
     writer = events.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _not_counted(batch: DataFrame, key: str, seq: str, prior: DataFrame | None) -> DataFrame:
-    """The batch's events after each key's last counted sequence number."""
-    if prior is None:
-        return batch
-    marks = prior.select("_null_key", "_key", "last_seq")
-    keyed = batch.withColumn("_null_key", F.col(key).isNull()).withColumn(
-        "_key", F.coalesce(F.col(key), F.lit("")))
-    return keyed.join(marks, ["_null_key", "_key"], "left").where(
-        F.col("last_seq").isNull() | (F.col(seq) > F.col("last_seq"))).select(*batch.columns)
+def finish_changelog(spark: SparkSession, work: str, start: int = 1) -> None:
+    """Count the events held behind gaps in the sequence, at the end of a bounded input."""
+    base = work.rstrip("/")
+    version = OrderedState(spark, f"{base}/order", EVENT, "seq", start).closing_version()
+    if version is not None:
+        _count(spark, base, None, version, start)
+
+
+def _count(spark: SparkSession, base: str, rows: DataFrame | None, version: int, start: int) -> None:
+    due = OrderedState(spark, f"{base}/order", EVENT, "seq", start).release(rows, version).where("counted")
+    prior = latest_version(spark, f"{base}/state", COUNT_STATE, before=version)
+    count_changelog(due, "name", "seq", prior=prior).write.mode("overwrite").parquet(f"{base}/changes/batch={version}")
+    count_state(due, "name", "seq", prior).write.mode("overwrite").parquet(f"{base}/state/v={version}")
 
 
-def merge_count_changelog_batches(events: DataFrame, key: str, seq: str, work: str,
-                                  available_now: bool = True):
-    """Per micro-batch: the count changes of its events, merged by upsert into a counts table.
+def merge_count_batches(events: DataFrame, key: str, seq: str, work: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a table of counts per key current: each micro-batch adds its own counts to the version before it.
 
-    Batch ``b`` continues the counts of state version ``< b``, turns its events
-    into changes, applies them to the newest counts table version ``< b`` and
-    writes version ``b`` of both; a replayed batch rewrites the same versions.
+    Counts add up in any order, so events need none. A replayed batch rewrites its version.
     """
     base = work.rstrip("/")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = latest_version(spark, f"{base}/state", COUNT_STATE, before=batch_id)
-        current = latest_counts(spark, f"{base}/counts", before=batch_id)
-        fresh = _not_counted(batch, key, seq, prior)
-        changes = count_changelog(fresh, key, seq, prior=prior)
-        apply_changelog(changes, current).write.mode("overwrite").parquet(f"{base}/counts/v={batch_id}")
-        count_state(fresh, key, seq, prior).write.mode("overwrite").parquet(f"{base}/state/v={batch_id}")
+        counts = batch.groupBy(F.col(key).alias("key")).agg(F.count(key).alias("cnt"), F.max(seq).alias("seq"))
+        current = latest_counts(batch.sparkSession, f"{base}/counts", before=batch_id)
+        if current is not None:
+            counts = counts.unionByName(current).groupBy("key").agg(F.sum("cnt").alias("cnt"), F.max("seq").alias("seq"))
+        counts.write.mode("overwrite").parquet(f"{base}/counts/v={batch_id}")
 
     writer = events.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer

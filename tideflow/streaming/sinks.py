@@ -1,7 +1,7 @@
-"""Idempotent ``foreachBatch`` sinks: keep new rows once, and merge changelogs into versions.
+"""Idempotent ``foreachBatch`` sinks: keep new rows once, and read versioned tables.
 
-A micro-batch can run again after a failure with the same batch id. Both sinks
-write only the output of their own batch id, replacing an earlier attempt, so a
+A micro-batch can run again after a failure with the same batch id. The sink
+writes only the output of their own batch id, replacing an earlier attempt, so a
 replayed batch leaves the target as it was.
 """
 
@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tideflow.operators.changelog import apply_changelog
-
 
 def _start(stream: DataFrame, fn: Callable, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
@@ -57,7 +55,8 @@ def read_merged(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.select(*[f.name for f in spark.createDataFrame([], schema).schema.fields])
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """The complete versions ``v=<n>`` of a versioned table, oldest first."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -74,27 +73,12 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 def latest_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version ``v=<n>`` (with ``n < before``) of a versioned table, or None."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
+    done = [v for v in versions(spark, path) if before is None or v < before]
+    if not done:
         return None
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={done[-1]}")
 
 
 def latest_counts(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version of a counts table (``key, cnt, seq``), or None."""
     return latest_version(spark, path, "key STRING, cnt BIGINT, seq BIGINT", before)
-
-
-def merge_changelog(changes: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert each batch of ``seq, action, key, cnt`` changes into a counts table.
-
-    Batch ``b`` reads the newest version before ``b``, applies its changes and
-    writes version ``v=b``; readers take the newest complete version.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = latest_counts(batch.sparkSession, path, before=batch_id)
-        merged = apply_changelog(batch, current)
-        merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id}")
-
-    return _start(changes, merge, checkpoint, available_now)

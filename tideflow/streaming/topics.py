@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,18 +22,31 @@ log = logging.getLogger("tideflow.routes")
 
 def forward(records: DataFrame, target: TopicTarget, checkpoint: str, keep_source: bool = True,
             available_now: bool = True) -> StreamingQuery:
-    """Publish each record unchanged (key, value, headers) to ``target``, logging counts per batch.
+    """Publish each record unchanged (key, value, headers) to ``target`` once, logging counts per batch.
+
+    The coordinates of sent records are kept beside ``checkpoint``, so a copy that is
+    delivered in a later batch is not sent again.
 
     With ``keep_source`` a folder topic also keeps ``src_partition`` and
     ``src_offset`` beside each forwarded record.
     """
 
+    sent = f"{checkpoint.rstrip('/')}-sent"
+
     def send(batch: DataFrame, batch_id: int) -> None:
         seen = Observation(f"forwarded_{batch_id}")
         cols = [F.col("key"), F.col("value"), F.col("headers")]
         if keep_source and target.path is not None:
             cols += [F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")]
-        out = batch.dropDuplicates(RECORD_KEYS).select(*cols).observe(seen, F.count(F.lit(1)).alias("records"))
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(RECORD_KEYS)
+        try:
+            earlier = spark.read.parquet(sent).where(F.col("batch") < batch_id).select(*RECORD_KEYS)
+            fresh = fresh.join(earlier, RECORD_KEYS, "left_anti")
+        except AnalysisException:  # nothing sent yet
+            pass
+        fresh.select(*RECORD_KEYS).write.mode("overwrite").parquet(f"{sent}/batch={batch_id}")
+        out = fresh.select(*cols).observe(seen, F.count(F.lit(1)).alias("records"))
         publish(out, target, batch_id)
         log.info("batch %s forwarded %s records to %s", batch_id, seen.get.get("records"), target.topic)
 
