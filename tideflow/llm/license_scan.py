@@ -103,9 +103,12 @@ class Scanner:
             steps = _densest(steps, len(known))
             if sum(s.size for s in steps) < self.complete * len(known):
                 continue
-            first, last = steps[0].b, steps[-1].b + steps[-1].size
-            changes = [f"{' '.join(known[a:b]) or '-'} > {' '.join(here[c:d]) or '-'}" for kind, a, b, c, d in
-                       SequenceMatcher(None, known, here[first:last], autojunk=False).get_opcodes() if kind != "equal"]
+            # Words before the first and after the last match belong to it where the notice has some there.
+            first = max(0, steps[0].b - steps[0].a)
+            last = min(len(here), steps[-1].b + len(known) - steps[-1].a)
+            part = here[first:last]
+            changes = [f"{' '.join(known[a:b]) or '-'} > {' '.join(part[c:d]) or '-'}" for kind, a, b, c, d in
+                       SequenceMatcher(None, known, part, autojunk=False).get_opcodes() if kind != "equal"]
             hits.append({"license": name, "start": words[first].start(), "end": words[last - 1].end(), "saved": saved,
                          "differences": changes, "words": len(known)})
         return hits

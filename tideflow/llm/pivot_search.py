@@ -2,8 +2,8 @@
 
 Vectors are turned into whole numbers, ``floor(scale * x)``, so scores are exact.
 One extra coordinate, ``sqrt(M - |x|^2)`` with ``M`` the largest squared norm, gives
-every vector the same length; the largest inner product is then the smallest
-Euclidean distance and triangle inequalities apply.
+every vector the same length; queries have 0 there. The largest inner product is then
+the smallest Euclidean distance and triangle inequalities apply.
 
 1. Each vector is keyed by its nearest pivot and the distance to it. Range
    partitioning by that key yields blocks: annuli around a pivot, at most
@@ -68,6 +68,10 @@ def _lift(vecs: np.ndarray, norm2: float) -> np.ndarray:
     return np.hstack([vecs, rest[:, None]])
 
 
+def _asked(vecs: np.ndarray) -> np.ndarray:
+    return np.hstack([vecs, np.zeros((len(vecs), 1))])
+
+
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     square = (points ** 2).sum(1)[:, None] + (pivots ** 2).sum(1) - 2 * points @ pivots.T
     return np.sqrt(np.maximum(square, 0))
@@ -176,7 +180,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
         for b in batches:
             out = []
             for grp, queries in zip(b["grp"].to_pylist(), b["queries"].to_pylist()):
-                far = _distances(_lift(opened(q["vec"] for q in queries), norm2), centres)
+                far = _distances(_asked(opened(q["vec"] for q in queries)), centres)
                 radius = np.array([q["radius"] for q in queries])[:, None]
                 pad = SLACK * (1 + far)
                 least, most = (far - radius - pad).min(0), (far + radius + pad).max(0)
@@ -213,7 +217,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                     grp = row["grp"]
                     points = opened(q["vec"] for q in row["queries"])
                     state = {"ids": np.array([q["id"] for q in row["queries"]]), "vecs": points,
-                             "far": _distances(_lift(points, norm2), centres),
+                             "far": _distances(_asked(points), centres),
                              "norm2": (points ** 2).sum(1),
                              "radius": np.array([q["radius"] for q in row["queries"]]),
                              "best": [[] for _ in row["queries"]]}
