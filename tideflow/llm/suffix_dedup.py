@@ -23,6 +23,8 @@ ids and rows without an id are each cleaned. A null text counts as empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +36,7 @@ from .hashing import Spans
 GRAM = 24  # bytes of the grams that name a string
 LONGEST_RUN = 1024
 TEXT_BUFFER = 1 << 17  # bytes hashed at a time; the arrays then stay in the processor's cache
-BUFFER = 1 << 19  # symbols after which a transform takes no further name
+BUFFER = 1 << 17  # symbols after which a transform takes no further name
 
 
 def string_names(grams: np.ndarray, width: int) -> np.ndarray:
@@ -269,14 +271,17 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 200,
     marks = (shared.join(partly, ["name", "content"], "left")
              .select("own", "start", F.when(F.col("alike") | F.col("whole"), everything).otherwise(F.col("hits")).alias("hits"))
              .where("hits IS NOT NULL")
-             .groupBy("own").agg(F.collect_list(F.struct("start", "hits")).alias("marks")))
+             .select("own", F.explode("hits").alias("h"), "start")
+             .select("own", F.struct((F.col("start") + F.col("h.from")).alias("from"),
+                                     (F.col("start") + F.col("h.to") + (length - 1)).alias("to")).alias("mark"))
+             .groupBy("own").agg(F.sort_array(F.collect_list("mark")).alias("marks")))
 
     def removed(batches):
         for b in batches:
             kept, gone = [], []
-            for raw, marks in zip(utf8(b["raw"]), b["marks"].to_pylist()):
-                left, out = _remove(raw, sorted((m["start"] + h["from"], m["start"] + h["to"] - 1 + length)
-                                                for m in marks or () for h in m["hits"]))
+            for raw, marks in zip(utf8(b["raw"]), b["marks"]):
+                ranges = marks.values.flatten() if marks.is_valid else ((), ())
+                left, out = _remove(raw, zip(*(np.asarray(r).tolist() for r in ranges)))
                 kept.append(left)
                 gone.append(out)
             at = b.schema.names.index("raw")
@@ -292,7 +297,7 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 200,
     return done.select(*(F.col("row")[c].alias(c) for c in rest), "kept", "removed")
 
 
-def _remove(raw: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, list[dict]]:
+def _remove(raw: bytes, ranges: Iterable[tuple[int, int]]) -> tuple[bytes, list[dict]]:
     """``raw`` without the sorted ``ranges``, and those ranges joined where they touch."""
     joined: list[list[int]] = []
     for a, b in ranges:
