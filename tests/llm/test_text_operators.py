@@ -4,11 +4,13 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tideflow.llm import chunked_bpe, html_text, license_scan, ngram_join, packing, suffix_dedup, token_store, toxicity
+from tideflow.llm import (chunked_bpe, html_text, license_scan, ngram_join, packing, range_coder, suffix_dedup,
+                          token_store, toxicity)
 
 TEXTS = "doc_id BIGINT, text STRING, source STRING, kept STRING, score INT"  # the last two clash with result names
 
@@ -104,8 +106,7 @@ def test_token_files_give_back_all_ids(spark, scratch):
 
 
 def test_a_damaged_block_is_noticed():
-    from tideflow.llm import range_coder
-    (block,) = range_coder.encode(__import__("numpy").arange(500) % 40, 50)
+    (block,) = range_coder.encode(np.arange(500) % 40, 50)
     data = bytearray(block["data"])
     data[9] ^= 1
     with pytest.raises(ValueError):

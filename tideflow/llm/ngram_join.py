@@ -188,18 +188,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # hub. Were these disjoint, both sets would be close enough to link to the hub. Otherwise
     # they share all but H of the larger one, hence one of the first H + 1 in any common
     # order; with the rarest first, few other rows have them too.
-    marked = (compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "most", F.explode("marks").alias("mark")))
+    marked = (compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "most",
+                              F.size("marks").alias("differ"), F.explode("marks").alias("mark")))
     often = marked.groupBy("hub", "mark").agg(F.count("*").alias("often")).where("often > 1")
     rarest = Window.partitionBy("hub", "node").orderBy("often", "mark")
     marked = (marked.join(often, ["hub", "mark"], "left").withColumn("often", F.coalesce("often", F.lit(1)))
               .withColumn("place", F.row_number().over(rarest)).where("place <= most + 1 AND often > 1")
-              .select("hub", "node", "mark")
+              .select("hub", "node", "mark", "most", "differ")
               .join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"))
     apart = (marked.groupBy("hub", "mark").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
              .where("lo < hi").select("hub", "mark"))
     marked = stored(marked.join(apart, ["hub", "mark"]), "ngram-apart")
     second = (marked.alias("x").join(marked.alias("y"), F.expr(
-        "x.hub = y.hub AND x.mark = y.mark AND x.node < y.node AND x.part <> y.part"))
+        "x.hub = y.hub AND x.mark = y.mark AND x.node < y.node AND x.part <> y.part "
+        "AND abs(x.differ - y.differ) <= least(x.most, y.most)"))  # as many n-grams at least part them
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
     second = stored(second, "ngram-second")
     same_id = (rows.where("n_shingles > 0").select("doc_id", "same").distinct().join(classes, "same")
