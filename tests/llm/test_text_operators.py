@@ -173,3 +173,12 @@ def test_toxicity_is_learned_from_usable_labels_only(spark):
 def test_digest_of_nothing_is_the_empty_one(spark):
     (row,) = suffix_dedup.without_repeats(_texts(spark, [(1, None)])).select(F.sha2("kept", 256).alias("h")).collect()
     assert row["h"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_parities_never_differ_in_more_bits_than_the_sets_are_apart():
+    rng = np.random.default_rng(5)
+    for size, changed in ((0, 3), (40, 5), (500, 90), (5000, 3000)):
+        a = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
+        b = np.concatenate([a[changed // 2:], rng.integers(0, 2 ** 63, changed, dtype=np.uint64)])
+        bits = np.bitwise_count((ngram_join.parities(a) ^ ngram_join.parities(b)).view(np.uint64)).sum()
+        assert 0 < bits <= len(np.setxor1d(a, b))

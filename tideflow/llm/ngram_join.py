@@ -45,6 +45,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SEEDS = np.arange(64, dtype=np.uint64) * _STEP
 GROWTH = 1.5  # of the size classes
+PARITY_WORDS = 16  # of 64 bits, in the parities of a set
+_PARTED = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(PARITY_WORDS))
 
 
 def ngram_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -138,6 +140,15 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         level += 1
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """For each of the hash buckets, one bit: whether it holds an odd number of n-grams.
+
+    The parities of two sets differ in at most as many bits as the sets have n-grams apart.
+    """
+    bits = np.bincount((mix(grams) >> np.uint64(32)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets reach the threshold; sizes are compared first."""
     small, large = sorted((len(a), len(b)))
@@ -188,20 +199,21 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # hub. Were these disjoint, both sets would be close enough to link to the hub. Otherwise
     # they share all but H of the larger one, hence one of the first H + 1 in any common
     # order; with the rarest first, few other rows have them too.
-    marked = (compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "most",
+    marked = (compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "most", "parity",
                               F.size("marks").alias("differ"), F.explode("marks").alias("mark")))
     often = marked.groupBy("hub", "mark").agg(F.count("*").alias("often")).where("often > 1")
     rarest = Window.partitionBy("hub", "node").orderBy("often", "mark")
     marked = (marked.join(often, ["hub", "mark"], "left").withColumn("often", F.coalesce("often", F.lit(1)))
               .withColumn("place", F.row_number().over(rarest)).where("place <= most + 1 AND often > 1")
-              .select("hub", "node", "mark", "most", "differ")
+              .select("hub", "node", "mark", "most", "differ", "parity")
               .join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"))
     apart = (marked.groupBy("hub", "mark").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
              .where("lo < hi").select("hub", "mark"))
     marked = stored(marked.join(apart, ["hub", "mark"]), "ngram-apart")
     second = (marked.alias("x").join(marked.alias("y"), F.expr(
         "x.hub = y.hub AND x.mark = y.mark AND x.node < y.node AND x.part <> y.part "
-        "AND abs(x.differ - y.differ) <= least(x.most, y.most)"))  # as many n-grams at least part them
+        # Two lower bounds of the number of n-grams that part them.
+        f"AND abs(x.differ - y.differ) <= least(x.most, y.most) AND {_PARTED} <= least(x.most, y.most)"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
     second = stored(second, "ngram-second")
     same_id = (rows.where("n_shingles > 0").select("doc_id", "same").distinct().join(classes, "same")
@@ -218,8 +230,8 @@ def _digest(grams: np.ndarray) -> bytes:
 
 
 def _compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``pairs(a, b)`` with ``linked``, ``marks``, the n-grams in one of both sets, and ``most``, how many may be in
-    only one of ``b`` and a set that it links to."""
+    """``pairs(a, b)`` with ``linked``, ``marks``, the n-grams in one of both sets, their ``parity``, and ``most``,
+    how many may be in only one of ``b`` and a set that it links to."""
     def sets(batches):
         for b in batches:
             yield pa.RecordBatch.from_arrays(
@@ -229,15 +241,17 @@ def _compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     def check(batches):
         for b in batches:
             x, y = ([np.frombuffer(v, np.uint64) for v in b[c].to_pylist()] for c in ("x", "y"))
-            found = [np.setxor1d(p, q, assume_unique=True).view(np.int64) for p, q in zip(x, y)]
+            found = [np.setxor1d(p, q, assume_unique=True) for p, q in zip(x, y)]
             yield pa.RecordBatch.from_arrays(
                 [b["a"], b["b"], pa.array([linked(p, q, percent) for p, q in zip(x, y)], pa.bool_()),
                  pa.array([most_apart(len(q), len(q) * 100 // percent, percent) for q in y], pa.int64()),
-                 pa.array(found, pa.list_(pa.int64()))], names=["a", "b", "linked", "most", "marks"])
+                 pa.array([m.view(np.int64) for m in found], pa.list_(pa.int64())),
+                 pa.array([parities(m) for m in found], pa.list_(pa.int64()))],
+                names=["a", "b", "linked", "most", "marks", "parity"])
 
     needed = pairs.select(F.col("a").alias("doc_id")).distinct().unionAll(pairs.select("b").distinct()).distinct()
     grams = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(sets, "doc_id BIGINT, grams BINARY"),
                    "ngram-sets")
     return (pairs.join(grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
             .join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
-            .select("a", "b", "x", "y").mapInArrow(check, "a BIGINT, b BIGINT, linked BOOLEAN, most BIGINT, marks ARRAY<BIGINT>"))
+            .select("a", "b", "x", "y").mapInArrow(check, "a BIGINT, b BIGINT, linked BOOLEAN, most BIGINT, marks ARRAY<BIGINT>, parity ARRAY<BIGINT>"))
