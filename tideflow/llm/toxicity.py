@@ -37,7 +37,7 @@ def entries(text: str | None, lengths=BEGINNINGS) -> set[str]:
     return words.union(*({w[:n] + "*" for w in words if len(w) >= n} for n in lengths))
 
 
-def find_voters(texts: list[set[str]], toxic: np.ndarray, most: int = 256, odds: float = 25.0,
+def find_voters(texts: list[tuple[str, ...]], toxic: np.ndarray, most: int = 256, odds: float = 25.0,
                 common: float = 0.04) -> list[str]:
     """Entries at least ``odds`` times as frequent in toxic texts as in clean ones.
 
@@ -45,21 +45,23 @@ def find_voters(texts: list[set[str]], toxic: np.ndarray, most: int = 256, odds:
     on, so a text that was copied often cannot make its own chance words into voters. Words
     that stand in a share ``common`` of all toxic texts are voters in any case.
     """
-    where, in_clean = defaultdict(set), Counter()
+    in_toxic, in_clean = Counter(), Counter()
+    for found, y in zip(texts, toxic):
+        (in_toxic if y else in_clean).update(found)
+    n_toxic, n_clean = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
+    support = max(2, n_toxic // 300)
+    telling = {e for e, n in in_toxic.items()
+               if n >= support and n / n_toxic >= odds * (in_clean[e] + 0.1) / n_clean}
+    where = defaultdict(set)  # of the entries that can become voters only; the others would fill the memory
     for i, (found, y) in enumerate(zip(texts, toxic)):
         if y:
-            for e in found:
+            for e in telling.intersection(found):
                 where[e].add(i)
-        else:
-            in_clean.update(found)
-    n_toxic, n_clean = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
-    support = max(2, n_toxic // 300)
 
     def rank(entry, left):  # of equals, the whole word and then the longer beginning
         return 2 * in_clean[entry] - left, entry.endswith("*"), -len(entry), entry
 
-    queue = [rank(e, len(at)) for e, at in where.items()
-             if len(at) >= support and len(at) / n_toxic >= odds * (in_clean[e] + 0.1) / n_clean]
+    queue = [rank(e, len(at)) for e, at in where.items()]
     heapq.heapify(queue)
     heard, voters = set(), []
     while queue and len(voters) < most:
@@ -73,8 +75,8 @@ def find_voters(texts: list[set[str]], toxic: np.ndarray, most: int = 256, odds:
             continue
         voters.append(entry)
         heard |= where[entry]
-    often = sorted(e for e, at in where.items()
-                   if not e.endswith("*") and not in_clean[e] and len(at) >= max(4, common * n_toxic))
+    often = sorted(e for e, n in in_toxic.items()
+                   if not e.endswith("*") and not in_clean[e] and n >= max(4, common * n_toxic))
     return list(dict.fromkeys([*voters, *often]))[:most]
 
 
@@ -128,7 +130,8 @@ def fit_classifier(votes: np.ndarray, target: np.ndarray, ridge: float = 1e-4, r
 
 def train(texts: list[str], toxic: list[int], share: float) -> dict[str, float]:
     """Weights of the voters' entries and, under ``""``, the constant."""
-    found, labels = [entries(t) for t in texts], np.array(toxic, float)
+    one = {}  # texts share the string of each entry
+    found, labels = [tuple(one.setdefault(e, e) for e in entries(t)) for t in texts], np.array(toxic, float)
     voters = find_voters(found, labels)
     if not voters:
         return {"": float(np.log(share / (1 - share)))}
