@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -139,6 +140,16 @@ def test_license_notices_with_their_differences(spark):
     assert got[1]["license"] == "Apache-2.0" and got[1]["differences"] == ["2.0 > 1.1"]
 
 
+def test_wrapped_and_repeated_license_notices():
+    scanner = license_scan.Scanner(license_scan.NOTICES)
+    for name, notice in license_scan.NOTICES:
+        text = "Copyright the authors\n\n# " + "\n# ".join(textwrap.wrap(notice, 30)) + "\n\nand then the code"
+        assert [(f["license"], f["differences"]) for f in scanner.scan(text)] == [(name, [])], notice
+    for between in (" ", "\n", " and a few other words "):
+        text = between.join(notice for _, notice in license_scan.NOTICES for _ in range(3))
+        assert [f["license"] for f in scanner.scan(text)] == [name for name, _ in license_scan.NOTICES for _ in range(3)]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header>
 <div class="cookie-notice"><p>We use cookies to make this site work for you.</p></div><div id=content>%s</div>
 <aside>Also read this</aside><section class=comments><p>Great article, I have read it twice already!</p></section>

@@ -1,16 +1,19 @@
 """License notices in texts, found by conditional compression.
 
-Lines with a word that license notices use are candidates; around such words a window of
-the text is compressed alone and again with each known notice as a raw zstandard
-dictionary. The more a notice shortens the window, the closer its wording. The best few
-are then compared word by word: a notice is reported where nearly all its words stand in
-order, with every difference of wording.
+Around each word that license notices use, a window of the text is compressed alone and
+again with each known notice as a raw zstandard dictionary. Notices that shorten the window
+and have nearly all their words there are then compared word by word: a notice is reported
+wherever nearly all its words stand in order, with every difference of wording. Line breaks
+and comment signs between the words do not count, so wrapped notices are found too.
 """
 
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
+from array import array
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from difflib import Match, SequenceMatcher
 
 import pyarrow as pa
 import zstandard
@@ -43,7 +46,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 ]
-HINT = r"(?i)licen[sc]e|redistribut|hereby granted|public domain|copyleft"
+HINT = r"(?i)licen[sc]e|redistribut|hereby\W+granted|public\W+domain|copyleft"
 _HINT = re.compile(HINT[4:], re.I)
 _WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 REACH = 60  # words around a hint
@@ -53,66 +56,101 @@ FOUND = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("e
 
 
 class Scanner:
-    """Compares windows of text with known notices; ``best`` of them get a word-by-word look."""
+    """Compares windows of text with known notices; ``complete`` is the share of its words that a notice needs."""
 
-    def __init__(self, notices: list[tuple[str, str]], best: int = 4, complete: float = 0.85):
-        self.best, self.complete = best, complete
+    def __init__(self, notices: list[tuple[str, str]], complete: float = 0.85):
+        self.complete = complete
         self.alone = zstandard.ZstdCompressor(level=3)
         self.notices = []
         for name, text in notices:
             known = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.notices.append((name, [w.lower() for w in _WORD.findall(text)],
-                                 zstandard.ZstdCompressor(level=3, dict_data=known)))
+            words = [w.lower() for w in _WORD.findall(text)]
+            self.notices.append((name, words, Counter(words), zstandard.ZstdCompressor(level=3, dict_data=known)))
 
     def scan(self, text: str) -> list[dict]:
         """Notices in ``text`` by position; of overlapping ones the longest with fewest differences."""
-        found, done = [], -1
-        for line in re.finditer(r"[^\n]+", text) if _HINT.search(text) else ():
-            words = None
-            for hint in _HINT.finditer(line[0]):
-                if hint.start() + line.start() < done:
-                    continue
-                words = words or list(_WORD.finditer(line[0]))
-                at = next((i for i, w in enumerate(words) if w.end() > hint.start()), len(words))
-                part = words[max(0, at - REACH):at + REACH]
-                if not part:
-                    continue
-                hits = self._window(line[0], part)
-                for hit in hits:
-                    hit["start"] += line.start()
-                    hit["end"] += line.start()
-                found += hits
-                done = max([done, *(h["end"] for h in hits)])
-        found.sort(key=lambda f: (f["words"] - 2 * len(f["differences"]), f["saved"]), reverse=True)
+        found, done = [], 0
+        starts, ends = array("q"), array("q")
+        for hint in _HINT.finditer(text):
+            if hint.start() < done:
+                continue
+            if not starts:
+                for w in _WORD.finditer(text):
+                    starts.append(w.start())
+                    ends.append(w.end())
+            at = bisect_right(ends, hint.start())
+            first = max(at - REACH, bisect_left(starts, done))
+            hits = self._window(text, list(zip(starts[first:at + REACH], ends[first:at + REACH])))
+            found += hits
+            # Only the notice around this hint is done: others may go on outside the window.
+            here = [h for h in hits if h["start"] < hint.end() and hint.start() < h["end"]]
+            if here:
+                done = max(here, key=_rank)["end"]
+        found.sort(key=_rank, reverse=True)
         kept: list[dict] = []
         for f in found:
             if all(f["end"] <= k["start"] or f["start"] >= k["end"] for k in kept):
                 kept.append(f)
         return sorted(kept, key=lambda f: f["start"])
 
-    def _window(self, line: str, words: list[re.Match]) -> list[dict]:
-        block = line[words[0].start():words[-1].end()].lower().encode()
+    def _window(self, text: str, words: list[tuple[int, int]]) -> list[dict]:
+        if not words:
+            return []
+        block = text[words[0][0]:words[-1][1]].lower().encode()
         plain = len(self.alone.compress(block))
-        ranked = sorted(((plain - len(c.compress(block)), -i) for i, (_, _, c) in enumerate(self.notices)), reverse=True)
-        here, hits = [w[0].lower() for w in words], []
-        for saved, i in ranked[:self.best]:
+        here, hits = [text[a:b].lower() for a, b in words], []
+        for name, known, counts, compressor in self.notices:
+            if not self._may_hold(counts, here):
+                continue
+            saved = plain - len(compressor.compress(block))
             if saved <= 0:
-                break
-            name, known, _ = self.notices[-i]
-            steps = SequenceMatcher(None, known, here, autojunk=False).get_matching_blocks()[:-1]
-            steps = _densest(steps, len(known))
-            if sum(s.size for s in steps) < self.complete * len(known):
                 continue
-            # Words before the first and after the last match belong to it where the notice has some there.
-            first = max(0, steps[0].b - steps[0].a)
-            last = min(len(here), steps[-1].b + len(known) - steps[-1].a)
-            part = here[first:last]
-            changes = [f"{' '.join(known[a:b]) or '-'} > {' '.join(part[c:d]) or '-'}" for kind, a, b, c, d in
-                       SequenceMatcher(None, known, part, autojunk=False).get_opcodes() if kind != "equal"]
-            hits.append({"license": name, "start": words[first].start(), "end": words[last - 1].end(), "saved": saved,
-                         "differences": changes, "words": len(known)})
+            for first, last in self._places(known, counts, here):
+                part = here[first:last]
+                changes = [f"{' '.join(known[a:b]) or '-'} > {' '.join(part[c:d]) or '-'}" for kind, a, b, c, d in
+                           SequenceMatcher(None, known, part, autojunk=False).get_opcodes() if kind != "equal"]
+                hits.append({"license": name, "start": words[first][0], "end": words[last - 1][1], "saved": saved,
+                             "differences": changes, "words": len(known)})
         return hits
 
+    def _may_hold(self, counts: Counter, here: list[str]) -> bool:
+        """Whether enough words of a notice are in ``here``, in any order."""
+        there = Counter(w for w in here if w in counts)
+        return sum(min(n, there[w]) for w, n in counts.items()) >= self.complete * counts.total()
+
+    def _places(self, known: list[str], counts: Counter, here: list[str]) -> list[tuple[int, int]]:
+        """First word and end of each place in ``here`` where the notice stands."""
+        places, parts = [], [(0, len(here))]
+        while parts:
+            low, high = parts.pop()
+            if not self._may_hold(counts, here[low:high]):
+                continue
+            steps = _aligned(known, here, low, high)
+            if sum(s.size for s in steps) < self.complete * len(known):
+                # Some words may have been matched with another copy: look again around the densest part.
+                begin, spare = steps[0].b - steps[0].a, len(known) // 4 + 2
+                near = _aligned(known, here, max(low, begin - spare), min(high, begin + len(known) + spare))
+                if sum(s.size for s in near) < self.complete * len(known):
+                    parts += [(low, steps[0].b), (steps[-1].b + steps[-1].size, high)]
+                    continue
+                steps = near
+            # Words before the first and after the last match belong to it where the notice has some there.
+            first = max(low, steps[0].b - steps[0].a)
+            last = min(high, steps[-1].b + len(known) - steps[-1].a)
+            places.append((first, last))
+            parts += [(low, first), (last, high)]
+        return places
+
+
+def _rank(found: dict) -> tuple[int, int]:
+    return found["words"] - 2 * len(found["differences"]), found["saved"]
+
+
+def _aligned(known: list[str], here: list[str], low: int, high: int) -> list[Match]:
+    """The densest run of parts of ``here[low:high]`` that match the notice in order."""
+    steps = SequenceMatcher(None, known, here[low:high], autojunk=False).get_matching_blocks()[:-1]
+    return _densest([Match(s.a, s.b + low, s.size) for s in steps], len(known))
+
 
 def _densest(steps: list, length: int) -> list:
     """The run of matching parts with most words that spans at most one and a half notices."""
