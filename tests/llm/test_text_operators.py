@@ -165,6 +165,22 @@ def test_main_text_is_the_article(spark):
     assert got[1] == "\n\n".join(body) and got[2] == ""
 
 
+@pytest.mark.parametrize("wrapper", ['class="overflow-hidden"', 'aria-hidden="false"', 'class="page has-sidebar"',
+                                     "class='no-comments'", "class=content-with-sidebar", 'class="menu-open"',
+                                     'data-class="footer"', 'class="category-search"'])
+def test_an_article_in_a_wrapper_is_kept(wrapper):
+    text = "A long paragraph of the article, with enough words in it to look like running text."
+    page = f"<html><body><div {wrapper}><article><h1>A heading</h1><p>{text}</p></article></div></body></html>"
+    assert html_text.main_text(page) == f"A heading\n\n{text}"
+
+
+@pytest.mark.parametrize("wrapper", ["hidden", 'aria-hidden="true"', 'style="display: none"', 'class="site-footer"',
+                                     'class="comments-area"', "id=sidebar", "role=navigation"])
+def test_boilerplate_wrappers_are_left_out(wrapper):
+    text = "A long paragraph beside the article, with enough words in it to look like running text."
+    assert html_text.main_text(f"<html><body><div {wrapper}><p>{text}</p></div></body></html>") == ""
+
+
 def test_toxicity_is_learned_from_usable_labels_only(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]

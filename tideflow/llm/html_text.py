@@ -25,8 +25,8 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?>[^<>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"
     r"|<[!?][^>]*>", re.I | re.S)
 _SPACE = re.compile(r"\s+")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _WORDS = re.compile(r"[a-z]+")
 
 #: Elements that do not end a block.
@@ -46,6 +46,11 @@ BOILERPLATE_NAMES = set(
     "recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription taboola tags toolbar topbar widget widgets".split())
 
+#: In a class name, words after these tell what a page has or is about, not what the element is.
+ABOUT = set("has no not with without is layout category tag type format".split())
+#: A class name that ends so tells the state of something elsewhere on the page.
+STATES = set("open opened closed collapsed expanded enabled disabled visible".split())
+
 
 def blocks(html: str) -> list[tuple[str, int, float, float]]:
     """``(text, element, log-odds of its surroundings, share of link text)`` of each block in page order."""
@@ -102,16 +107,25 @@ def _odds(name: str, attributes: str, stack: list) -> float:
     if name == "header" and any(s[0] == "article" for s in stack):
         odds = -1.0  # an article's own heading
     if attributes:
-        names = {w for m in _NAMES.finditer(attributes) for w in _WORDS.findall((m[1] or m[2] or m[3] or "").lower())}
+        given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+        names = {w for k in ("class", "id", "role") for n in given.get(k, "").lower().split() for w in _kinds(n)}
         if names & BOILERPLATE_NAMES:
             odds -= 8.0
         elif names & CONTENT_NAMES:
             odds += 2.0
-        if _HIDDEN.search(attributes):
+        if ("hidden" in given or given.get("aria-hidden", "").strip().lower() == "true"
+                or _NOT_SHOWN.search(given.get("style", ""))):
             odds -= 8.0
     return odds
 
 
+def _kinds(name: str) -> list[str]:
+    """The words of a class name, id or role that may tell what its element is: the first and the last."""
+    words = _WORDS.findall(name)
+    words = words[:next((i for i, w in enumerate(words) if w in ABOUT), len(words))]
+    return [] if not words or words[-1] in STATES else [words[0], words[-1]]
+
+
 def labels(found: list[tuple[str, int, float, float]], near: float = 0.4, same: float = 1.2) -> list[bool]:
     """Whether each block lies on the content side of the minimum cut."""
     odds = [around + min(len(text), 300) / 100 - 1.0 - 5.0 * links + 0.5 * (text[-1] in ".!?…\"”")
