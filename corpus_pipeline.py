@@ -23,12 +23,14 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares most five-word sequences.
 
-    Documents without an id are in no group and stay.
+    Different texts that share an id are told apart. Documents without an id are in no group and stay.
     """
-    groups = ngram_join.similar_texts(docs, words=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionAll(
-        docs.where("doc_id IS NULL"))
+    named = docs.where("doc_id IS NOT NULL")
+    groups = stored(ngram_join.text_groups(named, words=5, percent=80), "text-groups")
+    first = (groups.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "row_key")).alias("f"))
+             .select("f.row_key").unionAll(groups.where("group IS NULL").select("row_key")))
+    return (named.withColumn("row_key", ngram_join.row_key()).join(first, "row_key", "left_semi")
+            .dropDuplicates(["row_key"]).select(docs.columns).unionAll(docs.where("doc_id IS NULL")))
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tideflow.llm import (chunked_bpe, html_text, license_scan, ngram_join, packing, range_coder, suffix_dedup,
                           token_store, toxicity)
 
@@ -58,6 +59,30 @@ def test_similar_texts_equal_all_pairs(spark):
     assert {r[0]: (r[1], r[2]) for r in got} == _groups(texts, 3, 90)
 
 
+def test_repeated_rows_do_not_hide_links(spark):
+    # Two texts that link with each other only through differences that they share from a third.
+    rng = random.Random(8)
+    common = [f"c{i}" for i in range(870)]
+    shared, own = ([f"{k}{i}" for i in range(130)] for k in "st")
+    hub = common + own
+    texts = [(1, hub), (2, common[:-50] + shared + [f"x{i}" for i in range(50)]),
+             (3, common[:-50] + shared + [f"y{i}" for i in range(50)])]
+    texts = [(i, " ".join(rng.sample(t, len(t)))) for i, t in texts]
+    want = _groups(texts, 1, 80)
+    rows = ngram_join.similar_texts(_texts(spark, texts * 4), words=1, percent=80).collect()
+    assert len(rows) == 12 and {r[0]: (r[1], r[2]) for r in rows} == want
+
+
+def test_texts_that_share_an_id(spark):
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(40)) for k in "abcd")
+    docs = _texts(spark, [(5, a), (5, b), (5, c), (5, c), (5, None), (3, c + " more"), (8, d), (None, d), (None, d)])
+    named = {(r[0], r[2]) for r in ngram_join.similar_texts(docs, words=5, percent=80).where("n_shingles > 0").collect()}
+    assert named == {(5, 3), (3, 3), (8, 8), (None, None)}
+    kept = corpus_pipeline.one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [
+        (0, d), (0, d), (3, c + " more"), (5, ""), (5, a), (5, b), (8, d)]
+
+
 def test_similar_texts_of_an_empty_table(spark):
     assert ngram_join.similar_texts(_texts(spark, [])).count() == 0
 

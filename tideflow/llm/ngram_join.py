@@ -3,7 +3,7 @@
 Documents are rows and n-grams are columns of a 0/1 matrix X; the overlaps of all pairs
 are the entries of X X'. The product is never formed whole:
 
-* Rows with equal sets are one row (a class, named by its smallest id).
+* Rows with equal sets are one row, whatever their ids; it has a number of its own.
 * Two sets of sizes a and b that reach the threshold differ in at most
   H = (1 - t) / (1 + t) * (a + b) n-grams. Columns are dealt by hash into more than H
   blocks, so such a pair agrees on all columns of some block that is not empty. Only
@@ -22,8 +22,9 @@ group of g near copies at about g products, not g squared, and no link between c
 is lost.
 
 An empty or null text has no n-grams and links with nothing. Texts shorter than ``words``
-words form one n-gram. Rows that repeat an id count as separate texts that share it, so
-they always end in the same component. Rows without an id get no component.
+words form one n-gram. Texts are grouped apart from their ids (``text_groups``); only where
+groups are named by ids (``similar_texts``) do different texts with one id end in the same
+component, and rows without an id get none.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored, utf8, workers_ready
@@ -167,32 +168,61 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Two texts link when ``100 * overlap >= percent * union`` of their distinct word
     n-grams; ``component_id`` is the smallest id reachable over links.
     """
+    rows = stored(text_groups(docs, id_col, text_col, words, percent, among=F.col(id_col).isNotNull()), "ngram-groups")
+    held = rows.where("group IS NOT NULL").select("doc_id", "group").distinct()
+    least = held.groupBy("doc_id").agg(F.min("group").alias("a"), F.count("*").alias("n")).where("n > 1")
+    same_id = stored(held.join(least, "doc_id").where("group <> a").select("a", F.col("group").alias("b")), "ngram-same-id")
+    if not same_id.isEmpty():
+        rows = (rows.join(components(same_id).withColumnRenamed("node", "group"), "group", "left")
+                .withColumn("group", F.coalesce("component", "group")))
+    names = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(names, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """128 bits that only rows with the same id and text share."""
+    text = F.concat(F.lit("="), F.col(text_col).cast("string"))
+    return F.unhex(F.md5(F.concat(F.coalesce(F.col(id_col).cast("long").cast("string"), F.lit("-")), F.coalesce(text, F.lit("")))))
+
+
+def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
+                among: Column | None = None) -> DataFrame:
+    """``row_key, doc_id, n_shingles, group`` for every row of ``docs``.
+
+    ``group`` is a number that the texts reachable over links share, whatever their ids. It is
+    null for texts without words and for rows outside ``among``, which link nothing.
+    """
     spark = workers_ready(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                        row_key(id_col, text_col).alias("row_key"),
+                        (among if among is not None else F.lit(True)).alias("among"))
 
     def keyed(batches):
         for b in batches:
             sets = ngram_sets(utf8(b["text"]), words)
             keys = [block_keys(s, percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [b["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                [b["doc_id"], b["row_key"], b["among"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_digest(s) for s in sets], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
                                           pa.array(np.concatenate(keys).view(np.int64) if keys else [], pa.int64()))],
-                names=["doc_id", "n_shingles", "same", "keys"])
+                names=["doc_id", "row_key", "among", "n_shingles", "same", "keys"])
 
-    rows = stored(texts.mapInArrow(keyed, "doc_id BIGINT, n_shingles BIGINT, same BINARY, keys ARRAY<BIGINT>"),
+    rows = stored(texts.mapInArrow(keyed, "doc_id BIGINT, row_key BINARY, among BOOLEAN, n_shingles BIGINT, same BINARY, "
+                                          "keys ARRAY<BIGINT>").withColumn("node", F.monotonically_increasing_id()),
                   "ngram-keys")
-    classes = stored(rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same")
-                     .agg(F.min("doc_id").alias("node")), "ngram-classes")
-    keys = (rows.where(F.size("keys") > 0).select("same", "keys", F.col("doc_id").alias("node"))
-            .join(classes, ["same", "node"], "left_semi")
+    # One row stands for each set; ``copies`` tells how often its id and text are repeated.
+    classes = stored(rows.where("n_shingles > 0 AND among").groupBy("same", "row_key")
+                     .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+                     .groupBy("same").agg(F.min(F.struct("node", "row_key", "copies")).alias("c"))
+                     .select("same", "c.*"), "ngram-classes")
+    keys = (rows.where(F.size("keys") > 0).select("node", "keys").join(classes, "node", "left_semi")
             .select("node", F.explode("keys").alias("key")))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = stored(keys.join(hubs, "key").distinct(), "ngram-shared")
 
     first = shared.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    compared = stored(_compared(texts, first, words, percent), "ngram-compared")
+    compared = stored(_compared(texts, classes, first, words, percent), "ngram-compared")
     links = compared.where("linked").select("a", "b")
     joined = components(links)
     # Sets x and y that link differ in at most H n-grams, and so do their differences from the
@@ -216,12 +246,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         f"AND abs(x.differ - y.differ) <= least(x.most, y.most) AND {_PARTED} <= least(x.most, y.most)"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
     second = stored(second, "ngram-second")
-    same_id = (rows.where("n_shingles > 0").select("doc_id", "same").distinct().join(classes, "same")
-               .groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-               .select("a", "b"))
-    joined = components(links.unionAll(_compared(texts, second, words, percent).where("linked").select("a", "b")).unionAll(same_id))
-    return (rows.drop("keys").join(classes, "same", "left").join(joined, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")))
+    joined = components(links.unionAll(_compared(texts, classes, second, words, percent).where("linked").select("a", "b")))
+    groups = (classes.select("same", "node").join(joined, "node", "left")
+              .select("same", F.coalesce("component", "node").alias("group")))
+    return (rows.select("row_key", "doc_id", "n_shingles", "among", "same").join(groups, "same", "left")
+            .select("row_key", "doc_id", "n_shingles", F.when(F.col("among"), F.col("group")).alias("group")))
 
 
 def _digest(grams: np.ndarray) -> bytes:
@@ -229,14 +258,14 @@ def _digest(grams: np.ndarray) -> bytes:
     return np.array([mix(grams).sum(), mix(grams ^ _STEP).sum()], np.uint64).tobytes()
 
 
-def _compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _compared(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """``pairs(a, b)`` with ``linked``, ``marks``, the n-grams in one of both sets, their ``parity``, and ``most``,
     how many may be in only one of ``b`` and a set that it links to."""
     def sets(batches):
         for b in batches:
             yield pa.RecordBatch.from_arrays(
-                [b["doc_id"], pa.array([s.tobytes() for s in ngram_sets(utf8(b["text"]), words)], pa.binary())],
-                names=["doc_id", "grams"])
+                [b["node"], b["copies"], pa.array([s.tobytes() for s in ngram_sets(utf8(b["text"]), words)], pa.binary())],
+                names=["node", "copies", "grams"])
 
     def check(batches):
         for b in batches:
@@ -249,9 +278,10 @@ def _compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
                  pa.array([parities(m) for m in found], pa.list_(pa.int64()))],
                 names=["a", "b", "linked", "most", "marks", "parity"])
 
-    needed = pairs.select(F.col("a").alias("doc_id")).distinct().unionAll(pairs.select("b").distinct()).distinct()
-    grams = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(sets, "doc_id BIGINT, grams BINARY"),
-                   "ngram-sets")
-    return (pairs.join(grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
-            .join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
+    needed = classes.join(pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct(), "node", "left_semi")
+    grams = stored(texts.select("row_key", "text").join(needed.select("row_key", "node", "copies"), "row_key")
+                   .select("node", "copies", "text").mapInArrow(sets, "node BIGINT, copies BIGINT, grams BINARY"), "ngram-sets")
+    grams = grams.where("copies = 1").unionAll(grams.where("copies > 1").dropDuplicates(["node"]))
+    return (pairs.join(grams.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
+            .join(grams.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
             .select("a", "b", "x", "y").mapInArrow(check, "a BIGINT, b BIGINT, linked BOOLEAN, most BIGINT, marks ARRAY<BIGINT>, parity ARRAY<BIGINT>"))
