@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tideflow.llm import (chunked_bpe, html_text, license_scan, ngram_join, packing, range_coder, suffix_dedup,
-                          token_store, toxicity)
+from tideflow.llm import (chunked_bpe, html_text, license_scan, ngram_join, packing, queries, range_coder,
+                          suffix_dedup, token_store, toxicity)
 
 TEXTS = "doc_id BIGINT, text STRING, source STRING, kept STRING, score INT"  # the last two clash with result names
 
@@ -165,6 +165,15 @@ def test_license_notices_with_their_differences(spark):
     assert got[1]["license"] == "Apache-2.0" and got[1]["differences"] == ["2.0 > 1.1"]
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    texts = [(i, " ".join([*(f"{i % 4}w{k}" for k in range(60)), f"end{i}"])) for i in range(24)] + [(50, None), (51, " ")]
+    _texts(spark, texts).write.parquet(os.path.join(scratch, "documents.parquet"))
+    rows = queries.packed_sequences(spark, scratch).collect()
+    assert sorted(r["doc_id"] for r in rows) == [i for i, _ in texts]
+    held = [(r["group"], r["sequence"], r["doc_id"] % 4) for r in rows if r["doc_id"] < 50]
+    assert len(set(held)) == len(held)
+
+
 def test_wrapped_and_repeated_license_notices():
     scanner = license_scan.Scanner(license_scan.NOTICES)
     for name, notice in license_scan.NOTICES:

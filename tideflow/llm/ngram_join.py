@@ -253,6 +253,14 @@ def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select("row_key", "doc_id", "n_shingles", F.when(F.col("among"), F.col("group")).alias("group")))
 
 
+def with_group(docs: DataFrame, name: str, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+               percent: int = 80) -> DataFrame:
+    """``docs`` with the number of each text's group in column ``name``, null for texts without words."""
+    groups = text_groups(docs, id_col, text_col, words, percent).select("row_key", F.col("group").alias(name)).distinct()
+    return (docs.withColumn("row_key", row_key(id_col, text_col)).join(stored(groups, "text-groups"), "row_key", "left")
+            .drop("row_key"))
+
+
 def _digest(grams: np.ndarray) -> bytes:
     """128 bits that two different sets do not share."""
     return np.array([mix(grams).sum(), mix(grams ^ _STEP).sum()], np.uint64).tobytes()
