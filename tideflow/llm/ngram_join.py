@@ -1,13 +1,13 @@
-"""Groups of texts whose sets of word n-grams overlap, by a blocked sparse product.
+"""Groups of texts whose sets of word n-grams overlap, found by hashes of column blocks.
 
-Documents are rows and n-grams are columns of a 0/1 matrix X; the overlaps of all pairs
-are the entries of X X'. The product is never formed whole:
+Think of documents as rows and of n-grams as columns of a 0/1 matrix. No matrix is formed;
+rows that agree on a whole block of columns are found by a join and compared set by set:
 
 * Rows with equal sets are one row, whatever their ids; it has a number of its own.
 * Two sets of sizes a and b that reach the threshold differ in at most
   H = (1 - t) / (1 + t) * (a + b) n-grams. Columns are dealt by hash into more than H
   blocks, so such a pair agrees on all columns of some block that is not empty. Only
-  pairs that agree on a block are multiplied; all others fall below the bound. The
+  pairs that agree on a block are compared; all others fall below the bound. The
   number of blocks depends on the size class; a set also takes part in the class above
   when a partner may lie there. A set left with too few filled blocks is dealt again
   with another seed, and so is its partner.
@@ -15,10 +15,10 @@ are the entries of X X'. The product is never formed whole:
   alone could not rule the pair out.
 
 Links only matter here for what they connect, so the rows that agree on a block are first
-multiplied with the smallest of them, their hub. Two rows that link although they are not
+compared with the smallest of them, their hub. Two rows that link although they are not
 both linked to the hub must differ from it in much the same n-grams; only such pairs between
-components that are still apart are multiplied afterwards. That keeps a
-group of g near copies at about g products, not g squared, and no link between components
+components that are still apart are compared afterwards. That keeps a
+group of g near copies at about g comparisons, not g squared, and no link between components
 is lost.
 
 An empty or null text has no n-grams and links with nothing. Texts shorter than ``words``
