@@ -40,6 +40,16 @@ def test_forest_finds_the_nearest(spark):
     assert all(math.isclose(r["score"], float(unit[r["query_id"]] @ unit[r["vec_id"]]), abs_tol=1e-12) for r in got)
 
 
+def test_trees_split_rows_with_many_copies():
+    rng = np.random.default_rng(3)
+    for share in (300, 600):
+        rows = rng.normal(size=(900, 8))
+        rows[:share] = rows[0]
+        for seed in range(40):
+            tree = projection_forest.Tree(rows, 64, np.random.default_rng(seed))
+            assert np.bincount(tree.leaf_of(rows[share:])).max() <= 64
+
+
 def test_searches_of_an_empty_table(spark):
     table = spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<FLOAT>")
     assert pivot_search.top_k(table, F.lit(True), 3).count() == 0

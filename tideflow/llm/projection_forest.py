@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine in a forest of random-projection trees.
 
-The trees are grown on the driver from a sample of at most ``sample_rows`` unit
-vectors: each node splits its rows at the median of their projections on the line
+The trees are grown on the driver from a sample of at most ``sample_rows`` distinct
+vectors, scaled to unit length: each node splits its rows at the median of their projections on the line
 between two of them. Every row of the table is then sent down every tree, so the
 index holds all rows; only the shape of the trees comes from the sample.
 
@@ -42,6 +42,9 @@ class Tree:
     def _grow(self, rows: np.ndarray, leaf_rows: int, rng: np.random.Generator) -> int:
         if len(rows) > leaf_rows:
             a, b = rows[rng.choice(len(rows), 2, replace=False)]
+            if (a == b).all():
+                others = np.flatnonzero((rows != a).any(axis=1))
+                b = rows[rng.choice(others)] if len(others) else a
             direction = a - b
             length = np.linalg.norm(direction)
             if length > 0:
@@ -49,6 +52,9 @@ class Tree:
                 side = rows @ direction
                 offset = float(np.median(side))
                 right = side > offset
+                if not right.any() and side.min() < offset:  # at least half the rows lie at the far end
+                    offset = float(side[side < offset].max())
+                    right = side > offset
                 if 0 < right.sum() < len(rows):
                     node = len(self.offsets)
                     self.directions.append(direction)
@@ -105,7 +111,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id"
     dim = ready.agg(F.max(F.size("vec"))).first()[0] or 1
     single = vectors.schema[vec_col].dataType.elementType == T.FloatType()
     kind = np.dtype(np.float32 if single else np.float64)  # keeps every component as it came
-    sample = matrix(ready.select("vec").orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vec"], dim)
+    distinct = ready.groupBy("vec").agg(F.min("id").alias("id"))
+    sample = matrix(distinct.orderBy(F.xxhash64("id")).select("vec").limit(sample_rows).toArrow()["vec"], dim)
     rng = np.random.default_rng(seed)
     forest = [Tree(_unit(sample), leaf_rows, rng) for _ in range(trees)]
 
