@@ -11,12 +11,13 @@ from tideflow.sources.tables import read_table
 
 from tideflow.session import fresh_dir
 
-from . import (chunked_bpe, html_text, license_scan, ngram_join, packing, pivot_search, projection_forest, suffix_dedup,
-               token_store, toxicity)
+from . import (chunked_bpe, filter_audit, html_text, license_scan, ngram_join, packing, pivot_search,
+               projection_forest, suffix_dedup, token_store, toxicity, url_filter)
 
 QUERY_STEP = 50  # every row whose vec_id it divides is a query
 END_ID = 1  # closes each document in token files
 SEQUENCE_BYTES = 16_384  # of one training sequence
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def held_out() -> Column:
@@ -93,3 +94,19 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     token_store.write(read_table(spark, folder, "documents"), path, tokenizer("word_bpe_49k.json"), END_ID)
     return token_store.read(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to fetch each page's URL, by rule or, where none fits, by a model of unwanted URLs."""
+    labelled = spark.createDataFrame([(url, label) for label, urls in enumerate((url_filter.ALLOWED_URLS, url_filter.BLOCKED_URLS))
+                                      for url in urls.split()], "url STRING, blocked INT")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judged(pages, labelled, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, and which labelled documents that costs."""
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        *[F.bool_or(F.coalesce(F.col(c) == 1, F.lit(False))).alias(c) for c in ("quality", "toxic")])
+    docs = filter_audit.failures(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return filter_audit.interactions(docs.join(labels, "doc_id", "left"), "source", good="quality", toxic="toxic")
