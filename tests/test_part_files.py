@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from oracle import rows_of_spark
 from tablepaths import tables
-from tideflow.plans import files, loose, sequences, streams, text, topics
+from tideflow.plans import files, ledger, loose, sequences, streams, text, topics
 from tideflow.sources.tables import read_table
 
-TABLES = ["seq_events", "loose_events", "text_lines", "topic_records", "fs_events", "inbox_files"]
+TABLES = ["seq_events", "loose_events", "text_lines", "topic_records", "fs_events", "inbox_files", "ledger_csv"]
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,7 @@ def test_every_line_gets_an_ingestion_stamp(spark, parts):
     (streams.stream_first_followed_pair, sequences.first_followed_pair),
     (streams.stream_key_count_changelog, loose.key_count_changelog),
     (loose.changelog_merge, loose.changelog_merge_batch),
-], ids=["pairs", "changelog", "merge"])
+    (streams.stream_ledger_delayed_emit, ledger.ledger_delayed_emit),
+], ids=["pairs", "changelog", "merge", "delays"])
 def test_one_file_per_batch_in_any_order(spark, parts, job, batch):
     assert rows_of_spark(job(spark, parts, max_files_per_trigger=1)) == rows_of_spark(batch(spark, parts))

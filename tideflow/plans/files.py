@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideflow.operators.fsevents import listing_changes as derive_changes
 from tideflow.operators.fsevents import project_events
+from tideflow.operators.inventory import files_at_end
 from tideflow.session import fresh_dir
 from tideflow.sources.folders import FILE_SCHEMA, copy_files, direct_children, first_versions, read_folder
 from tideflow.sources.tables import read_table, read_table_stream
@@ -37,6 +38,11 @@ def fs_event_log_batch(spark: SparkSession, folder: str) -> DataFrame:
     return project_events(events)
 
 
+def file_inventory_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that exist at the end of the event log, with owner and length, renames followed."""
+    return files_at_end(read_table(spark, folder, "fs_events"))
+
+
 def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Create, unlink, rename and close events between successive listings of a file tree."""
     return derive_changes(read_table(spark, folder, "dir_listings"))

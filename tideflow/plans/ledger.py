@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tideflow.functions.codec import int32_to_bytes, utf8_bytes
 from tideflow.functions.records import DIGITS_TEXT, INTEGER_TEXT, typed_integer
 from tideflow.operators.cells import CellTable, cell_versions, current_cells, lookup
+from tideflow.operators.dips import find_dips
 from tideflow.operators.timers import delayed_emit
 from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table
@@ -45,8 +46,12 @@ def utc_timestamp(text: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line as ``file, line_no, valid, id, type, amount, ts, reason``."""
-    distinct = lines.dropDuplicates(["file", "line_no"])
-    p = distinct.select("file", "line_no", "line",
+    return bind_fields(lines.dropDuplicates(["file", "line_no"]))
+
+
+def bind_fields(lines: DataFrame) -> DataFrame:
+    """The lines of :func:`parse_lines`, copies included, so that it also works on a stream."""
+    p = lines.select("file", "line_no", "line",
                         field_count(F.col("line")).alias("_n"),
                         F.from_csv("line", FIELDS, CSV_OPTIONS).alias("f"))
     id_ = typed_integer(F.col("f.id"), "bigint", DIGITS_TEXT)
@@ -142,6 +147,15 @@ def ledger_delayed_emit(spark: SparkSession, folder: str) -> DataFrame:
         "id", "type", "amount", "ts", "emit_ts", "held")
 
 
+def amount_dip_recognize(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type, in event-time order, each fall of the amounts that is followed by a rise."""
+    rows = valid_rows(spark, folder).select("type", "ts", "file", "line_no", "amount")
+    return find_dips(rows, "type", ["ts", "file", "line_no"], "amount").select(
+        "first.type", *[F.col(f"first.{c}").alias(f"start_{c}") for c in ("file", "line_no", "ts", "amount")],
+        *[F.col(f"{row}.{c}").alias(f"{name}_{c}") for row, name in (("lowest", "low"), ("last", "end")) for c in ("ts", "amount")],
+        "row_count")
+
+
 def cell_table_load(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Cell puts written into a cell table (created if absent); the current view is returned."""
     table = CellTable(spark, path or fresh_dir(spark, "cells"))

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideflow.plans.ledger import HELD_AMOUNT, HOLD_SECONDS, bind_fields
 from tideflow.plans.sequences import starts_with
 from tideflow.plans.loose import typed_rows
 from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table_stream
 from tideflow.streaming.changelog import count_changelog_batches, finish_changelog
+from tideflow.streaming.delays import DelayedEmit
 from tideflow.streaming.pairs import finish_pairs, first_followed_batches
 from tideflow.streaming.pairs import read_matches as read_pairs
 from tideflow.functions.tokens import split_tokens
@@ -63,6 +65,23 @@ def stream_key_count_changelog(spark: SparkSession, folder: str, work: str | Non
         f"{base}/changes").select("seq", "action", "key", "cnt")
 
 
+def stream_ledger_delayed_emit(spark: SparkSession, folder: str, work: str | None = None,
+                               max_files_per_trigger: int | None = None, lateness_seconds: int = 60) -> DataFrame:
+    """Ledger rows passed through as they arrive; rows of amount 200 wait three seconds of event time.
+
+    Equals ``ledger_delayed_emit`` for any order of arrival, batches and restarts: a row later
+    than ``lateness_seconds`` corrects what was emitted without it.
+    """
+    rows = bind_fields(read_table_stream(spark, folder, "ledger_csv", max_files_per_trigger)).drop("reason")
+    job = DelayedEmit(spark, work or fresh_dir(spark, "stream-delays"),
+                      "file STRING, line_no BIGINT, id BIGINT, type STRING, amount INT, ts TIMESTAMP",
+                      key="type", held=F.col("amount") == HELD_AMOUNT, delay_seconds=HOLD_SECONDS,
+                      source="file STRING", number="line_no", lateness_seconds=lateness_seconds)
+    job.start(rows, taken=F.col("valid")).awaitTermination()
+    job.finish()
+    return job.result().select("id", "type", "amount", "ts", "emit_ts", "held")
+
+
 def window_word_count_stream(spark: SparkSession, lines: DataFrame, work: str | None = None,
                              length: str = "5 seconds") -> DataFrame:
     """Split-token counts in tumbling windows of ``arrived``, run as a stream.

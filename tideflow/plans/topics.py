@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tideflow.functions.codec import int32_from_bytes, utf8_bytes, utf8_text
 from tideflow.functions.tokens import split_tokens
+from tideflow.operators.cleanup import clean_topics
 from tideflow.operators.ordering import sorted_with_index
 from tideflow.operators.sequence import running_max
+from tideflow.operators.spans import state_spans
 from tideflow.operators.wordcount import count_messages, count_tokens
 from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table, read_table_stream
@@ -174,6 +176,18 @@ def signal_pair_alerts(spark: SparkSession, folder: str, work: str | None = None
     return read_alerts(spark, base)
 
 
+def device_state_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's timeline of states (second character of its signals): from when until when."""
+    signals = topic_records(_records(spark, folder), SIGNALS).select(
+        F.col("key").alias("device"), "timestamp", "partition", "offset", F.substring(utf8_text("value"), 2, 1).alias("state"))
+    return state_spans(signals.where("device IS NOT NULL AND state <> ''"), "device", ["timestamp", "partition", "offset"], "state")
+
+
+def topic_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each topic keeps once its cleanup policy has been applied."""
+    return clean_topics(_records(spark, folder), read_table(spark, folder, "topic_catalog"))
+
+
 def running_word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Final running count per split token over the ``lines`` topic, in one batch."""
     recs = topic_records(_records(spark, folder), LINES)
@@ -367,3 +381,31 @@ FROM r WHERE topic = 'audit'
 TOPIC_ARCHIVE_SQL = _DISTINCT + """
 SELECT key, value, topic, "partition", "offset", "timestamp", timestampType, headers FROM r
 """
+
+DEVICE_STATE_SPANS_SQL = _DISTINCT + """,
+s AS (
+  SELECT key AS device, substr(decode(value), 2, 1) AS state, "timestamp" AS t, "partition" AS p, "offset" AS o
+  FROM r WHERE topic = 'signals' AND key IS NOT NULL AND length(decode(value)) >= 2
+),
+d AS (
+  SELECT *, coalesce(state <> lag(state) OVER w, true) AS begins FROM s WINDOW w AS (PARTITION BY device ORDER BY t, p, o)
+),
+n AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY device ORDER BY t, p, o) - 1 AS span_no FROM d
+),
+g AS (SELECT device, span_no, any_value(state) AS state, min(t) AS started, count(*) AS records FROM n GROUP BY device, span_no)
+SELECT device, span_no::BIGINT AS span_no, state, started,
+       lead(started) OVER (PARTITION BY device ORDER BY span_no) AS ended, records
+FROM g
+"""
+
+TOPIC_CLEANUP_SQL = _DISTINCT + """,
+c AS (SELECT r.*, cleanup_policy, retention_ms, (SELECT max("timestamp") FROM r) AS now
+      FROM r LEFT JOIN topic_catalog USING (topic))
+SELECT topic, "partition", "offset", key, value, "timestamp" FROM c
+WHERE CASE WHEN cleanup_policy = 'delete' THEN retention_ms = -1 OR "timestamp" >= now - to_milliseconds(retention_ms)
+           WHEN cleanup_policy = 'compact' THEN key IS NOT NULL AND value IS NOT NULL AND NOT EXISTS (
+             SELECT 1 FROM r later WHERE later.topic = c.topic AND later."partition" = c."partition"
+             AND later.key = c.key AND later."offset" > c."offset")
+           ELSE true END
+"""
