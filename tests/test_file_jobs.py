@@ -31,3 +31,23 @@ def test_copy_twice_writes_once_and_keeps_hidden_prefixes(spark, scratch):
     assert all(first.values()) and not any(again.values())
     back = {r["name"]: bytes(r["content"]) for r in read_folder(spark, out).collect()}
     assert back == {"_tmp name.txt": b"x", "café.log": b"", "a.txt": b"a\r\nb"}
+
+
+def test_a_path_is_never_copied_twice(spark, scratch):
+    import datetime as dt
+    import os
+    from tideflow.sources.tables import SCHEMAS
+    at = dt.datetime(2026, 3, 2)
+
+    def arrive(*files):
+        rows = [(f"file:/landing/inbox/{name}", at + dt.timedelta(hours=hour), len(text), text) for name, hour, text in files]
+        spark.createDataFrame(rows, SCHEMAS["inbox_files"]).coalesce(1).write.mode("append").parquet(f"{scratch}/inbox_files.parquet")
+        found = Fi.inbox_file_copy(spark, scratch, outbox=f"{scratch}/out", work=f"{scratch}/work")
+        return {r["name"]: bytes(r["content"]) for r in found.collect()}
+
+    assert arrive(("a.txt", 2, b"second"), ("a.txt", 1, b"first"), ("b.txt", 1, b"b")) == {"a.txt": b"first", "b.txt": b"b"}
+    for name in os.listdir(f"{scratch}/out"):  # whoever reads the outbox takes the files away
+        os.remove(f"{scratch}/out/{name}")
+    assert arrive(("a.txt", 3, b"third"), ("c.txt", 1, b"c")) == {"c.txt": b"c"}
+    assert sorted(n for n in os.listdir(f"{scratch}/out") if not n.endswith(".crc")) == ["c.txt"]
+    assert os.listdir(f"{scratch}/out-staging") == []

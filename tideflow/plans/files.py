@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideflow.operators.fsevents import listing_changes as derive_changes
 from tideflow.operators.fsevents import project_events
 from tideflow.operators.inventory import files_at_end
 from tideflow.session import fresh_dir
-from tideflow.sources.folders import FILE_SCHEMA, copy_files, direct_children, first_versions, read_folder
+from tideflow.sources.folders import (COPIED_SCHEMA, FILE_SCHEMA, copy_files, direct_children, first_versions,
+                                      read_folder)
 from tideflow.sources.tables import read_table, read_table_stream
-from tideflow.streaming.sinks import merge_new_rows, read_merged
+from tideflow.streaming.sinks import merge_new_rows, read_merged, versions
 
 EVENT_LOG_SCHEMA = ("txid BIGINT, seq_in_tx INT, kind STRING, path STRING, owner STRING, "
                     "src_path STRING, dst_path STRING")
@@ -72,16 +74,22 @@ def inbox_file_copy(spark: SparkSession, folder: str, outbox: str | None = None,
                     work: str | None = None) -> DataFrame:
     """Landing-folder files copied once each to an outbox under their own names, then read back.
 
-    A watching stream takes each path's first version; every micro-batch copies
-    its files (temporary name, then rename). A file already in the outbox is
-    not written again, so neither a replayed batch nor a later version copies a
-    path twice.
+    A watching stream takes each path's first version. Every micro-batch logs the paths that it
+    copied in a table beside the checkpoint, and takes no path that the log holds, so neither a
+    restart nor a later version copies a path twice, also when the outbox has been emptied since.
     """
     base = work or fresh_dir(spark, "inbox-copy")
     target = outbox or f"{base}/outbox"
 
     def copy_batch(batch: DataFrame, batch_id: int) -> None:
-        copy_files(first_versions(batch), target).collect()
+        session, done = batch.sparkSession, versions(spark, f"{base}/copied")
+        if batch_id in done:
+            return
+        files = first_versions(batch)
+        if done:
+            copied = session.read.schema(f"{COPIED_SCHEMA}, v INT").parquet(f"{base}/copied").where(F.col("v") < batch_id)
+            files = files.join(copied.select("path"), "path", "left_anti")
+        copy_files(files, target).write.mode("overwrite").parquet(f"{base}/copied/v={batch_id}")
 
     files = direct_children(read_table_stream(spark, folder, "inbox_files"), LANDING)
     (files.writeStream.foreachBatch(copy_batch).option("checkpointLocation", f"{base}/checkpoint")

@@ -19,7 +19,8 @@ from tideflow.operators.spans import state_spans
 from tideflow.operators.wordcount import count_messages, count_tokens
 from tideflow.session import fresh_dir
 from tideflow.sources.tables import read_table, read_table_stream
-from tideflow.sources.topics import TopicTarget, distinct_records, publish, read_published, topic_records
+from tideflow.sources.topics import (TOPIC_RECORD, TopicTarget, distinct_records, publish, read_published,
+                                     topic_records)
 from tideflow.streaming import topics as routes
 from tideflow.streaming.signals import read_alerts, signal_alert_stream
 
@@ -201,14 +202,15 @@ def running_word_count(spark: SparkSession, folder: str, work: str | None = None
     record; every micro-batch publishes its updated counts as ``word: n`` keyed by word to
     ``counts-out``. Returns the latest published count per word.
 
-    Re-delivered copies count once (the stream remembers record coordinates);
-    the counts live in the checkpoint, so a restart neither loses nor repeats
-    counts, and each batch's publish replaces its own earlier attempt.
+    Records are first kept once each, so that re-delivered copies count once; what is remembered
+    of them are ranges of offsets. The counts live in the checkpoint, so a restart neither loses
+    nor repeats counts, and each batch's publish replaces its own earlier attempt.
     """
     base = work or fresh_dir(spark, "running-count")
     dest = target or TopicTarget("counts-out", path=f"{base}/topics")
-    recs = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == LINES) \
-        .dropDuplicates(["topic", "partition", "offset"])
+    arrived = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == LINES)
+    routes.archive(arrived, f"{base}/lines", f"{base}/lines-checkpoint").awaitTermination()
+    recs = spark.readStream.schema(TOPIC_RECORD).parquet(f"{base}/lines")
     counts = count_tokens(recs, split_tokens(utf8_text("value"))).withColumnRenamed("count", "cnt")
     updates = count_messages(counts)
 
@@ -267,7 +269,7 @@ def topic_archive(spark: SparkSession, folder: str, work: str | None = None) ->
     base = work or fresh_dir(spark, "archive")
     stream = read_table_stream(spark, folder, "topic_records")
     routes.archive(stream, f"{base}/archive", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/archive").drop("batch").select(
+    return spark.read.schema(TOPIC_RECORD).parquet(f"{base}/archive").select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "headers")
 
 

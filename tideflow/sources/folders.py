@@ -7,9 +7,9 @@ in its checkpoint, so a restart does not take them again.
 
 Copies are written by executors through ``pyarrow.fs``, which understands
 local paths and object-store or cluster-file-system URIs. Each file is written
-under a hidden temporary name and then renamed, so the outbox never shows a
-partial file, and a file already present is left alone, so repeating a copy
-does not write twice.
+in a staging folder beside the outbox and then moved into it, so the outbox never
+shows a partial file, and a file already present is left alone, so repeating a
+copy does not write twice.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tideflow.session import ship_package
 
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-COPIED_SCHEMA = "name STRING, length BIGINT, copied BOOLEAN"
+COPIED_SCHEMA = "path STRING, name STRING, length BIGINT, copied BOOLEAN"
 
 
 def file_name(path) -> F.Column:
@@ -66,24 +66,27 @@ def _filesystem(uri: str):
 
 
 def copy_files(files: DataFrame, outbox: str) -> DataFrame:
-    """Write each file's content to ``outbox/<name>``; returns ``name, length, copied``.
+    """Write each file's content to ``outbox/<name>``; returns ``path, name, length, copied``.
 
-    ``copied`` is false where the file was already in the outbox.
+    ``copied`` is false where the file was already in the outbox. Files are written to the folder
+    ``<outbox>-staging`` first; it is on the same file system, so they can be moved.
     """
     ship_package(files.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, root = _filesystem(outbox)
-        filesystem.create_dir(root, recursive=True)
+        staging = f"{root.rstrip('/')}-staging"
+        for folder in (root, staging):
+            filesystem.create_dir(folder, recursive=True)
         for batch in batches:
             out = []
-            for name, content in zip(batch["name"], batch["content"]):
+            for path, name, content in zip(batch["path"], batch["name"], batch["content"]):
                 final = f"{root.rstrip('/')}/{name}"
                 info = filesystem.get_file_info(final)
                 if info.type.name != "NotFound":
-                    out.append((name, info.size, False))
+                    out.append((path, name, info.size, False))
                     continue
-                tmp = f"{root.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
+                tmp = f"{staging}/{uuid.uuid4().hex}"
                 try:
                     with filesystem.open_output_stream(tmp) as fh:
                         fh.write(bytes(content))
@@ -93,10 +96,10 @@ def copy_files(files: DataFrame, outbox: str) -> DataFrame:
                     if filesystem.get_file_info(tmp).type.name != "NotFound":
                         filesystem.delete_file(tmp)
                     raise
-                out.append((name, len(content), True))
-            yield pd.DataFrame(out, columns=["name", "length", "copied"])
+                out.append((path, name, len(content), True))
+            yield pd.DataFrame(out, columns=["path", "name", "length", "copied"])
 
-    named = files.select(file_name(F.col("path")).alias("name"), "content")
+    named = files.select("path", file_name(F.col("path")).alias("name"), "content")
     return named.mapInPandas(write, COPIED_SCHEMA)
 
 

@@ -6,8 +6,12 @@ silently changing column types.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tideflow.sources.streams import StreamSource
+
 HEADERS = "ARRAY<STRUCT<key: STRING, value: BINARY>>"
 TOPIC_RECORD = (
     f"key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -50,14 +54,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str,
+def read_table_stream(spark: SparkSession, tables: str | Mapping[str, StreamSource], name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of its files in ``folder``.
+    """Read table ``name`` as a stream: of its files in a folder, or of the source given for it.
 
-    A table is one file or a folder of part files. The path is a pattern, which
+    A table in a folder is one file or a folder of part files. The path is a pattern, which
     the file source accepts for either; a plain path to a single file it does not.
     """
-    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
+    if isinstance(tables, Mapping):
+        return tables[name].read(spark, SCHEMAS[name])
+    options = {"path": f"{table_path(tables, name)[:-1]}[t]"}
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(f"{table_path(folder, name)[:-1]}[t]")
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return StreamSource("parquet", options).read(spark, SCHEMAS[name])
