@@ -53,6 +53,21 @@ def _groups(texts, words, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_of_every_size_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    for size in [3, 20, 150, 216, 230, 300, 437, 500, 706, 882, 1100, 1300, 1656, 2500, 9000]:
+        for one_sided in (True, False):
+            union = np.unique(rng.integers(0, 2 ** 63, size, dtype=np.uint64))
+            rng.shuffle(union)
+            both = -(-len(union) * percent // 100)  # as little overlap as a link allows
+            cut = len(union) if one_sided else both + (len(union) - both) // 2
+            a, b = np.sort(union[:cut]), np.sort(np.concatenate([union[:both], union[cut:]]))
+            keys = ngram_join.block_keys(a, percent)
+            assert np.intersect1d(keys, ngram_join.block_keys(b, percent)).size or len(a) == len(b) == both
+            assert len(keys) <= 250
+
+
 def test_similar_texts_equal_all_pairs(spark):
     texts = _near_copies()
     got = ngram_join.similar_texts(_texts(spark, texts), words=3, percent=90).collect()

@@ -1,4 +1,4 @@
-"""Groups of texts whose sets of word n-grams overlap, found by hashes of column blocks.
+"""Groups of texts whose sets of word n-grams overlap, found by keys that linked texts share.
 
 Think of documents as rows and of n-grams as columns of a 0/1 matrix. No matrix is formed;
 rows that agree on a whole block of columns are found by a join and compared set by set:
@@ -11,6 +11,9 @@ rows that agree on a whole block of columns are found by a join and compared set
   number of blocks depends on the size class; a set also takes part in the class above
   when a partner may lie there. A set left with too few filled blocks is dealt again
   with another seed, and so is its partner.
+* Large sets would need a key for every fifth n-gram. They get a fixed number instead, made
+  from the least hashes in bins of their n-grams: any two linked sets share one of them but
+  for a chance of ``MISSED``, far below that of two n-grams with one hash.
 * For the remaining pairs the overlap is counted over all columns, after the sizes
   alone could not rule the pair out.
 
@@ -46,6 +49,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SEEDS = np.arange(64, dtype=np.uint64) * _STEP
 GROWTH = 1.5  # of the size classes
+MISSED = 1e-15  # chance that two large linked sets share no key
 PARITY_WORDS = 16  # of 64 bits, in the parities of a set
 _PARTED = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(PARITY_WORDS))
 
@@ -115,6 +119,46 @@ def most_apart(a: int, b: int, percent: int) -> int:
     return (100 - percent) * (a + b) // (100 + percent)
 
 
+@lru_cache(maxsize=None)
+def _bands(percent: int) -> tuple[int, int]:
+    """How many least hashes make one key, and how many keys leave a chance of ``MISSED`` that linked sets share none."""
+    rows = max(1, int(math.log(0.5) / math.log(percent / 100)))
+    return rows, math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** rows))
+
+
+def band_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a large set, from the least hashes in bins of its n-grams.
+
+    Two sets have the same least hash in a bin as often as their overlap is a share of their union.
+    Large sets are dealt once, smaller ones several times into fewer bins, so that hardly any stays
+    empty; near the limit, where a partner may lie on the other side, sets are dealt both ways.
+    """
+    rows, bands = _bands(percent)
+    limit = 6 * rows * bands
+    few = max(1, bands * (100 + percent) * percent // (1200 * (100 - percent)))  # of the smallest sets that come here
+    out = []
+    if len(grams) * 100 >= limit * percent:
+        out.append(_least(grams, rows * bands, 1))
+    if len(grams) * percent <= limit * 100:
+        out.append(_least(grams, few, -(-rows * bands // few))[:rows * bands])
+    keys = np.arange(bands, dtype=np.uint64)[None, :]
+    least = np.stack(out).reshape(len(out), bands, rows)
+    for i in range(rows):
+        keys = mix(keys * _STEP + least[:, :, i])
+    return keys.ravel()
+
+
+def _least(grams: np.ndarray, bins: int, deals: int) -> np.ndarray:
+    """The least hash in each bin, for several ways to deal the n-grams."""
+    edges = (np.arange(bins, dtype=np.uint64) << np.uint64(32)) // np.uint64(bins) << np.uint64(32)
+    out = []
+    for seed in range(deals):
+        shuffled = mix(grams + _SEEDS[seed])
+        shuffled.sort()
+        out.append(shuffled[np.minimum(np.searchsorted(shuffled, edges), len(shuffled) - 1)])
+    return np.concatenate(out)
+
+
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """One key for each filled column block of a set, in each size class it takes part in."""
     size, level, out = len(grams), 0, []
@@ -126,6 +170,8 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         low, high, blocks = _size_class(level, percent)
         if low * percent > size * 100:
             return np.concatenate(out) if out else grams[:0]
+        if blocks > _bands(percent)[1]:  # this and all larger classes use the same keys
+            return np.concatenate([*out, band_keys(grams, percent)])
         differ = most_apart(size, min(high - 1, size * 100 // percent), percent)
         if differ:  # otherwise only equal sets link, and those are one row
             for seed in range(len(_SEEDS)):
