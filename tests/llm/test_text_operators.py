@@ -157,8 +157,7 @@ def test_a_damaged_block_is_noticed():
 def test_packing_keeps_everything_and_parts_copies(spark):
     rng = random.Random(2)
     texts = [(i, "x" * rng.choice([0, 5, 40, 99, 100, 250])) for i in range(300)] + [(900, None)]
-    rows = packing.pack(_texts(spark, texts), F.length("text"), 100, cluster=F.length("text"), per_source=3,
-                        group_rows=100).collect()
+    rows = packing.pack(_texts(spark, texts), F.length("text"), 100, cluster=F.length("text"), group_rows=100).collect()
     sizes, used, members = {}, {}, {}
     for r in rows:
         sizes[r["doc_id"]] = sizes.get(r["doc_id"], 0) + r["length"]
@@ -169,7 +168,29 @@ def test_packing_keeps_everything_and_parts_copies(spark):
     for spans in used.values():
         spans.sort()
         assert spans[-1][1] <= 100 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
-    assert all(len(m) == len(set(m)) <= 3 for m in members.values())
+    assert all(len(m) == len(set(m)) for m in members.values())
+
+
+def test_packing_takes_the_tightest_compatible_sequence():
+    rng = random.Random(4)
+    for _ in range(20):
+        open_, held = packing.Sequences(100, 0.5), []  # held: room, length by source, clusters
+        for length in sorted((rng.randint(0, 60) for _ in range(150)), reverse=True):
+            source, cluster = rng.choice([0, 1, 2, 4]), rng.choice([0, 0, 1, 2, 4, 8])
+            fits = [(room, i) for i, (room, used, clusters) in enumerate(held)
+                    if room and room >= length and not (source and used.get(source, 0) >= 50) and not clusters & cluster]
+            want = min(fits)[1] if fits else len(held)
+            assert open_.place(length, source, cluster) == (want, 100 - held[want][0] if fits else 0)
+            if not fits:
+                held.append([100, {}, 0])
+            held[want][0] -= length
+            held[want][1][source] = held[want][1].get(source, 0) + length
+            held[want][2] |= cluster
+
+
+def test_short_texts_of_one_source_fill_half_a_sequence():
+    rows = [(i, 1, "s", None) for i in range(1000)]
+    assert len({r[0] for r in packing.fill(rows, 100, 0.5)}) == 20
 
 
 def test_license_notices_with_their_differences(spark):
@@ -258,3 +279,35 @@ def test_parities_never_differ_in_more_bits_than_the_sets_are_apart():
         b = np.concatenate([a[changed // 2:], rng.integers(0, 2 ** 63, changed, dtype=np.uint64)])
         bits = np.bitwise_count((ngram_join.parities(a) ^ ngram_join.parities(b)).view(np.uint64)).sum()
         assert 0 < bits <= len(np.setxor1d(a, b))
+
+
+STORY = ("<p>This is the first paragraph of the story, and it says something.</p>"
+         "<p>The second one is about as long as the first one was.</p>")
+STORY_TEXT = ("This is the first paragraph of the story, and it says something.\n\n"
+              "The second one is about as long as the first one was.")
+
+
+@pytest.mark.parametrize("page, more", [
+    (f"<article><svg width=1/>{STORY}</article>", ""),
+    (f"<div>{STORY}<ul><li>one</li><li>two</li><li>three</li></ul></div>", "\n\none\n\ntwo\n\nthree"),
+    (f"<form id=page><nav>Home</nav><article>{STORY}</article></form><form><p>Your name and address, please.</p></form>", ""),
+    (f"<div class='legal-news'><article>{STORY}</article></div>", ""),
+    (f"<div id=search-engines><article>{STORY}</article></div>", ""),
+    (f"<article>{STORY}</article><div class=comments-list><article><p>Great read, I liked it a lot!</p></article></div>", ""),
+], ids=["closed svg", "plain div", "page-wide form", "legal news", "search engines", "comments"])
+def test_articles_in_unusual_surroundings(page, more):
+    assert html_text.main_text(page) == STORY_TEXT + more
+
+
+def test_edges_of_the_cut_decide_labels():
+    found = html_text.blocks(f"<div>{STORY}<ul><li>one</li><li>two</li></ul></div>")
+    assert html_text.labels(found) == [True] * 4
+    assert html_text.labels(found, near=0, same=0) == [True, True, False, False]
+
+
+def test_long_pages_take_time_in_proportion():
+    import time
+    page = f"<div>{STORY}<li>x</li><li><a href=/>Home</a></li><div class=ad>Buy now!</div></div>"
+    start = time.process_time()
+    text = html_text.main_text(page * 20_000)
+    assert text.count("first paragraph") == 20_000 and time.process_time() - start < 60

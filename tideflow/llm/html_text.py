@@ -5,6 +5,9 @@ elements it stands in, their class and id words, its length and how much of it i
 text. Positive odds are its capacity to the content side, negative ones to the boilerplate
 side. Neighbouring blocks, and more so those in one element, are tied by smoothness edges.
 The minimum cut, found by maximum flow, is the labelling with the least total cost.
+
+A null or empty page has an empty text. A page has to fit in a task's memory; its time grows with
+its length. Repeated rows, and columns other than the page's text, stay as they are.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from .common import workers_ready
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:script|style|noscript|template|textarea|title|select|button|svg|math|iframe|object)\b[^>]*/>"
     r"|<(script|style|noscript|template|textarea|title|select|button|svg|math|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?>[^<>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"
     r"|<[!?][^>]*>", re.I | re.S)
@@ -46,6 +50,10 @@ BOILERPLATE_NAMES = set(
     "recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription taboola tags toolbar topbar widget widgets".split())
 
+#: Last words of class names that say nothing about what an element holds; the first word does.
+SHAPES = set("area bar block body bottom box btn button buttons center column container counter entry field first form group icon "
+             "icons image inner item items label last left line link links list main modal nav outer overlay page panel "
+             "post posts right row section slot tab text title toggle top unit wrap wrapper zone".split())
 #: In a class name, words after these tell what a page has or is about, not what the element is.
 ABOUT = set("has no not with without is layout category tag type format".split())
 #: A class name that ends so tells the state of something elsewhere on the page.
@@ -104,6 +112,8 @@ def blocks(html: str) -> list[tuple[str, int, float, float]]:
 
 def _odds(name: str, attributes: str, stack: list) -> float:
     odds = ELEMENTS.get(name, 0.0)
+    if name in ("article", "main"):  # a form around them is the page's own, not one to fill in
+        odds -= sum(ELEMENTS["form"] for s in stack if s[0] == "form")
     if name == "header" and any(s[0] == "article" for s in stack):
         odds = -1.0  # an article's own heading
     if attributes:
@@ -119,16 +129,21 @@ def _odds(name: str, attributes: str, stack: list) -> float:
     return odds
 
 
-def _kinds(name: str) -> list[str]:
-    """The words of a class name, id or role that may tell what its element is: the first and the last."""
+def _kinds(name: str) -> set[str]:
+    """The words of a class name, id or role that may tell what its element is: the last, or before a mere shape the first.
+
+    ``legal-news`` is news, ``comments-list`` are comments.
+    """
     words = _WORDS.findall(name)
     words = words[:next((i for i, w in enumerate(words) if w in ABOUT), len(words))]
-    return [] if not words or words[-1] in STATES else [words[0], words[-1]]
+    if not words or words[-1] in STATES:
+        return set()
+    return {words[-1], words[0]} if words[-1] in SHAPES else {words[-1]}
 
 
-def labels(found: list[tuple[str, int, float, float]], near: float = 0.4, same: float = 1.2) -> list[bool]:
+def labels(found: list[tuple[str, int, float, float]], near: float = 0.3, same: float = 0.6) -> list[bool]:
     """Whether each block lies on the content side of the minimum cut."""
-    odds = [around + min(len(text), 300) / 100 - 1.0 - 5.0 * links + 0.5 * (text[-1] in ".!?…\"”")
+    odds = [around + min(len(text), 300) / 100 - 0.1 - 5.0 * links + 0.5 * (text[-1] in ".!?…\"”")
             for text, _, around, links in found]
     edges: list[dict[int, float]] = [{} for _ in found]
     last: dict[int, int] = {}
@@ -142,30 +157,38 @@ def labels(found: list[tuple[str, int, float, float]], near: float = 0.4, same:
 
 
 def _cut(left: list[float], room: list[dict[int, float]]) -> list[bool]:
-    """Send flow from positive to negative nodes until no path has room; the nodes still reached are content."""
-    while True:
-        came = {i: i for i, x in enumerate(left) if x > 1e-9}
-        queue, goal = deque(came), None
-        while queue and goal is None:
-            i = queue.popleft()
-            for j, x in room[i].items():
-                if x > 1e-9 and j not in came:
-                    came[j] = i
-                    if left[j] < -1e-9:
-                        goal = j
-                        break
-                    queue.append(j)
-        if goal is None:
-            return [i in came for i in range(len(left))]
-        path = [goal]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min([left[path[-1]], -left[goal], *(room[i][j] for j, i in zip(path, path[1:]))])
-        left[path[-1]] -= flow
-        left[goal] += flow
-        for j, i in zip(path, path[1:]):
-            room[i][j] -= flow
-            room[j][i] += flow
+    """Send flow from each positive node to the nearest negative one that it can reach, until none is in reach.
+
+    Nodes that a positive one still reaches are content; no flow can leave them any more, so they are
+    never searched again. Flow stays near where it comes from, so long pages take time in proportion.
+    """
+    content = [False] * len(left)
+    for start in range(len(left)):
+        while left[start] > 1e-9 and not content[start]:
+            came, queue, goal = {start: start}, deque([start]), None
+            while queue and goal is None:
+                i = queue.popleft()
+                for j, x in room[i].items():
+                    if x > 1e-9 and j not in came and not content[j]:
+                        came[j] = i
+                        if left[j] < -1e-9:
+                            goal = j
+                            break
+                        queue.append(j)
+            if goal is None:
+                for i in came:
+                    content[i] = True
+                break
+            path = [goal]
+            while path[-1] != start:
+                path.append(came[path[-1]])
+            flow = min([left[start], -left[goal], *(room[i][j] for j, i in zip(path, path[1:]))])
+            left[start] -= flow
+            left[goal] += flow
+            for j, i in zip(path, path[1:]):
+                room[i][j] -= flow
+                room[j][i] += flow
+    return content
 
 
 def main_text(html: str | None) -> str:
@@ -178,11 +201,11 @@ def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "te
     """``pages`` with ``text_col`` in place of ``html_col``; a null page gives an empty text."""
     workers_ready(pages.sparkSession)
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
-    pages = pages.select(F.col(html_col).cast("string").alias("__html"), *kept)
+    pages = pages.select(F.col(html_col).cast("string").alias("page to read"), *kept)
 
     def run(batches):
         for b in batches:
-            texts = pa.array([main_text(h) for h in b["__html"].to_pylist()], pa.string())
-            yield b.drop_columns(["__html"]).append_column(text_col, texts)
+            texts = pa.array([main_text(h) for h in b.column(0).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*b.columns[1:], texts], [*b.schema.names[1:], text_col])
 
     return pages.mapInArrow(run, ", ".join([*(f"`{c}` {t}" for c, t in pages.dtypes[1:]), f"`{text_col}` STRING"]))

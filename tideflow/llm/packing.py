@@ -3,14 +3,13 @@
 Texts are dealt by hash into groups of about ``group_rows``; each group fills sequences of
 ``capacity`` units on its own, so at most one sequence in many thousands is left ragged per
 group. Within a group, longest first, a text goes to the sequence with the least room that
-still takes it and does not conflict. Sequences wait in lists by remaining room and carry
-two bitmaps, of sources and of duplicate clusters; the search steps to the next larger room
-until a compatible one is found, and opens a new sequence if there is none.
-
-A sequence holds no two texts of one duplicate cluster and at most ``per_source`` texts of
-one source: a source has that many bits, and each text of it is dealt one of them. Null
-sources and clusters conflict with nothing. Texts longer than ``capacity`` are cut into
-full sequences and a rest; nothing is dropped. Empty texts take a place of length 0.
+still takes it and does not conflict; if there is none, it opens a new one. Sequences carry
+two bitmaps: of the sources that are closed there and of the duplicate clusters that they hold.
+
+A sequence holds no two texts of one duplicate cluster, and a source is closed once its texts
+fill ``source_share`` of it. Null sources and clusters conflict with nothing. Texts longer than
+``capacity`` are cut into full sequences and a rest; nothing is dropped. Empty texts take a
+place of length 0.
 """
 
 from __future__ import annotations
@@ -29,66 +28,64 @@ PIECES = "`group` BIGINT, sequence BIGINT, offset BIGINT, doc_id BIGINT, start B
 
 
 class Sequences:
-    """Open sequences of one group, ordered by remaining room."""
-
-    def __init__(self, capacity: int):
-        self.capacity, self.count = capacity, 0
-        self.rooms: list[int] = []  # rising; those that some sequence has
-        self.waiting: dict[int, list[list]] = {}
-
-    def place(self, length: int, sources: int, clusters: int) -> tuple[int, int]:
-        """The sequence that takes the text, and where in it."""
-        at = bisect_left(self.rooms, length)
-        while at < len(self.rooms):
-            room = self.rooms[at]
-            for i, found in enumerate(self.waiting[room]):
-                if not (found[1] & sources or found[2] & clusters):
-                    self.waiting[room][i] = self.waiting[room][-1]
-                    self.waiting[room].pop()
-                    if not self.waiting[room]:
-                        del self.rooms[at], self.waiting[room]
-                    return self._keep(found, room, length, sources, clusters)
-            at += 1
-        self.count += 1
-        return self._keep([self.count - 1, 0, 0], self.capacity, length, sources, clusters)
-
-    def _keep(self, found: list, room: int, length: int, sources: int, clusters: int) -> tuple[int, int]:
-        found[1] |= sources
-        found[2] |= clusters
-        left = room - length
-        if left:
-            if left not in self.waiting:
-                insort(self.rooms, left)
-            self.waiting.setdefault(left, []).append(found)
-        return found[0], self.capacity - room
-
-
-def fill(rows: list[tuple], capacity: int, per_source: int) -> list[tuple]:
+    """Open sequences of one group."""
+
+    def __init__(self, capacity: int, source_share: float):
+        self.capacity, self.limit = capacity, capacity * source_share
+        self.clusters: list[int] = []  # held by each sequence
+        self.used: list[dict[int, int]] = []  # by each source, where it may still grow
+        self.open: dict[int, list[tuple[int, int]]] = {}  # room and number, rising, by the sources that are closed
+
+    def full(self) -> int:
+        """The number of a new sequence that takes nothing else."""
+        self.clusters.append(0)
+        self.used.append({})
+        return len(self.clusters) - 1
+
+    def place(self, length: int, source: int, cluster: int) -> tuple[int, int]:
+        """The sequence that takes the text, and where in it. ``source`` and ``cluster`` are single bits, or 0."""
+        best = None
+        for closed, rooms in self.open.items():
+            if closed & source:
+                continue
+            at = bisect_left(rooms, (length,))
+            while at < len(rooms) and self.clusters[rooms[at][1]] & cluster:
+                at += 1
+            if at < len(rooms) and (best is None or rooms[at] < best[0]):
+                best = rooms[at], closed, at
+        if best:
+            (room, number), closed, at = best
+            del self.open[closed][at]
+        else:
+            room, number, closed = self.capacity, self.full(), 0
+        self.clusters[number] |= cluster
+        used = self.used[number]
+        used[source] = used.get(source, 0) + length
+        if used[source] >= self.limit:
+            closed |= source
+        if room > length:
+            insort(self.open.setdefault(closed, []), (room - length, number))
+        return number, self.capacity - room
+
+
+def fill(rows: list[tuple], capacity: int, source_share: float) -> list[tuple]:
     """``(sequence, offset, id, start, length)`` for ``(id, length, source, cluster)`` rows."""
     alike = Counter(r[3] for r in rows if r[3] is not None)
-    cluster_bit = {c: i for i, (c, n) in enumerate(alike.items()) if n > 1}
-    source_bit: dict = {}
-    dealt = Counter()
-    open_, out = Sequences(capacity), []
+    clusters = {c: 1 << i for i, c in enumerate(c for c, n in alike.items() if n > 1)}
+    sources = {s: 1 << i for i, s in enumerate(dict.fromkeys(r[2] for r in rows if r[2] is not None))}
+    open_, out = Sequences(capacity, source_share), []
     for doc_id, length, source, cluster in sorted(rows, key=lambda r: (-(r[1] % capacity or r[1] and capacity), r[0] is None, r[0] or 0)):
         start = 0
         while length - start > capacity:
-            out.append((open_.count, 0, doc_id, start, capacity))
-            open_.count += 1
+            out.append((open_.full(), 0, doc_id, start, capacity))
             start += capacity
-        bits = 0
-        if source is not None:
-            first = source_bit.setdefault(source, len(source_bit) * per_source)
-            bits = 1 << (first + dealt[source] % per_source)
-            dealt[source] += 1
-        own = 1 << cluster_bit[cluster] if cluster in cluster_bit else 0
-        sequence, offset = open_.place(length - start, bits, own)
+        sequence, offset = open_.place(length - start, sources.get(source, 0), clusters.get(cluster, 0))
         out.append((sequence, offset, doc_id, start, length - start))
     return out
 
 
 def pack(docs: DataFrame, length: Column, capacity: int, id_col: str = "doc_id", source_col: str = "source",
-         cluster: Column | None = None, per_source: int = 8, group_rows: int = 20_000) -> DataFrame:
+         cluster: Column | None = None, source_share: float = 0.5, group_rows: int = 20_000) -> DataFrame:
     """One row per piece: ``group, sequence`` name its sequence, ``offset`` its place there,
     ``doc_id, start, length`` the part of the text, all in the unit of ``length``.
     """
@@ -104,7 +101,7 @@ def pack(docs: DataFrame, length: Column, capacity: int, id_col: str = "doc_id",
         group, held = None, []
 
         def done():
-            found = fill(held, capacity, per_source)
+            found = fill(held, capacity, source_share)
             columns = [pa.array(c, pa.int64()) for c in zip(*found)]
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(found), group)), *columns],
                                               names=["group", "sequence", "offset", "doc_id", "start", "length"])
