@@ -16,7 +16,7 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
+BLOCK = 1024
 _BANDS = 32
 _REFRESH = 32
 _U = np.uint64

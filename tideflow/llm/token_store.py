@@ -18,7 +18,8 @@ from . import range_coder
 from .common import workers_ready
 from .wordwise import WordwiseEncoder
 
-FRAME_IDS = 4 << 20
+FRAME_IDS = 1 << 20
+KEPT_WORDS = 80_000  # of which a task remembers the ids; at times twice as many
 FRAME = ("part INT, before BIGINT, vocabulary INT, docs ARRAY<STRUCT<doc_id: BIGINT, n: BIGINT>>, "
          "blocks ARRAY<STRUCT<n: INT, crc: BIGINT, data: BINARY>>")
 _FRAME = pa.schema([
@@ -40,7 +41,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str =
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text")))
 
     def frames(batches):
-        encoder, part = WordwiseEncoder(tokenizer, spaced=False), TaskContext.get().partitionId()
+        encoder, part = WordwiseEncoder(tokenizer, spaced=False, entries=KEPT_WORDS), TaskContext.get().partitionId()
         vocabulary = max(encoder.library.get_vocab_size(), end_id + 1)
         end, before, docs, ids, held = np.array([end_id], encoder.kind).tobytes(), 0, [], [], 0
 
