@@ -51,3 +51,17 @@ def test_a_path_is_never_copied_twice(spark, scratch):
     assert arrive(("a.txt", 3, b"third"), ("c.txt", 1, b"c")) == {"c.txt": b"c"}
     assert sorted(n for n in os.listdir(f"{scratch}/out") if not n.endswith(".crc")) == ["c.txt"]
     assert os.listdir(f"{scratch}/out-staging") == []
+
+
+def test_event_log_resumes_after_the_last_transaction(spark, scratch):
+    from oracle import rows_of_spark
+    from tideflow.sources.tables import read_table
+    events = read_table(spark, tables("odd"), "fs_events")
+    for upto in (400, 400, 900, 5000):
+        new = events.where(f"txid <= {upto}").repartition(3)  # in no order, earlier ones once more
+        new.write.mode("overwrite").parquet(f"{scratch}/fs_events.parquet")
+        log = Fi.fs_event_log(spark, scratch, work=f"{scratch}/work")
+        assert rows_of_spark(log) == rows_of_spark(Fi.fs_event_log_batch(spark, scratch))
+    first = spark.read.parquet(f"{scratch}/work/log/run=0").selectExpr("spark_partition_id() AS p", "txid").collect()
+    assert [r.txid for r in first] == sorted(r.txid for r in first)
+    assert spark.read.parquet(f"{scratch}/work/log/run=1").count() == 0

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from tideflow.operators.sequence import DEFAULT_CHUNK_SPAN, sequence_ranks
 
+PAIR_BLOCK = 1024  # events of one step that travel together where every pair is a match
+
 
 def rank_steps(
     df: DataFrame,
@@ -174,16 +176,23 @@ def _with_runs(xs: DataFrame, ranked: DataFrame, s: str, min_k: int = 1,
 
 
 def any_followed(ranked: DataFrame, a: str, b: str) -> DataFrame:
-    """Every ``a`` with every later ``b``: the output grows with their product per key."""
-    totals = _totals(ranked, b)
-    xs = _step(ranked, a).select("key", (F.col(f"{b}_count") + 1).alias("_lo"), F.col("ev").alias("x"))
-    xs = xs.join(totals, "key").where(F.col("_lo") <= F.col(f"_total_{b}"))
-    # Each a row fans out to every later b; spread the a rows by ordinal first so
-    # that the a rows of one hot chunk do not all fan out in the same task.
-    xs = xs.repartition("key", "_lo")
-    pairs = xs.select("key", "x", F.explode(F.sequence("_lo", f"_total_{b}")).alias("_o"))
-    ys = _step(ranked, b).select("key", F.col(f"{b}_count").alias("_o"), F.col("ev").alias("y"))
-    return pairs.join(ys, ["key", "_o"]).select("key", F.array("x", "y").alias("cap"))
+    """Every ``a`` with every later ``b``: the output grows with their product per key.
+
+    Events travel in blocks of at most ``PAIR_BLOCK``, and pairs are formed only once a block of
+    ``a`` has met one of ``b``, so the shuffle grows with pairs of blocks, not of events.
+    """
+    def blocks(step: str, row, name: str) -> DataFrame:
+        return _step(ranked, step).groupBy("key", F.floor((F.col(f"{step}_count") - 1) / PAIR_BLOCK).alias(f"_{name}_block")).agg(
+            F.collect_list(row).alias(name))
+
+    later = F.struct(F.col(f"{b}_count").alias("after"), F.col("ev").alias("x"))
+    xs = blocks(a, later, "xs").join(_totals(ranked, b), "key").where(F.array_min("xs.after") < F.col(f"_total_{b}"))
+    first = F.floor(F.array_min("xs.after") / PAIR_BLOCK)
+    last = F.floor((F.col(f"_total_{b}") - 1) / PAIR_BLOCK)
+    met = xs.select("key", "xs", F.explode(F.sequence(first, last)).alias("_ys_block")).join(
+        blocks(b, F.struct(F.col(f"{b}_count").alias("at"), F.col("ev").alias("y")), "ys"), ["key", "_ys_block"])
+    return (met.select("key", "ys", F.explode("xs").alias("a")).select("key", "a", F.explode("ys").alias("b"))
+            .where("b.at > a.after").select("key", F.array("a.x", "b.y").alias("cap")))
 
 
 def next_then_loop(ranked: DataFrame, a: str, b: str) -> DataFrame:

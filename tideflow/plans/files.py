@@ -12,7 +12,7 @@ from tideflow.session import fresh_dir
 from tideflow.sources.folders import (COPIED_SCHEMA, FILE_SCHEMA, copy_files, direct_children, first_versions,
                                       read_folder)
 from tideflow.sources.tables import read_table, read_table_stream
-from tideflow.streaming.sinks import merge_new_rows, read_merged, versions
+from tideflow.streaming.sinks import latest_version, merge_new_rows, read_merged, versions
 
 EVENT_LOG_SCHEMA = ("txid BIGINT, seq_in_tx INT, kind STRING, path STRING, owner STRING, "
                     "src_path STRING, dst_path STRING")
@@ -21,17 +21,24 @@ LANDING = "file:/landing/inbox/"
 
 
 def fs_event_log(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The file-system event log consumed as a stream, one row per event, reduced to the
-    fields its kind carries.
+    """The file-system event log in the order of its transactions, one row per event, reduced to
+    the fields its kind carries.
 
-    The stream's checkpoint records how far the log was consumed, so a restart
-    resumes after the last processed events; repeated events are kept once.
+    The last transaction taken is stored beside the log. A later run reads only what comes after
+    it, whatever files the events lie in, and adds that to the log; a run that was cut short is
+    done again in place.
     """
     base = work or fresh_dir(spark, "fs-events")
-    events = read_table_stream(spark, folder, "fs_events")
-    merge_new_rows(project_events(events), ["txid", "seq_in_tx"], f"{base}/log",
-                   f"{base}/checkpoint").awaitTermination()
-    return read_merged(spark, f"{base}/log", EVENT_LOG_SCHEMA)
+    events, done = read_table(spark, folder, "fs_events"), versions(spark, f"{base}/last")
+    last = latest_version(spark, f"{base}/last", "txid BIGINT").first()["txid"] if done else None
+    if last is not None:
+        events = events.where(F.col("txid") > last)
+    run, order = len(done), ["txid", "seq_in_tx"]
+    project_events(events.dropDuplicates(order)).repartitionByRange(*order).sortWithinPartitions(*order) \
+        .write.mode("overwrite").parquet(f"{base}/log/run={run}")
+    log = read_merged(spark, f"{base}/log", EVENT_LOG_SCHEMA)
+    log.agg(F.max("txid").alias("txid")).write.mode("overwrite").parquet(f"{base}/last/v={run}")
+    return log
 
 
 def fs_event_log_batch(spark: SparkSession, folder: str) -> DataFrame:
