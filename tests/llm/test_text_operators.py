@@ -220,6 +220,18 @@ def test_wrapped_and_repeated_license_notices():
         assert [f["license"] for f in scanner.scan(text)] == [name for name, _ in license_scan.NOTICES for _ in range(3)]
 
 
+def test_licenses_that_share_most_of_their_text_are_told_apart():
+    scanner = license_scan.Scanner(license_scan.NOTICES)
+    texts = {name: text for name, text in license_scan.NOTICES}  # the longest of each
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "0BSD", "GPL-3.0-or-later", "AGPL-3.0-or-later", "MIT"} <= texts.keys()
+    for name, text in texts.items():
+        words = text.split(" ")
+        if len(words) > 20:
+            words[len(words) // 2] = "altered"
+            (found,) = scanner.scan("Intro. " + " ".join(words) + " Outro.")
+            assert found["license"] == name and len(found["differences"]) == 1
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header>
 <div class="cookie-notice"><p>We use cookies to make this site work for you.</p></div><div id=content>%s</div>
 <aside>Also read this</aside><section class=comments><p>Great article, I have read it twice already!</p></section>
