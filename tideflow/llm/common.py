@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tideflow.session import fresh_dir, ship_package
 
@@ -51,3 +53,9 @@ def matrix(column: pa.Array, dim: int) -> np.ndarray:
 def utf8(column: pa.Array) -> list[bytes]:
     """Each text of a string column as UTF-8 bytes, null as empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+
+
+@F.pandas_udf(StringType())
+def whole_characters(raw: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, less the pieces of characters that a cut went through."""
+    return raw.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")

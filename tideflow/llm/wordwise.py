@@ -8,6 +8,7 @@ or format characters, on whose class libraries disagree, are encoded whole.
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -32,6 +33,7 @@ class WordwiseEncoder:
     """
 
     def __init__(self, path: str, spaced: bool, entries: int = 300_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; threads would only hold memory
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
@@ -47,7 +49,9 @@ class WordwiseEncoder:
             known = new.intersection(old)
             young.update((w, old[w]) for w in known)
             unseen = list(new.difference(known))
-            young.update(zip(unseen, self.library_ids(unseen)))
+            for at in range(0, len(unseen), 2000):  # what the library returns for a word takes far more room than its ids
+                some = unseen[at:at + 2000]
+                young.update(zip(some, self.library_ids(some)))
         get = young.__getitem__
         out = [b"".join(map(get, s)) if s is not None else self.library_ids([t])[0] for s, t in zip(split, texts)]
         if len(young) > self.entries:
