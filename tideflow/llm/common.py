@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,12 +51,19 @@ def matrix(column: pa.Array, dim: int) -> np.ndarray:
     return out
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Record batches in pieces, so that what a task works out for a piece is gone before the next."""
+    for b in batches:
+        for at in range(0, b.num_rows, rows):
+            yield b.slice(at, rows)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """Each text of a string column as UTF-8 bytes, null as empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-@F.pandas_udf(StringType())
-def whole_characters(raw: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def whole_characters(raw: pa.Array) -> pa.Array:
     """UTF-8 bytes as text, less the pieces of characters that a cut went through."""
-    return raw.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
+    return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in raw.to_pylist()], pa.string())

@@ -40,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import stored, utf8, workers_ready
+from .common import slices, stored, utf8, workers_ready
 from .components import components
 from .hashing import Spans, mix
 
@@ -244,7 +244,7 @@ def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         (among if among is not None else F.lit(True)).alias("among"))
 
     def keyed(batches):
-        for b in batches:
+        for b in slices(batches):
             sets = ngram_sets(utf8(b["text"]), words)
             keys = [block_keys(s, percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -321,13 +321,13 @@ def _compared(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: int
     """``pairs(a, b)`` with ``linked``, ``marks``, the n-grams in one of both sets, their ``parity``, and ``most``,
     how many may be in only one of ``b`` and a set that it links to."""
     def sets(batches):
-        for b in batches:
+        for b in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [b["node"], b["copies"], pa.array([s.tobytes() for s in ngram_sets(utf8(b["text"]), words)], pa.binary())],
                 names=["node", "copies", "grams"])
 
     def check(batches):
-        for b in batches:
+        for b in slices(batches):
             x, y = ([np.frombuffer(v, np.uint64) for v in b[c].to_pylist()] for c in ("x", "y"))
             found = [np.setxor1d(p, q, assume_unique=True) for p, q in zip(x, y)]
             yield pa.RecordBatch.from_arrays(
