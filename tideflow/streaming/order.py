@@ -30,12 +30,11 @@ class OrderedState:
 
     def release(self, arrived: DataFrame | None, version: int) -> DataFrame:
         """The events now due, each after all earlier ones of its key; ``arrived`` is None at the end of input."""
-        held = latest_version(self.spark, f"{self.path}/held", self.schema, before=version)
+        split = latest_version(self.spark, f"{self.path}/split", f"{self.schema}, _due BOOLEAN", before=version)
         last = latest_version(self.spark, f"{self.path}/last", LAST, before=version)
         if last is None:
             last = self.spark.createDataFrame([], LAST)
-        if held is None:
-            held = self.spark.createDataFrame([], self.schema)
+        held = self.spark.createDataFrame([], self.schema) if split is None else split.where("NOT _due").drop("_due")
         rows = held if arrived is None else arrived.select(held.columns).unionByName(held)
         rows = (rows.dropDuplicates(["key", self.order]).join(last, "key", "left")
                 .where(F.col("last").isNull() | (F.col(self.order) > F.col("last"))))
@@ -46,7 +45,6 @@ class OrderedState:
          .select(*held.columns, "_due").write.mode("overwrite").parquet(path))
         split = self.spark.read.schema(f"{self.schema}, _due BOOLEAN").parquet(path)
         ready = split.where("_due").drop("_due")
-        split.where("NOT _due").drop("_due").write.mode("overwrite").parquet(f"{self.path}/held/v={version}")
         (ready.select("key", F.col(self.order).alias("last")).unionByName(last).groupBy("key")
          .agg(F.max("last").alias("last")).write.mode("overwrite").parquet(f"{self.path}/last/v={version}"))
         return ready
