@@ -276,18 +276,16 @@ def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # they share all but H of the larger one, hence one of the first H + 1 in any common
     # order; with the rarest first, few other rows have them too.
     # Only hubs whose rows are still apart need it.
-    pairs = (compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "most", "parity", "marks").join(joined, "node", "left")
-             .withColumn("part", F.coalesce("component", "node")).drop("component"))
+    pairs = (compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "most", F.size("marks").alias("differ"), "parity", "marks")
+             .join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"))
     mixed = pairs.groupBy("hub").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("hub")
-    pairs = stored(pairs.join(mixed, "hub").withColumn("differ", F.size("marks")).withColumn("pair", F.monotonically_increasing_id()),
-                   "ngram-mixed")
-    marks = pairs.select("hub", "pair", "most", "differ", F.explode("marks").alias("mark"))
+    marks = pairs.join(mixed, "hub", "left_semi").select("hub", "node", "most", "differ", F.explode("marks").alias("mark"))
     often = marks.groupBy("hub", "mark").agg(F.count("*").alias("often")).where("often > 1")
-    pair = Window.partitionBy("pair")
+    pair = Window.partitionBy("hub", "node")
     # N-grams that no other row has come first in the order; they are only counted.
     place = F.col("differ") - F.count("*").over(pair) + F.row_number().over(pair.orderBy("often", "mark"))
-    marked = (marks.join(often, ["hub", "mark"]).withColumn("place", place).where("place <= most + 1").select("pair", "mark")
-              .join(pairs.drop("marks"), "pair"))
+    marked = (marks.join(often, ["hub", "mark"]).withColumn("place", place).where("place <= most + 1").select("hub", "node", "mark")
+              .join(pairs.drop("marks"), ["hub", "node"]))
     apart = (marked.groupBy("hub", "mark").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
              .where("lo < hi").select("hub", "mark"))
     marked = stored(marked.join(apart, ["hub", "mark"]), "ngram-apart")
