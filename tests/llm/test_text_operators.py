@@ -3,7 +3,9 @@
 import hashlib
 import os
 import random
+import re
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tideflow.llm import (chunked_bpe, html_text, license_scan, ngram_join, packing, queries, range_coder,
                           suffix_dedup, token_store, toxicity)
+from tideflow.llm.common import stored
 
 TEXTS = "doc_id BIGINT, text STRING, source STRING, kept STRING, score INT"  # the last two clash with result names
 
@@ -98,6 +101,23 @@ def test_texts_that_share_an_id(spark):
         (0, d), (0, d), (3, c + " more"), (5, ""), (5, a), (5, b), (8, d)]
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().iterator()
+        names = set()
+        while files.hasNext():
+            names.add(files.next().getName())
+        return {n for n in names if n.startswith("shuffle_")}
+
+    before = shuffled()
+    table = stored(spark.range(1000).repartition(4, "id"), "numbers")
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:  # they are removed in the background
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 1000
+
+
 def test_similar_texts_of_an_empty_table(spark):
     assert ngram_join.similar_texts(_texts(spark, [])).count() == 0
 
@@ -210,6 +230,13 @@ def test_near_copies_are_packed_apart(spark, scratch):
     assert len(set(held)) == len(held)
 
 
+def test_packing_shuffles_lengths_instead_of_texts(spark, scratch):
+    _texts(spark, [(i, f"some words of text {i}") for i in range(9)]).write.parquet(os.path.join(scratch, "documents.parquet"))
+    plan = queries.packed_sequences(spark, scratch)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    join = next(i for i, line in enumerate(plan) if "Join" in line)
+    assert "AS n_bytes#" in plan[join + 1] and not re.search(r"[\[ ]text#\d+[,\]]", plan[join + 1])
+
+
 def test_wrapped_and_repeated_license_notices():
     scanner = license_scan.Scanner(license_scan.NOTICES)
     for name, notice in license_scan.NOTICES:

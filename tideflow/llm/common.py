@@ -12,16 +12,24 @@ from pyspark.sql.types import StringType
 
 from tideflow.session import fresh_dir, ship_package
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Cuts the lineage there: a lost executor costs the tasks it ran, never the
-    steps before the table.
+    steps before the table. The shuffle files behind the table are removed as soon as
+    it is written.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.select("*").write.parquet(path)  # a new plan, since a plan keeps the setting it was made with
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

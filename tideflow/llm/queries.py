@@ -84,8 +84,9 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences; copies and near copies never share one."""
-    docs = ngram_join.with_group(read_table(spark, folder, "documents"), "near_copies", words=5, percent=80)
-    return packing.pack(docs, F.octet_length("text"), SEQUENCE_BYTES, cluster=F.col("near_copies"))
+    docs = read_table(spark, folder, "documents").withColumn("n_bytes", F.octet_length("text"))
+    docs = ngram_join.with_group(docs, "near_copies", words=5, percent=80)
+    return packing.pack(docs, F.col("n_bytes"), SEQUENCE_BYTES, cluster=F.col("near_copies"))
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
