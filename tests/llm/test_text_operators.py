@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tideflow.llm import (chunked_bpe, html_text, license_scan, ngram_join, packing, queries, range_coder,
                           suffix_dedup, token_store, toxicity)
+from tideflow.llm import components as components_of
 from tideflow.llm.common import stored
 
 TEXTS = "doc_id BIGINT, text STRING, source STRING, kept STRING, score INT"  # the last two clash with result names
@@ -101,6 +102,25 @@ def test_texts_that_share_an_id(spark):
         (0, d), (0, d), (3, c + " more"), (5, ""), (5, a), (5, b), (8, d)]
 
 
+def test_components_of_chains_and_stars(spark):
+    rng = random.Random(4)
+    links = [(i, i + 1) for i in range(100, 140)] + [(200, i) for i in range(201, 220)] + [(7, 7)]
+    links += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)]
+    want = {n: n for pair in links for n in pair}
+    for _ in want:
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
+    got = components_of.components(spark.createDataFrame(links, "a BIGINT, b BIGINT")).collect()
+    assert sorted(map(tuple, got)) == sorted((n, c) for n, c in want.items() if n != c)
+
+
+def test_settled_components_take_no_round(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components_of, "stored", lambda df, purpose: tables.append(purpose) or stored(df, purpose))
+    got = components_of.components(spark.createDataFrame([(1, i) for i in range(2, 9)], "a BIGINT, b BIGINT")).collect()
+    assert sorted(map(tuple, got)) == [(i, 1) for i in range(2, 9)] and len(tables) == 1
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def shuffled():
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().iterator()

@@ -15,9 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     and then its smaller neighbours at the smallest of them, which at least halves the
     distances; no task sees more than the links it joins.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
-    before = None
-    while True:
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(),
+                   "component-links")
+    while not _settled(links):
         both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionAll(links.select("lo", "hi"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         larger = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
@@ -27,7 +27,11 @@ def components(links: DataFrame) -> DataFrame:
                 F.struct("hi", F.col("m").alias("lo")),
                 F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("x"))
             .select("x.*").where("hi <> lo").distinct(), "component-links")
-        after = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if after == before:
-            return links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-        before = after
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and that one has none."""
+    ends = links.select(F.col("hi").alias("u"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+        links.select("lo", F.lit(0), F.lit(1)))
+    return ends.groupBy("u").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 OR up = 1 AND down = 1").isEmpty()

@@ -295,7 +295,9 @@ def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         f"AND abs(x.differ - y.differ) <= least(x.most, y.most) AND {_PARTED} <= least(x.most, y.most)"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
     second = stored(second, "ngram-second")
-    joined = components(links.unionAll(_compared(texts, classes, second, words, percent).where("linked").select("a", "b")))
+    if not second.isEmpty():
+        more = _compared(texts, classes, second, words, percent).where("linked").select("a", "b")
+        joined = components(joined.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(more))
     groups = (classes.select("same", "node").join(joined, "node", "left")
               .select("same", F.coalesce("component", "node").alias("group")))
     return (rows.select("row_key", "doc_id", "n_shingles", "among", "same").join(groups, "same", "left")
