@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.llm import ngram_join, packing, queries, suffix_dedup, toxicity
-from tideflow.llm.common import stored, whole_characters
+from tideflow.llm.common import stored
 from tideflow.sources.tables import read_table
 
 
@@ -35,8 +35,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, less the passages of 200 bytes and more that occur more than once."""
-    left = suffix_dedup.without_repeats(docs)
-    return left.withColumn("text", whole_characters("kept")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = suffix_dedup.without_repeats(docs, as_text=True)
+    return left.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,6 +54,13 @@ def test_each_stage_does_its_part(spark, folder):
     assert [cut[i] or "" for i in ODD] == ["", "", " \n", "one"]
 
 
+def test_passages_are_cut_out_with_one_python_worker_for_each_task(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cut = corpus_pipeline.without_shared_passages(spark, docs, folder)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan  # the latter would start a worker of its own
+
+
 def test_the_whole_pipeline_packs_what_is_left(spark, folder):
     places = corpus_pipeline.run(spark, folder).collect()
     packed = {}

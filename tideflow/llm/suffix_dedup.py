@@ -170,9 +170,11 @@ def _spans(at: np.ndarray) -> list[dict]:
     return [{"from": int(p[0]), "to": int(p[-1]) + 1} for p in np.split(at, cut)]
 
 
-def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, bucket_bytes: int = 1 << 20) -> DataFrame:
+def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, bucket_bytes: int = 1 << 20,
+                    as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept BINARY`` (the bytes that stay) and ``removed``, the maximal removed byte ranges.
 
+    With ``as_text``, ``kept`` is a string, less the pieces of characters that a cut went through.
     Columns of ``docs`` with these names are replaced.
     """
     spark = workers_ready(docs.sparkSession)
@@ -285,7 +287,8 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 200,
                 kept.append(left)
                 gone.append(out)
             at = b.schema.names.index("raw")
-            b = b.set_column(at, "kept", pa.array(kept, pa.binary()))
+            b = b.set_column(at, "kept", pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text
+                             else pa.array(kept, pa.binary()))
             yield b.set_column(at + 1, "removed", pa.array(gone, span))
 
     rest = [c for c in docs.columns if c != text_col]
@@ -293,7 +296,7 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 200,
         F.xxhash64(text).alias("__own"), F.struct(*rest).alias("row") if rest else F.struct(F.lit(0)).alias("row"),
         F.col(text_col).alias("raw")).join(marks.withColumnRenamed("own", "__own"), "__own", "left"))
     row_type = dict(joined.dtypes)["row"]
-    done = joined.select("row", "raw", "marks").mapInArrow(removed, f"row {row_type}, kept BINARY, removed {spans}")
+    done = joined.select("row", "raw", "marks").mapInArrow(removed, f"row {row_type}, kept {'STRING' if as_text else 'BINARY'}, removed {spans}")
     return done.select(*(F.col("row")[c].alias(c) for c in rest), "kept", "removed")
 
 
