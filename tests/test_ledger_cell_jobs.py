@@ -24,6 +24,19 @@ def test_job_equals_sql(spark, name, sql, scale):
     assert_same(getattr(G, name)(spark, folder), folder, sql)
 
 
+def test_only_invalid_lines_are_shuffled_to_the_quarantine(spark):
+    # Lines made up for the test: copies, an empty one, one without text and one without a number.
+    lines = spark.createDataFrame(
+        [("f", 1, "1,a,5,2026-03-02 10:00:00"), ("f", 2, "x"), ("f", 2, "x"), ("f", 3, ""), ("f", 4, None), ("f", None, "x")],
+        "file STRING, line_no BIGINT, line STRING")
+    bad = G.invalid_lines(lines)
+    assert sorted((r["line_no"], r["line"], r["reason"]) for r in bad.collect()) == [
+        (2, "x", "expected 4 fields, found 1"), (3, "", "empty line"),
+        (4, None, "id is not a non-negative 64-bit decimal integer")]
+    plan = bad._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.rindex("Filter") > plan.rindex("Exchange")
+
+
 def test_timer_rows_of_the_nine_row_example(spark):
     # Rows 1..9 cycle through types a, b, c with amount 100 * i at second i.
     from pyspark.sql import functions as F

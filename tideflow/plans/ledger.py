ledger_cells_load: shuffle only invalid lines to the quarantine

Symptom: to quarantine a few invalid lines, every ledger line was shuffled a second time and read twice for a join.
Evidence: on the larger test input the quarantine took 6 MB of shuffle writes and 12 MB of reads for 9,844 of 260,036 lines.
Fix: pick out invalid lines, with their text, before copies are dropped; the join for the text is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 421 -> 376 s, shuffle 0.61 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1365 -> 1004 s, shuffle 3.63 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.44 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 408 -> 356 s, shuffle 0.61 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -49,8 +49,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return bind_fields(lines.dropDuplicates(["file", "line_no"]))
 
 
-def bind_fields(lines: DataFrame) -> DataFrame:
-    """The lines of :func:`parse_lines`, copies included, so that it also works on a stream."""
+def bind_fields(lines: DataFrame, with_line: bool = False) -> DataFrame:
+    """The lines of :func:`parse_lines`, copies included, so that it also works on a stream.
+
+    ``with_line`` keeps the text as well.
+    """
+    text = ["line"] if with_line else []
     p = lines.select("file", "line_no", "line",
                         field_count(F.col("line")).alias("_n"),
                         F.from_csv("line", FIELDS, CSV_OPTIONS).alias("f"))
@@ -65,11 +69,11 @@ def bind_fields(lines: DataFrame) -> DataFrame:
               .when(amount.isNull(), F.lit("amount is not a 32-bit decimal integer"))
               .when(ts.isNull(), F.lit("timestamp is not a valid yyyy-MM-dd HH:mm:ss time")))
     parsed = p.select("file", "line_no", reason.alias("reason"), id_.alias("id"), type_.alias("type"),
-                      amount.alias("amount"), ts.alias("ts"))
+                      amount.alias("amount"), ts.alias("ts"), *text)
     valid = F.col("reason").isNull()
     return parsed.select(
         "file", "line_no", valid.alias("valid"),
-        *[F.when(valid, F.col(c)).alias(c) for c in ("id", "type", "amount", "ts")], "reason")
+        *[F.when(valid, F.col(c)).alias(c) for c in ("id", "type", "amount", "ts")], "reason", *text)
 
 
 def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,14 +84,20 @@ ROWS_SCHEMA = "file STRING, line_no BIGINT, id BIGINT, type STRING, amount INT,
 QUARANTINE_SCHEMA = "file STRING, line_no BIGINT, line STRING, reason STRING"
 
 
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """``file, line_no, line, reason`` of every distinct invalid line that has a file and a number.
+
+    They are picked out before copies are dropped, so that valid lines are not shuffled.
+    """
+    bad = bind_fields(lines, with_line=True).where(~F.col("valid")).dropna(subset=["file", "line_no"])
+    return bad.select("file", "line_no", "line", "reason").dropDuplicates(["file", "line_no"])
+
+
 def write_parsed(parsed: DataFrame, lines: DataFrame, output: str) -> None:
     """Valid rows to the typed table ``rows``; invalid lines, with their text, to ``quarantine``."""
     parsed.where("valid").select(*[c.split(" ")[0] for c in ROWS_SCHEMA.split(", ")]) \
         .write.mode("overwrite").parquet(f"{output}/rows")
-    bad = parsed.where(~F.col("valid")).select("file", "line_no", "reason")
-    text = lines.dropDuplicates(["file", "line_no"]).select("file", "line_no", "line")
-    bad.join(text, ["file", "line_no"]).select("file", "line_no", "line", "reason") \
-        .write.mode("overwrite").parquet(f"{output}/quarantine")
+    invalid_lines(lines).write.mode("overwrite").parquet(f"{output}/quarantine")
 
 
 def ledger_csv_parse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
