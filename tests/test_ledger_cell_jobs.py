@@ -71,6 +71,21 @@ def test_cell_table_put_is_idempotent(spark, scratch):
     assert table.writes().count() == first == puts.dropDuplicates(["put_id"]).count()
 
 
+def test_writes_with_distinct_ids_are_not_shuffled_by_id(spark, scratch):
+    from tideflow.operators.cells import CellTable
+    table = CellTable(spark, scratch + "/cells")
+    table.create_if_absent()
+    puts = spark.createDataFrame([(i, b"r", "f", "q", b"v", i) for i in (1, 1, 2)], table.schema)
+    assert table.unstored(puts).count() == 2
+    once = puts.where("put_id = 2")
+    plan = table.unstored(once, distinct=True)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+    table.put(once, distinct=True)
+    table.put(once, distinct=True)
+    assert [r["put_id"] for r in table.writes().collect()] == [2]
+    assert [r["put_id"] for r in table.unstored(puts).collect()] == [1]
+
+
 def test_int_and_text_cells_read_back(spark):
     # One row with an int cell and a text cell, as in the classic put/get example.
     from pyspark.sql import functions as F

ledger_cells_load: store cell writes without shuffling them by id first

Symptom: two cells for every ledger row were shuffled by their id to drop copies, although lines are kept once before and so no id comes twice.
Evidence: on the larger test input that took 11 MB of the 46 MB of shuffle writes, and its output was read twice.
Fix: a caller of the cell table can say that its writes have distinct ids; the ledger load does.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 421 -> 376 s, shuffle 0.61 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1365 -> 1004 s, shuffle 3.63 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.44 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 408 -> 356 s, shuffle 0.61 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -69,13 +69,23 @@ class CellTable:
     def writes(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def put(self, puts: DataFrame) -> None:
-        """Store writes ``put_id, row_key, family, qualifier, value, version`` not stored yet."""
+    def unstored(self, puts: DataFrame, distinct: bool = False) -> DataFrame:
+        """Those of ``puts`` that are not stored yet, one for each id.
+
+        ``distinct`` says that no two of them share an id, which saves a shuffle by id.
+        """
+        fresh = puts.select("put_id", *CELL, "value", "version")
+        if not distinct:
+            fresh = fresh.dropDuplicates(["put_id"])
+        return fresh.join(self.writes().select("put_id"), "put_id", "left_anti")
+
+    def put(self, puts: DataFrame, distinct: bool = False) -> None:
+        """Store writes ``put_id, row_key, family, qualifier, value, version`` not stored yet.
+
+        ``distinct`` is as in :meth:`unstored`.
+        """
         self.create_if_absent()
-        fresh = puts.select("put_id", *CELL, "value", "version").dropDuplicates(["put_id"])
-        stored = self.writes().select("put_id")
-        fresh = fresh.join(stored, "put_id", "left_anti")
-        (fresh.repartitionByRange("family", "row_key").sortWithinPartitions("family", "row_key")
+        (self.unstored(puts, distinct).repartitionByRange("family", "row_key").sortWithinPartitions("family", "row_key")
               .write.mode("append").partitionBy("family").parquet(self.path))
 
     def current(self) -> DataFrame:

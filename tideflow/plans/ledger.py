@@ -145,7 +145,7 @@ def ledger_cells_load(spark: SparkSession, folder: str, work: str | None = None)
     rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{base}/rows")
     table = CellTable(spark, f"{base}/cells", id_type="STRING")
     table.create_if_absent()
-    table.put(ledger_cells(rows))
+    table.put(ledger_cells(rows), distinct=True)
     return table.current()
 
 
