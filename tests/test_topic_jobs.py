@@ -83,3 +83,4 @@ def test_state_spans_cross_chunk_borders(spark):
     for chunk_span in (4, 1000):
         got = [tuple(r) for r in state_spans(df, "k", ["t"], "s", chunk_span=chunk_span).collect()]
         assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert state_spans(df.where("false"), "k", ["t"], "s").collect() == []

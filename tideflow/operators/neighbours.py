device_state_spans: number spans where they are and look ahead in one shuffle

Symptom: after the records were sorted, every row that begins a span was shuffled three more times: to number it, to find the first span of its device and to find the next span.
Evidence: on the larger test input those three shuffles wrote 29 MB of 70 MB; the last one carried the time and position of each row twice.
Fix: rows compared with their neighbours stay in order, so spans are numbered without a sort, and both look-ups share one shuffle without repeated columns.
Effect: at 1 GB of input CPU 418 -> 321 s, shuffle 0.71 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1053 -> 962 s, shuffle 4.25 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 428 -> 395 s, shuffle 0.71 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,16 +17,26 @@ from tideflow.operators.sequence import DEFAULT_CHUNK_SPAN
 
 
 def with_neighbours(df: DataFrame, position: str, columns: Sequence[str], before: int = 1, after: int = 1,
-                    chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                    chunk_span: int = DEFAULT_CHUNK_SPAN, chunk_col: str | None = None, in_order: bool = False) -> DataFrame:
     """Add ``before_1`` to ``before_<n>`` and ``after_1`` to ``after_<n>``: ``columns`` of the rows around each row.
 
     ``position`` is integral and consecutive; a neighbour that does not exist is null.
-    ``chunk_span`` exceeds ``before`` and ``after``.
+    ``chunk_span`` exceeds ``before`` and ``after``. ``chunk_col`` keeps the chunk of each row, for
+    scans over the same chunks. With ``in_order``, the result is sorted by ``position`` from partition
+    to partition, so that rows picked from it can be numbered without another sort.
     """
     at = F.col(position)
     homes = [F.floor((at + shift) / chunk_span) for shift in {0, before, -after}]
     chunk = Window.partitionBy("_chunk").orderBy(position)
-    around = {f"before_{i}": F.lag(F.struct(*columns), i).over(chunk) for i in range(1, before + 1)}
-    around |= {f"after_{i}": F.lead(F.struct(*columns), i).over(chunk) for i in range(1, after + 1)}
-    return (df.withColumn("_chunk", F.explode(F.array_distinct(F.array(*homes)))).withColumns(around)
-            .where(F.col("_chunk") == F.floor(at / chunk_span)).drop("_chunk"))
+
+    def neighbour(side, i: int):  # column by column: a struct would be shuffled next to the columns it is made of
+        row = F.struct(*[side(c, i).over(chunk).alias(c) for c in columns])
+        return F.when(side(position, i).over(chunk).isNotNull(), row)
+
+    around = {f"before_{i}": neighbour(F.lag, i) for i in range(1, before + 1)}
+    around |= {f"after_{i}": neighbour(F.lead, i) for i in range(1, after + 1)}
+    dealt = df.withColumn("_chunk", F.explode(F.array_distinct(F.array(*homes))))
+    if in_order:
+        dealt = dealt.repartitionByRange("_chunk")
+    found = dealt.withColumns(around).where(F.col("_chunk") == F.floor(at / chunk_span))
+    return found.withColumnRenamed("_chunk", chunk_col) if chunk_col else found.drop("_chunk")

@@ -23,11 +23,15 @@ _ROW_BITS = (1 << 33) - 1
 
 
 def sorted_with_index(df: DataFrame, order: Sequence[Column | str], index_col: str = "n",
-                      partitions: int | None = None) -> DataFrame:
-    """``df`` sorted by ``order`` (ascending, unique keys advised) plus a 0-based ``index_col``."""
+                      partitions: int | None = None, in_order: bool = False) -> DataFrame:
+    """``df`` sorted by ``order`` (ascending, unique keys advised) plus a 0-based ``index_col``.
+
+    ``in_order`` says that ``df`` is sorted by ``order`` already, within and from partition to
+    partition; the rows then stay where they are.
+    """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ordered = df if in_order else df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))))
     shared_root(spark)

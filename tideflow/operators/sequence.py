@@ -106,6 +106,7 @@ def running_max(
     inclusive: bool = False,
     chunk_span: int = DEFAULT_CHUNK_SPAN,
     distinct_order: bool = False,
+    chunk_col: str | None = None,
 ) -> DataFrame:
     """Add the largest ``value`` of earlier rows (or up to this row) in order.
 
@@ -116,10 +117,13 @@ def running_max(
     With ``distinct_order``, rows repeating a ``(keys, order)`` pair are copies
     and are kept once. Copies fall in the same chunk, so they are removed
     inside the shuffle that the scan needs anyway.
+
+    ``chunk_col`` replaces the default chunks as in :func:`sequence_ranks`; rows that are
+    already partitioned by it are not shuffled again.
     """
     keys = list(keys)
     cols = list(df.columns)
-    base = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)).cast("long"))
+    base = df.withColumn("_chunk", F.col(chunk_col) if chunk_col else F.floor(F.col(order) / F.lit(chunk_span)).cast("long"))
     if distinct_order:
         base = base.repartition(*keys, "_chunk").dropDuplicates([*keys, "_chunk", order])
     w_local = Window.partitionBy(*keys, "_chunk").orderBy(order)

@@ -27,12 +27,13 @@ def state_spans(rows: DataFrame, key: str, order: Sequence[str], state: str,
     time = order[0]
     ranked = sorted_with_index(rows.select(key, *order, state), [key, *order], "n")
     same_key = F.col("before_1").isNotNull() & F.col(f"before_1.{key}").eqNullSafe(F.col(key))
-    begins = (with_neighbours(ranked, "n", [key, state], 1, 0, chunk_span).withColumn("_first", ~same_key)
+    begins = (with_neighbours(ranked, "n", [key, state], 1, 0, chunk_span, in_order=True).withColumn("_first", ~same_key)
               .where(F.col("_first") | ~F.col(f"before_1.{state}").eqNullSafe(F.col(state))))
-    spans = sorted_with_index(begins.select(key, state, time, "n", "_first"), ["n"], "i")
+    spans = sorted_with_index(begins.select(key, state, time, "n", "_first"), ["n"], "i", in_order=True)
+    spans = with_neighbours(spans, "i", [time, "n", "_first"], 0, 1, chunk_span, chunk_col="chunk")
     spans = running_max(spans.withColumn("_own", F.when(F.col("_first"), F.col("i"))), [], "i", "_own", "_from", inclusive=True,
-                        chunk_span=chunk_span)
+                        chunk_col="chunk")
     following = F.when(~F.col("after_1._first"), F.col(f"after_1.{time}"))
-    return with_neighbours(spans, "i", [time, "n", "_first"], 0, 1, chunk_span).select(
+    return spans.select(
         key, (F.col("i") - F.col("_from")).alias("span_no"), state, F.col(time).alias("started"), following.alias("ended"),
         (F.coalesce("after_1.n", F.lit(ranked.count())) - F.col("n")).alias("records"))
