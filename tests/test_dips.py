@@ -4,10 +4,13 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import duck
 from tablepaths import tables
+from tideflow.operators import dips
 from tideflow.operators.dips import find_dips
+from tideflow.operators.ordering import sorted_with_index
 from tideflow.plans import ledger
 
 
@@ -51,6 +54,26 @@ def test_dips_equal_a_search_across_chunk_borders(spark, chunk_span):
     assert _found(spark, rows, chunk_span=chunk_span) == sorted(_search(rows))
 
 
+def test_rows_without_a_key_are_one_key(spark):
+    rows = [(k, i, v) for k in ("a", None) for i, v in enumerate([5, 3, 4, 2, 1, 6, 6, 2, 9])]
+    df = spark.createDataFrame(rows, "k STRING, n INT, v INT").repartition(3)
+    got = {k: sorted((r["first"]["n"], r["last"]["n"]) for r in find_dips(df, "k", ["n"], "v", chunk_span=4).where(F.col("first.k").eqNullSafe(k)).collect())
+           for k in ("a", None)}
+    assert got["a"] == got[None] == [(0, 2), (3, 5), (6, 8)]
+
+
+def test_rows_are_sorted_once(spark, monkeypatch):
+    sorts = []
+
+    def noted(*args, in_order=False, **kwargs):
+        sorts.append(not in_order)
+        return sorted_with_index(*args, in_order=in_order, **kwargs)
+
+    monkeypatch.setattr(dips, "sorted_with_index", noted)
+    assert len(_found(spark, [("a", n, n % 3) for n in range(9)])) == 1
+    assert sum(sorts) == 1
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_ledger_dips_equal_a_search(spark, scale):
     valid = duck(tables(scale)).execute(ledger._PARSED + "SELECT type, ts, file, line_no, amount FROM v").fetchall()

amount_dip_recognize: sort rows once and find and choose dips in one shuffle

Symptom: rows were sorted three times, and each sort was followed by another shuffle: to compare neighbours, to join the ends of runs and to choose between dips that touch.
Evidence: on the larger test input these six shuffles wrote 44 MB of 50 MB, and two of them were read twice; the last sort only counted dips.
Fix: run ends are numbered where they are, and touching dips are told apart by those numbers, in the shuffle that joins the run ends.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 422 -> 397 s, shuffle 0.53 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 176 -> 110 MB; at 6 GB of input CPU 1167 -> 1091 s, shuffle 3.18 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 437 -> 390 s, shuffle 0.53 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 176 -> 110 MB.

@@ -38,18 +38,21 @@ def find_dips(rows: DataFrame, partition: str, order: Sequence[str], value: str,
         return F.when(F.col(f"{one}.{partition}").eqNullSafe(F.col(f"{next_one}.{partition}"))
                       & F.col(one).isNotNull() & F.col(next_one).isNotNull(), change.cast("int"))
 
-    steps = with_neighbours(ranked, "n", ["row"], 1, 1, chunk_span).select(
+    steps = with_neighbours(ranked, "n", ["row"], 1, 1, chunk_span, in_order=True).select(
         "n", "row", F.col("after_1.row").alias("next"), way("before_1.row", "row").alias("way"), way("row", "after_1.row").alias("then"))
-    ends = sorted_with_index(steps.where("then IS NULL OR way IS DISTINCT FROM then").drop("then"), ["n"], "i")
+    # Only after a rise can a dip start a row later, so no other run end keeps its next row.
+    ends = steps.where("then IS NULL OR way IS DISTINCT FROM then").select(
+        "n", "row", F.when(F.col("way") == 1, F.col("next")).alias("next"), "way")
+    ends = sorted_with_index(ends, ["n"], "i", in_order=True)
 
-    around = with_neighbours(ends, "i", ["n", "row", "next", "way"], 2, 1, chunk_span)
+    around = with_neighbours(ends, "i", ["n", "row", "next", "way"], 2, 1, chunk_span, chunk_col="chunk")
     touches = F.coalesce((F.col("before_1.way") == 1) & (F.col("before_2.way") == -1), F.lit(False))
     dips = around.where("way = -1 AND after_1.way = 1").select(
-        "i", F.col("before_1").alias("top"), F.col("row").alias("lowest"), F.col("after_1").alias("end"), touches.alias("touches"),
+        "chunk", "i", F.col("before_1").alias("top"), F.col("row").alias("lowest"), F.col("after_1").alias("end"), touches.alias("touches"),
         (~touches | (F.col("n") - F.col("before_1.n") > 1)).alias("sure"))
-    dips = sorted_with_index(dips, ["i"], "d")
-    dips = running_max(dips.withColumn("_sure", F.when(F.col("sure"), F.col("d"))), [], "d", "_sure", "_last_sure", chunk_span=chunk_span)
-    one_before_taken = F.coalesce((F.col("d") - 1 - F.col("_last_sure")) % 2 == 0, F.lit(False))
+    dips = running_max(dips.withColumn("_sure", F.when(F.col("sure"), F.col("i"))), [], "i", "_sure", "_last_sure", chunk_col="chunk")
+    # The lowest rows of two dips that touch are two run ends apart.
+    one_before_taken = F.coalesce((F.col("i") - F.col("_last_sure")) % 4 == 2, F.lit(False))
     later = F.col("touches") & one_before_taken  # the top belongs to the dip before
     return dips.where(F.col("sure") | ~one_before_taken).select(
         F.when(later, F.col("top.next")).otherwise(F.col("top.row")).alias("first"), "lowest", F.col("end.row").alias("last"),
