@@ -86,6 +86,17 @@ def test_writes_with_distinct_ids_are_not_shuffled_by_id(spark, scratch):
     assert [r["put_id"] for r in table.unstored(puts).collect()] == [1]
 
 
+def test_each_cell_is_shuffled_with_one_version(spark):
+    from tideflow.operators.cells import current_cells
+    schema = "put_id BIGINT, row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT"
+    puts = spark.createDataFrame([(1, b"r", "f", "q", b"9", 5), (2, b"r", "f", "q", None, 5), (3, b"r", "f", "q", b"7", None),
+                                  (4, None, "f", "q", b"4", 1)], schema)
+    cells = current_cells(puts)
+    partial = [line for line in cells._jdf.queryExecution().executedPlan().toString().split("\n") if "partial_" in line]
+    assert len(partial) == 1 and partial[0].split("output=[")[1].count(",") == 3  # the cell and its latest write
+    assert sorted((r["row_key"] or b"", r["value"], r["version"]) for r in cells.collect()) == [(b"", b"4", 1), (b"r", None, 5)]
+
+
 def test_int_and_text_cells_read_back(spark):
     # One row with an int cell and a text cell, as in the classic put/get example.
     from pyspark.sql import functions as F

ledger_cells_load: shuffle each cell's latest write with one version

Symptom: to find the current value of a cell, its version was shuffled twice, with the value and again to compare writes.
Evidence: on the larger test input this shuffle wrote 16 MB, half of what the query still shuffled.
Fix: the latest write is the largest of version, id and value together, so each is shuffled once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 421 -> 376 s, shuffle 0.61 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1365 -> 1004 s, shuffle 3.63 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.44 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 408 -> 356 s, shuffle 0.61 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -7,7 +7,7 @@ cell, the write with the largest version, ties going to the later write.
 Writes carry an id, and a write whose id is already stored is skipped, so a
 retried load is idempotent.
 
-The current view is a ``max_by`` aggregate, which Spark combines map-side: a
+The current view is a ``max`` aggregate, which Spark combines map-side: a
 cell written millions of times still reaches the final aggregation as one
 partial row per task.
 """
@@ -28,8 +28,8 @@ CELL_SCHEMA = "row_key BINARY, family STRING, qualifier STRING, value BINARY, ve
 
 def current_cells(puts: DataFrame, tiebreak: Column | None = None) -> DataFrame:
     """Per cell the winning write: largest ``version``, then largest ``tiebreak`` (default ``put_id``)."""
-    order = F.struct(F.col("version"), tiebreak if tiebreak is not None else F.col("put_id"))
-    win = puts.groupBy(*CELL).agg(F.max_by(F.struct("value", "version"), order).alias("_w"))
+    tie = tiebreak if tiebreak is not None else F.col("put_id")
+    win = puts.groupBy(*CELL).agg(F.max(F.struct("version", tie.alias("tie"), "value")).alias("_w"))
     return win.select(*CELL, F.col("_w.value").alias("value"), F.col("_w.version").alias("version"))
 
 
